@@ -13,7 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopsight.plans import cleaning, cohorts, outliers, profile, quality, rfm, sales
 from shopsight.plans import customers as cust
+from shopsight.plans import products as prod
+from shopsight.session import output_dir
 from shopsight.settings import Params
 from shopsight.sources.tables import load_sales
 
@@ -95,3 +98,376 @@ def summary_metrics(spark: SparkSession, data_dir: str, params: Params = _DEFAUL
 
 def customer_age_years(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
     return cust.customer_age_years(load_sales(spark, data_dir).customers, params.as_of)
+
+
+# ---------------------------------------------------------------- sales trends
+
+
+def order_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.order_status_distribution(load_sales(spark, data_dir).orders)
+
+
+def daily_order_volume(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return sales.daily_order_volume(load_sales(spark, data_dir).orders, n)
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_revenue(load_sales(spark, data_dir).orders)
+
+
+def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_sales(load_sales(spark, data_dir).orders)
+
+
+def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_trends(load_sales(spark, data_dir).orders)
+
+
+def kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.kpi_trends(load_sales(spark, data_dir).orders)
+
+
+def mom_kpi_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.mom_kpi_change(load_sales(spark, data_dir).orders)
+
+
+def year_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.year_month_sales(load_sales(spark, data_dir).orders)
+
+
+def yoy_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.yoy_monthly_growth(load_sales(spark, data_dir).orders)
+
+
+def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.quarterly_revenue(load_sales(spark, data_dir).orders)
+
+
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return sales.executive_summary(t.customers, t.orders)
+
+
+def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return sales.sales_by_country(t.customers, t.orders)
+
+
+def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.approx_monthly_buyers(load_sales(spark, data_dir).orders)
+
+
+# ---------------------------------------------------------------- products
+
+
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.product_performance(t.products, t.order_items)
+
+
+def active_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.active_product_revenue(t.products, t.order_items)
+
+
+def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prod.product_margin(load_sales(spark, data_dir).products)
+
+
+def product_profit(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.product_profit(t.products, t.order_items, n)
+
+
+def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.category_performance(prod.product_performance(t.products, t.order_items))
+
+
+def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.category_sales(t.products, t.order_items)
+
+
+def top_products_by_revenue(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.top_products_by_revenue(t.products, t.order_items, n)
+
+
+def top_products(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.top_products(t.products, t.order_items, n)
+
+
+def low_selling_products(spark: SparkSession, data_dir: str, max_lines: int = 5) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.low_selling_products(t.products, t.order_items, max_lines)
+
+
+def products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prod.products_by_category(load_sales(spark, data_dir).products)
+
+
+def top_product_names(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.top_product_names(t.products, t.order_items, n)
+
+
+def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.category_trend(t.products, t.order_items, t.orders)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return quality.table_counts(t.customers, t.products, t.orders, t.order_items)
+
+
+def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return quality.date_ranges(t.customers, t.orders, t.products)
+
+
+def null_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return quality.null_key_check(t.customers, t.orders)
+
+
+def orphaned_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return quality.orphaned_order_items(t.order_items, t.orders)
+
+
+def invalid_orders(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    return quality.invalid_orders(load_sales(spark, data_dir).orders, params.as_of)
+
+
+def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_orders(load_sales(spark, data_dir).orders)
+
+
+def duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_emails(load_sales(spark, data_dir).customers)
+
+
+def nonpositive_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.nonpositive_orders(load_sales(spark, data_dir).orders)
+
+
+def future_orders(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    return quality.future_orders(load_sales(spark, data_dir).orders, params.as_of)
+
+
+def data_quality_report(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    return quality.data_quality_report(load_sales(spark, data_dir).orders, params.as_of)
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return quality.constraint_violations(t.customers, t.products, t.orders, t.order_items)
+
+
+def flag_order_rules(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return quality.flag_order_rules(t.orders, t.customers, params.as_of, params.min_date)
+
+
+def flag_item_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return quality.flag_item_rules(t.order_items, t.products)
+
+
+def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return quality.order_line_reconciliation(t.orders, t.order_items)
+
+
+# ---------------------------------------------------------------- cleaning
+
+
+def clean_orders(
+    spark: SparkSession, data_dir: str, params: Params = _DEFAULT, output_root: str | None = None
+) -> DataFrame:
+    """Write the cleaned orders to ``<output_root>/clean_orders``."""
+    t = load_sales(spark, data_dir)
+    cleaned = cleaning.clean_orders(t.orders, t.customers, params.as_of, params.min_date)
+    return cleaning.write_table(cleaned, output_dir(spark, output_root, "clean_orders"))
+
+
+def clean_order_items(
+    spark: SparkSession, data_dir: str, params: Params = _DEFAULT, output_root: str | None = None
+) -> DataFrame:
+    """Clean the orders first (written to ``clean_orders``), then write the
+    order lines that survive against them to ``clean_order_items``."""
+    t = load_sales(spark, data_dir)
+    orders = cleaning.write_table(
+        cleaning.clean_orders(t.orders, t.customers, params.as_of, params.min_date),
+        output_dir(spark, output_root, "clean_orders"),
+    )
+    lines = cleaning.clean_order_items(t.order_items, orders, t.products)
+    return cleaning.write_table(lines, output_dir(spark, output_root, "clean_order_items"))
+
+
+def normalize_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.normalize_emails(load_sales(spark, data_dir).customers)
+
+
+def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.normalize_phones(load_sales(spark, data_dir).customers)
+
+
+def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.deduplicate_orders(load_sales(spark, data_dir).orders)
+
+
+def order_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.order_calendar_fields(load_sales(spark, data_dir).orders)
+
+
+def cleaned_dataset(
+    spark: SparkSession, data_dir: str, params: Params = _DEFAULT, output_root: str | None = None
+) -> DataFrame:
+    """Write the cleaned order-grain dataset to ``<output_root>/cleaned_dataset``."""
+    t = load_sales(spark, data_dir)
+    data = cleaning.cleaned_dataset(t.orders, t.customers, params.as_of, params.min_date)
+    return cleaning.write_table(data, output_dir(spark, output_root, "cleaned_dataset"))
+
+
+# ---------------------------------------------------------------- RFM
+
+
+def rfm_scores(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return rfm.rfm_scores(cust.customer_metrics(t.customers, t.orders, params.as_of))
+
+
+def _segments(spark: SparkSession, data_dir: str, params: Params) -> tuple[DataFrame, DataFrame]:
+    t = load_sales(spark, data_dir)
+    metrics = cust.customer_metrics(t.customers, t.orders, params.as_of)
+    return rfm.rfm_segments(rfm.rfm_scores(metrics)), metrics
+
+
+def rfm_segments(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    return _segments(spark, data_dir, params)[0]
+
+
+def rfm_segment_distribution(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    segments, metrics = _segments(spark, data_dir, params)
+    return rfm.rfm_segment_distribution(segments, metrics)
+
+
+def rfm_summary(
+    spark: SparkSession, data_dir: str, params: Params = _DEFAULT, output_root: str | None = None
+) -> DataFrame:
+    """The segment summary, written as the ``rfm_analysis_export`` snapshot."""
+    segments, metrics = _segments(spark, data_dir, params)
+    summary = rfm.rfm_summary(segments, metrics)
+    return cleaning.write_table(summary, output_dir(spark, output_root, "rfm_analysis_export"))
+
+
+def rfm_segments_documented(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    metrics = cust.customer_metrics(t.customers, t.orders, params.as_of)
+    return rfm.rfm_segments_documented(rfm.rfm_scores(metrics), metrics)
+
+
+# ---------------------------------------------------------------- cohorts
+
+
+def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return cohorts.cohort_activity(t.customers, t.orders)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return cohorts.cohort_retention(cohorts.cohort_activity(t.customers, t.orders))
+
+
+def cohort_churn(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return cohorts.cohort_churn(cohorts.cohort_activity(t.customers, t.orders), horizon)
+
+
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return cohorts.cohort_revenue(t.customers, t.orders)
+
+
+def cohort_retention_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return cohorts.cohort_retention_export(t.customers, t.orders)
+
+
+# ---------------------------------------------------------------- outliers
+
+
+def sigma_outlier_orders(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    return outliers.sigma_outlier_orders(load_sales(spark, data_dir).orders, params.sigma_k)
+
+
+def percentile_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.percentile_outlier_orders(load_sales(spark, data_dir).orders)
+
+
+def unusual_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return outliers.unusual_customers(t.customers, t.orders)
+
+
+def order_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.order_value_stats(load_sales(spark, data_dir).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.approx_order_value_quantiles(load_sales(spark, data_dir).orders)
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_shape(load_sales(spark, data_dir))
+
+
+def profile_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    return profile.profile_preview(load_sales(spark, data_dir), n)
+
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_nulls(load_sales(spark, data_dir))
+
+
+def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return profile.profile_numeric(t.orders, t.order_items)
+
+
+def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return profile.profile_value_counts(t.products, t.orders, t.customers)
+
+
+def profile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_revenue(load_sales(spark, data_dir).orders)
+
+
+def profile_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return profile.profile_customers(t.customers, t.orders)
+
+
+def profile_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_products(load_sales(spark, data_dir).products)
+
+
+def profile_top_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return profile.profile_top_products(t.order_items, t.products, n)
+
+
+def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.numeric_correlations(load_sales(spark, data_dir).order_items)
