@@ -13,12 +13,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.plans import cleaning, cohorts, outliers, profile, quality, rfm, sales
+from shopsight.plans import cleaning, cohorts, loading, outliers, profile, quality, rfm, sales
 from shopsight.plans import customers as cust
 from shopsight.plans import products as prod
 from shopsight.session import output_dir
 from shopsight.settings import Params
-from shopsight.sources.tables import load_sales
+from shopsight.sources.csv_drops import (
+    CUSTOMER_DROPS,
+    DROP_KINDS,
+    ITEM_DROPS,
+    ORDER_DROPS,
+    PRODUCT_CATALOG,
+    DropKind,
+)
+from shopsight.sources.tables import load_sales, read_table
 
 _DEFAULT = Params()
 
@@ -471,3 +479,70 @@ def profile_top_products(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 
 def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.numeric_correlations(load_sales(spark, data_dir).order_items)
+
+
+# ---------------------------------------------------------------- CSV drops and loads
+
+
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landing_files")
+
+
+def _ingest(spark: SparkSession, data_dir: str, kind: DropKind, output_root: str | None) -> DataFrame:
+    return loading.ingest_drops(
+        _landing(spark, data_dir),
+        kind,
+        target=output_dir(spark, output_root, f"landing/{kind.name}"),
+        quarantine=output_dir(spark, output_root, f"quarantine/{kind.name}"),
+        ledger=output_dir(spark, output_root, f"ledger/{kind.name}"),
+    )
+
+
+def ingest_order_drops(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Append new order drops to the orders landing table; return its rows."""
+    return _ingest(spark, data_dir, ORDER_DROPS, output_root)
+
+
+def ingest_item_drops(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Append new order-line drops to the order_items landing table; return its rows."""
+    return _ingest(spark, data_dir, ITEM_DROPS, output_root)
+
+
+def ingest_customer_drops(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Append new customer drops to the customers landing table; return its rows."""
+    return _ingest(spark, data_dir, CUSTOMER_DROPS, output_root)
+
+
+def ingest_product_catalog(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Replace the products landing table from the catalogue file; return its rows."""
+    return _ingest(spark, data_dir, PRODUCT_CATALOG, output_root).drop("file_name")
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Ingest all four kinds of drop and return every quarantined line."""
+    parts = []
+    for kind in DROP_KINDS:
+        _ingest(spark, data_dir, kind, output_root)
+        path = output_dir(spark, output_root, f"quarantine/{kind.name}")
+        parts.append(loading.read_quarantine(spark, path))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def reload_tables(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Reload the four sales tables under ``<output_root>/reload``."""
+    return loading.reload_tables(_landing(spark, data_dir), output_dir(spark, output_root, "reload"))
+
+
+def merge_order_drops(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Upsert the order and order-line drops into the loaded tables and write
+    ``merged/orders`` and ``merged/order_items``; return the merged orders."""
+    t = load_sales(spark, data_dir)
+    order_drops = _ingest(spark, data_dir, ORDER_DROPS, output_root)
+    item_drops = _ingest(spark, data_dir, ITEM_DROPS, output_root)
+    items = loading.merge_item_drops(t.order_items, item_drops)
+    cleaning.write_table(items, output_dir(spark, output_root, "merged/order_items"))
+    merged = loading.merge_order_drops(t.orders, order_drops)
+    return cleaning.write_table(merged, output_dir(spark, output_root, "merged/orders"))
