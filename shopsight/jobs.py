@@ -13,7 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.plans import cleaning, cohorts, loading, outliers, profile, quality, rfm, sales
+from pyspark.sql import functions as F
+
+from shopsight.plans import cleaning, cohorts, exports, generate, loading, outliers, profile, quality, rfm, sales
+from shopsight.plans import sql as sqlq
 from shopsight.plans import customers as cust
 from shopsight.plans import products as prod
 from shopsight.session import output_dir
@@ -27,6 +30,7 @@ from shopsight.sources.csv_drops import (
     DropKind,
 )
 from shopsight.sources.tables import load_sales, read_table
+from shopsight.streaming import orders_stream as stream
 
 _DEFAULT = Params()
 
@@ -546,3 +550,85 @@ def merge_order_drops(spark: SparkSession, data_dir: str, output_root: str | Non
     cleaning.write_table(items, output_dir(spark, output_root, "merged/order_items"))
     merged = loading.merge_order_drops(t.orders, order_drops)
     return cleaning.write_table(merged, output_dir(spark, output_root, "merged/orders"))
+
+
+def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.customer_identity_resolution(load_sales(spark, data_dir).customers)
+
+
+# ---------------------------------------------------------------- exports and layouts
+
+
+def export_customers(
+    spark: SparkSession, data_dir: str, params: Params = _DEFAULT, output_root: str | None = None
+) -> DataFrame:
+    """Write the four dashboard snapshots under ``<output_root>/exports`` and
+    return the customer export."""
+    t = load_sales(spark, data_dir)
+    metrics = cust.customer_metrics(t.customers, t.orders, params.as_of)
+    segments = rfm.rfm_segments(rfm.rfm_scores(metrics))
+    return exports.write_exports(
+        exports.customer_export(metrics, segments),
+        sales.monthly_trends(t.orders),
+        prod.product_performance(t.products, t.order_items),
+        rfm.rfm_summary(segments, metrics),
+        output_dir(spark, output_root, "exports"),
+    )
+
+
+def table_layout(spark: SparkSession, data_dir: str, output_root: str | None = None, buckets: int = 16) -> DataFrame:
+    """Write ``layout/orders`` (by order month) and the bucketed
+    ``layout/order_items`` table; return the laid-out orders."""
+    t = load_sales(spark, data_dir)
+    exports.layout_order_items(
+        t.order_items, "order_items_by_order", output_dir(spark, output_root, "layout/order_items"), buckets
+    )
+    return exports.layout_orders(t.orders, output_dir(spark, output_root, "layout/orders"))
+
+
+def sql_query(spark: SparkSession, data_dir: str, text: str | None = None, args: dict | None = None) -> DataFrame:
+    """Run SQL text with named parameters over the tables and derived views
+    (by default, value per country of customers with two or more orders)."""
+    t = load_sales(spark, data_dir)
+    if text is None:
+        text, args = sqlq.COUNTRY_VALUE_QUERY, {"min_orders": 2}
+    return sqlq.run_sql(t, text, args)
+
+
+def generate_sales_tables(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Generate orders and lines as many as the given tables hold, over the
+    given customer count and product catalogue; return the orders."""
+    t = load_sales(spark, data_dir)
+    sizes = t.orders.agg(F.count_distinct("order_id").alias("o")).first()
+    n_customers = t.customers.count()
+    orders, _ = generate.generate_orders(
+        spark, t.products.where(F.col("price").isNotNull()), sizes["o"], n_customers, seed
+    )
+    return orders
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_paths(spark: SparkSession, output_root: str | None, name: str) -> tuple[str, str]:
+    return output_dir(spark, output_root, f"streams/{name}/checkpoint"), output_dir(
+        spark, output_root, f"streams/{name}/changes"
+    )
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Process the orders table as a stream (all available rows) into the
+    daily change log; return completed orders and revenue per order date."""
+    checkpoint, log = _stream_paths(spark, output_root, "daily_revenue")
+    source = stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")
+    stream.run_order_stream(source, checkpoint, daily_log=log)
+    return stream.daily_revenue_from_log(stream.read_log(spark, log, stream.DAILY_LOG_SCHEMA))
+
+
+def stream_customer_value(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Process the orders table as a stream into the customer change log;
+    return each buyer's completed orders, value and latest order date."""
+    checkpoint, log = _stream_paths(spark, output_root, "customer_value")
+    source = stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")
+    stream.run_order_stream(source, checkpoint, customer_log=log)
+    return stream.customer_value_from_log(stream.read_log(spark, log, stream.CUSTOMER_LOG_SCHEMA))

@@ -23,6 +23,7 @@ from shopsight.functions import (
     percent,
     whole_years,
 )
+from shopsight.operators.components import component_labels, with_group_sizes
 from shopsight.plans._sql import div_half_up, pct_half_up
 from shopsight.settings import DEFAULT_AS_OF
 
@@ -559,3 +560,49 @@ def customer_age_years(customers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
 CUSTOMER_AGE_YEARS_SQL = f"""
 SELECT customer_id, ({AS_OF_SQL} - signup_date) / 365.25 AS customer_age_years FROM customers
 """
+
+
+def customer_identity_resolution(customers: DataFrame) -> DataFrame:
+    """Accounts that belong to one person: linked through an e-mail equal
+    after trimming spaces and lower-casing, or through equal lower-cased
+    first name, last name and postal code; links are transitive.
+
+    Returns one row per customers row: customer_id, person_id (the smallest
+    customer_id of the group) and group_size."""
+    ids = customers.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
+    email = F.lower(F.btrim(F.col("email"), F.lit(" ")))
+    name_parts = [F.lower(F.col(c)) for c in ("first_name", "last_name", "postal_code")]
+    name_key = F.when(
+        name_parts[0].isNotNull() & name_parts[1].isNotNull() & name_parts[2].isNotNull(),
+        F.concat(F.lit("n:"), F.concat_ws("\u0001", *name_parts)),
+    )
+    memberships = customers.where(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("id"),
+        F.explode(F.array(F.concat(F.lit("e:"), email), name_key)).alias("link_key"),
+    )
+    groups = with_group_sizes(component_labels(ids, memberships))
+    return customers.select("customer_id").join(
+        groups.select(F.col("id").alias("customer_id"), F.col("label").alias("person_id"), "group_size"),
+        "customer_id",
+        "left",
+    ).select(
+        "customer_id",
+        F.coalesce(F.col("person_id"), F.col("customer_id")).alias("person_id"),
+        F.coalesce(F.col("group_size"), F.lit(1)).cast("long").alias("group_size"),
+    )
+
+
+CUSTOMER_IDENTITY_RESOLUTION_SQL = """
+WITH RECURSIVE k AS (
+  SELECT customer_id, 'e:' || lower(trim(email, ' ')) AS link_key FROM customers WHERE email IS NOT NULL
+  UNION ALL
+  SELECT customer_id, 'n:' || lower(first_name) || chr(1) || lower(last_name) || chr(1) || lower(postal_code)
+  FROM customers WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND postal_code IS NOT NULL),
+e AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM k a JOIN k b USING (link_key)),
+reach(a, b) AS (
+  SELECT customer_id, customer_id FROM customers
+  UNION
+  SELECT reach.a, e.b FROM reach JOIN e ON reach.b = e.a),
+p AS (SELECT a AS customer_id, min(b) AS person_id FROM reach GROUP BY a)
+SELECT customer_id, person_id, count(*) OVER (PARTITION BY person_id) AS group_size FROM p
+"""
