@@ -306,7 +306,7 @@ def clean_orders(
     """Write the cleaned orders to ``<output_root>/clean_orders``."""
     t = load_sales(spark, data_dir)
     cleaned = cleaning.clean_orders(t.orders, t.customers, params.as_of, params.min_date)
-    return cleaning.write_table(cleaned, output_dir(spark, output_root, "clean_orders"))
+    return cleaning.write_table(cleaned, output_dir(spark, output_root, "clean_orders", data_dir))
 
 
 def clean_order_items(
@@ -317,10 +317,10 @@ def clean_order_items(
     t = load_sales(spark, data_dir)
     orders = cleaning.write_table(
         cleaning.clean_orders(t.orders, t.customers, params.as_of, params.min_date),
-        output_dir(spark, output_root, "clean_orders"),
+        output_dir(spark, output_root, "clean_orders", data_dir),
     )
     lines = cleaning.clean_order_items(t.order_items, orders, t.products)
-    return cleaning.write_table(lines, output_dir(spark, output_root, "clean_order_items"))
+    return cleaning.write_table(lines, output_dir(spark, output_root, "clean_order_items", data_dir))
 
 
 def normalize_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +345,7 @@ def cleaned_dataset(
     """Write the cleaned order-grain dataset to ``<output_root>/cleaned_dataset``."""
     t = load_sales(spark, data_dir)
     data = cleaning.cleaned_dataset(t.orders, t.customers, params.as_of, params.min_date)
-    return cleaning.write_table(data, output_dir(spark, output_root, "cleaned_dataset"))
+    return cleaning.write_table(data, output_dir(spark, output_root, "cleaned_dataset", data_dir))
 
 
 # ---------------------------------------------------------------- RFM
@@ -377,7 +377,7 @@ def rfm_summary(
     """The segment summary, written as the ``rfm_analysis_export`` snapshot."""
     segments, metrics = _segments(spark, data_dir, params)
     summary = rfm.rfm_summary(segments, metrics)
-    return cleaning.write_table(summary, output_dir(spark, output_root, "rfm_analysis_export"))
+    return cleaning.write_table(summary, output_dir(spark, output_root, "rfm_analysis_export", data_dir))
 
 
 def rfm_segments_documented(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
@@ -496,9 +496,9 @@ def _ingest(spark: SparkSession, data_dir: str, kind: DropKind, output_root: str
     return loading.ingest_drops(
         _landing(spark, data_dir),
         kind,
-        target=output_dir(spark, output_root, f"landing/{kind.name}"),
-        quarantine=output_dir(spark, output_root, f"quarantine/{kind.name}"),
-        ledger=output_dir(spark, output_root, f"ledger/{kind.name}"),
+        target=output_dir(spark, output_root, f"landing/{kind.name}", data_dir),
+        quarantine=output_dir(spark, output_root, f"quarantine/{kind.name}", data_dir),
+        ledger=output_dir(spark, output_root, f"ledger/{kind.name}", data_dir),
     )
 
 
@@ -527,7 +527,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_root: str |
     parts = []
     for kind in DROP_KINDS:
         _ingest(spark, data_dir, kind, output_root)
-        path = output_dir(spark, output_root, f"quarantine/{kind.name}")
+        path = output_dir(spark, output_root, f"quarantine/{kind.name}", data_dir)
         parts.append(loading.read_quarantine(spark, path))
     out = parts[0]
     for p in parts[1:]:
@@ -537,7 +537,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_root: str |
 
 def reload_tables(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Reload the four sales tables under ``<output_root>/reload``."""
-    return loading.reload_tables(_landing(spark, data_dir), output_dir(spark, output_root, "reload"))
+    return loading.reload_tables(_landing(spark, data_dir), output_dir(spark, output_root, "reload", data_dir))
 
 
 def merge_order_drops(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -547,9 +547,9 @@ def merge_order_drops(spark: SparkSession, data_dir: str, output_root: str | Non
     order_drops = _ingest(spark, data_dir, ORDER_DROPS, output_root)
     item_drops = _ingest(spark, data_dir, ITEM_DROPS, output_root)
     items = loading.merge_item_drops(t.order_items, item_drops)
-    cleaning.write_table(items, output_dir(spark, output_root, "merged/order_items"))
+    cleaning.write_table(items, output_dir(spark, output_root, "merged/order_items", data_dir))
     merged = loading.merge_order_drops(t.orders, order_drops)
-    return cleaning.write_table(merged, output_dir(spark, output_root, "merged/orders"))
+    return cleaning.write_table(merged, output_dir(spark, output_root, "merged/orders", data_dir))
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -572,7 +572,7 @@ def export_customers(
         sales.monthly_trends(t.orders),
         prod.product_performance(t.products, t.order_items),
         rfm.rfm_summary(segments, metrics),
-        output_dir(spark, output_root, "exports"),
+        output_dir(spark, output_root, "exports", data_dir),
     )
 
 
@@ -581,9 +581,9 @@ def table_layout(spark: SparkSession, data_dir: str, output_root: str | None = N
     ``layout/order_items`` table; return the laid-out orders."""
     t = load_sales(spark, data_dir)
     exports.layout_order_items(
-        t.order_items, "order_items_by_order", output_dir(spark, output_root, "layout/order_items"), buckets
+        t.order_items, "order_items_by_order", output_dir(spark, output_root, "layout/order_items", data_dir), buckets
     )
-    return exports.layout_orders(t.orders, output_dir(spark, output_root, "layout/orders"))
+    return exports.layout_orders(t.orders, output_dir(spark, output_root, "layout/orders", data_dir))
 
 
 def sql_query(spark: SparkSession, data_dir: str, text: str | None = None, args: dict | None = None) -> DataFrame:
@@ -610,16 +610,15 @@ def generate_sales_tables(spark: SparkSession, data_dir: str, seed: int = 42) ->
 # ---------------------------------------------------------------- streams
 
 
-def _stream_paths(spark: SparkSession, output_root: str | None, name: str) -> tuple[str, str]:
-    return output_dir(spark, output_root, f"streams/{name}/checkpoint"), output_dir(
-        spark, output_root, f"streams/{name}/changes"
-    )
+def _stream_paths(spark: SparkSession, data_dir: str, output_root: str | None, name: str) -> tuple[str, str]:
+    checkpoint = output_dir(spark, output_root, f"streams/{name}/checkpoint", data_dir)
+    return checkpoint, output_dir(spark, output_root, f"streams/{name}/changes", data_dir)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Process the orders table as a stream (all available rows) into the
     daily change log; return completed orders and revenue per order date."""
-    checkpoint, log = _stream_paths(spark, output_root, "daily_revenue")
+    checkpoint, log = _stream_paths(spark, data_dir, output_root, "daily_revenue")
     source = stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")
     stream.run_order_stream(source, checkpoint, daily_log=log)
     return stream.daily_revenue_from_log(stream.read_log(spark, log, stream.DAILY_LOG_SCHEMA))
@@ -628,7 +627,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, output_root: str |
 def stream_customer_value(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Process the orders table as a stream into the customer change log;
     return each buyer's completed orders, value and latest order date."""
-    checkpoint, log = _stream_paths(spark, output_root, "customer_value")
+    checkpoint, log = _stream_paths(spark, data_dir, output_root, "customer_value")
     source = stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")
     stream.run_order_stream(source, checkpoint, customer_log=log)
     return stream.customer_value_from_log(stream.read_log(spark, log, stream.CUSTOMER_LOG_SCHEMA))

@@ -8,6 +8,7 @@ setting is missing (a laptop or a unit test) do we create a folder of our own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,20 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_dir(spark: SparkSession, output_root: str | None, name: str) -> str:
+# Version of the on-disk layout of job outputs, ledgers and stream state.
+OUTPUT_LAYOUT = "v1"
+
+
+def output_dir(spark: SparkSession, output_root: str | None, name: str, data_dir: str | None = None) -> str:
     """Location of a job's written table: under ``output_root`` if given,
-    else under the shared work folder."""
-    root = output_root.rstrip("/") if output_root else f"{work_dir(spark)}/shopsight-tables"
+    else under the shared work folder, in a folder of its own per input
+    ``data_dir`` so that ledgers and stream checkpoints of one input never
+    apply to another."""
+    if output_root:
+        root = output_root.rstrip("/")
+    else:
+        scope = hashlib.sha1((data_dir or "").rstrip("/").encode()).hexdigest()[:16]
+        root = f"{work_dir(spark)}/shopsight-tables/{OUTPUT_LAYOUT}/{scope}"
     return f"{root}/{name}"
 
 
