@@ -380,15 +380,17 @@ GROUP BY c.country
 """
 
 
-def approx_monthly_buyers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buyers of completed orders per month, from a
-    fixed-size HyperLogLog++ sketch per month (relative standard error
-    ``rsd``), so memory does not grow with the order history.  Repeated
-    rows add nothing to a distinct sketch."""
+def approx_monthly_buyers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct buyers of completed orders per month from one
+    HyperLogLog sketch per month (2^lg_config_k buckets; relative standard
+    error about 1.04 / sqrt(2^lg_config_k), 0.8% at the default), so memory
+    does not grow with the order history.  Repeated rows add nothing to a
+    distinct sketch, and sketches of different periods merge exactly."""
+    sketch = F.hll_sketch_agg(F.col("customer_id"), lg_config_k)
     return (
         completed(orders)
         .where(F.col("customer_id").isNotNull())
         .groupBy(F.trunc("order_date", "month").alias("month"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_buyers"))
         .orderBy("month")
     )

@@ -54,33 +54,39 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _none(v):
-    return None if pd.isna(v) else v
+_CHANGE_COLUMNS = CHANGE_SCHEMA.fieldNames()
+
+
+def _value(v):
+    """A pandas cell as a plain Python value (NaN and NA become None)."""
+    return None if pd.isna(v) else v.item() if hasattr(v, "item") else v
 
 
 def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: emit (-old, +new) when a later row replaces the current one."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["loaded_micros"].idxmax()]
+    """Per order: emit (-old, +new) when a later row replaces the current one.
+
+    Input columns: order_id, loaded_micros, customer_id, order_day, cents,
+    completed.  State: (loaded_micros, customer_id, order_day, cents,
+    completed) of the row that currently counts."""
+    newest = None
+    for pdf in batches:
+        loaded = pdf["loaded_micros"].to_numpy()
+        i = int(loaded.argmax())
+        if newest is None or loaded[i] > newest[0]:
+            newest = (
+                int(loaded[i]),
+                _value(pdf["customer_id"].iat[i]),
+                _value(pdf["order_day"].iat[i]),
+                _value(pdf["cents"].iat[i]),
+                bool(pdf["completed"].iat[i]),
+            )
     old = state.get if state.exists else None
-    if old is not None and newest["loaded_micros"] <= old[0]:
+    if newest is None or (old is not None and newest[0] <= old[0]):
         return
-    new = (
-        int(newest["loaded_micros"]),
-        _none(newest["customer_id"]),
-        _none(newest["order_day"]),
-        _none(newest["cents"]),
-        bool(newest["completed"]),
-    )
-    out = []
-    if old is not None:
-        out.append((key[0], old[1], old[2], old[3], old[4], -1))
-    out.append((key[0], new[1], new[2], new[3], new[4], 1))
-    state.update(new)
-    frame = pd.DataFrame(out, columns=CHANGE_SCHEMA.fieldNames())
-    yield frame.astype(
-        {"order_id": "int64", "customer_id": "Int64", "order_day": "Int32", "cents": "Int64", "sign": "int32"}
-    )
+    rows = [] if old is None else [(key[0], old[1], old[2], old[3], old[4], -1)]
+    rows.append((key[0], newest[1], newest[2], newest[3], newest[4], 1))
+    state.update(newest)
+    yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS, dtype=object)
 
 
 def order_changes(orders_stream: DataFrame) -> DataFrame:
