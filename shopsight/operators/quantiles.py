@@ -18,7 +18,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopsight.operators.ranking import DEFAULT_ROWS_PER_RANGE, SortKey, _key_struct, _plan_ranges
 
@@ -61,7 +60,7 @@ def _ranged_percentiles(
     counts: DataFrame, distinct: int, n: int, fractions: Sequence[float], rows_per_range: int
 ) -> list[float | None]:
     key = _key_struct([SortKey("v")], "v")
-    ranges = _plan_ranges(counts, key, distinct, rows_per_range)
+    ranges = _plan_ranges(counts, key, distinct, rows_per_range, weight="cnt")
     if ranges is None:
         ranged = counts.withColumn("_range", F.lit(0)).withColumn("_offset", F.lit(0).cast("long"))
     else:
@@ -91,9 +90,3 @@ def _ranged_percentiles(
         lo, hi = math.floor(pos), math.ceil(pos)
         out.append(at[lo] + (pos - lo) * (at[hi] - at[lo]))
     return out
-
-
-def percentiles_frame(spark, names: Sequence[str], values: Sequence[float | None]) -> DataFrame:
-    """A one-row frame of named double columns."""
-    schema = T.StructType([T.StructField(nm, T.DoubleType()) for nm in names])
-    return spark.createDataFrame([tuple(values)], schema)

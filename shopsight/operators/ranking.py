@@ -82,9 +82,12 @@ class _Ranges:
     offsets: Column
 
 
-def _plan_ranges(df: DataFrame, key: Column, n: int, rows_per_range: int) -> _Ranges | None:
-    """Fix range boundaries of ``key`` from a bounded sample and count the
-    rows per range.  ``None`` when one range suffices."""
+def _plan_ranges(
+    df: DataFrame, key: Column, n: int, rows_per_range: int, weight: str | None = None
+) -> _Ranges | None:
+    """Fix range boundaries of ``key`` from a bounded sample and total the
+    rows per range (or the ``weight`` column, when each row stands for
+    several).  ``None`` when one range suffices."""
     n_ranges = min(MAX_RANGES, max(1, math.ceil(n / max(1, rows_per_range))))
     if n_ranges == 1:
         return None
@@ -101,9 +104,13 @@ def _plan_ranges(df: DataFrame, key: Column, n: int, rows_per_range: int) -> _Ra
     types = [f.dataType for f in struct_type.fields]
     bounds = [_literal_struct([sample[p][nm] for nm in names], names, types) for p in picks]
     range_of = _range_of(key, bounds)
+    w = F.col(weight) if weight else F.lit(1)
     counts = {
-        r["_range"]: r["count"]
-        for r in df.select(range_of.alias("_range")).groupBy("_range").count().collect()
+        r["_range"]: r["_rows"]
+        for r in df.select(range_of.alias("_range"), w.alias("_w"))
+        .groupBy("_range")
+        .agg(F.sum("_w").alias("_rows"))
+        .collect()
     }
     pairs, running = [], 0
     for i in range(len(bounds) + 1):
