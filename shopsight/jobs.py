@@ -610,24 +610,28 @@ def generate_sales_tables(spark: SparkSession, data_dir: str, seed: int = 42) ->
 # ---------------------------------------------------------------- streams
 
 
-def _stream_paths(spark: SparkSession, data_dir: str, output_root: str | None, name: str) -> tuple[str, str]:
-    checkpoint = output_dir(spark, output_root, f"streams/{name}/checkpoint", data_dir)
-    return checkpoint, output_dir(spark, output_root, f"streams/{name}/changes", data_dir)
+def _run_order_stream(spark: SparkSession, data_dir: str, output_root: str | None) -> tuple[str, str]:
+    """Process the orders table as a stream (all rows available now) with one
+    checkpoint that maintains both the daily and the customer change logs;
+    returns the two log paths.  A second call finds nothing new."""
+    root = "streams/orders"
+    checkpoint = output_dir(spark, output_root, f"{root}/checkpoint", data_dir)
+    daily = output_dir(spark, output_root, f"{root}/daily_changes", data_dir)
+    customer = output_dir(spark, output_root, f"{root}/customer_changes", data_dir)
+    source = stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")
+    stream.run_order_stream(source, checkpoint, daily_log=daily, customer_log=customer)
+    return daily, customer
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Process the orders table as a stream (all available rows) into the
-    daily change log; return completed orders and revenue per order date."""
-    checkpoint, log = _stream_paths(spark, data_dir, output_root, "daily_revenue")
-    source = stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")
-    stream.run_order_stream(source, checkpoint, daily_log=log)
-    return stream.daily_revenue_from_log(stream.read_log(spark, log, stream.DAILY_LOG_SCHEMA))
+    """Bring the order stream up to date; return completed orders and revenue
+    per order date from the daily change log."""
+    daily, _ = _run_order_stream(spark, data_dir, output_root)
+    return stream.daily_revenue_from_log(stream.read_log(spark, daily, stream.DAILY_LOG_SCHEMA))
 
 
 def stream_customer_value(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Process the orders table as a stream into the customer change log;
-    return each buyer's completed orders, value and latest order date."""
-    checkpoint, log = _stream_paths(spark, data_dir, output_root, "customer_value")
-    source = stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")
-    stream.run_order_stream(source, checkpoint, customer_log=log)
-    return stream.customer_value_from_log(stream.read_log(spark, log, stream.CUSTOMER_LOG_SCHEMA))
+    """Bring the order stream up to date; return each buyer's completed
+    orders, value and latest order date from the customer change log."""
+    _, customer = _run_order_stream(spark, data_dir, output_root)
+    return stream.customer_value_from_log(stream.read_log(spark, customer, stream.CUSTOMER_LOG_SCHEMA))

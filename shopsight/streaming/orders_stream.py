@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,39 +55,36 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-_CHANGE_COLUMNS = CHANGE_SCHEMA.fieldNames()
-
-
-def _value(v):
-    """A pandas cell as a plain Python value (NaN and NA become None)."""
-    return None if pd.isna(v) else v.item() if hasattr(v, "item") else v
-
-
 def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per order: emit (-old, +new) when a later row replaces the current one.
 
     Input columns: order_id, loaded_micros, customer_id, order_day, cents,
     completed.  State: (loaded_micros, customer_id, order_day, cents,
-    completed) of the row that currently counts."""
+    completed) of the row that currently counts.  Missing values travel as
+    NaN in float columns, which Spark turns back into NULL."""
     newest = None
     for pdf in batches:
-        loaded = pdf["loaded_micros"].to_numpy()
-        i = int(loaded.argmax())
-        if newest is None or loaded[i] > newest[0]:
-            newest = (
-                int(loaded[i]),
-                _value(pdf["customer_id"].iat[i]),
-                _value(pdf["order_day"].iat[i]),
-                _value(pdf["cents"].iat[i]),
-                bool(pdf["completed"].iat[i]),
-            )
+        values = pdf.to_numpy()
+        i = int(values[:, 1].argmax())
+        if newest is None or values[i, 1] > newest[0]:
+            newest = tuple(values[i, 1:])
     old = state.get if state.exists else None
     if newest is None or (old is not None and newest[0] <= old[0]):
         return
-    rows = [] if old is None else [(key[0], old[1], old[2], old[3], old[4], -1)]
-    rows.append((key[0], newest[1], newest[2], newest[3], newest[4], 1))
-    state.update(newest)
-    yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS, dtype=object)
+    rows = [newest] if old is None else [tuple(old), newest]
+    signs = [1] if old is None else [-1, 1]
+    state.update(tuple(None if pd.isna(v) else v for v in newest[:4]) + (bool(newest[4]),))
+    n = len(rows)
+    yield pd.DataFrame(
+        {
+            "order_id": np.full(n, key[0], dtype=np.int64),
+            "customer_id": np.array([r[1] for r in rows], dtype=np.float64),
+            "order_day": np.array([r[2] for r in rows], dtype=np.float64),
+            "cents": np.array([r[3] for r in rows], dtype=np.float64),
+            "completed": np.array([bool(r[4]) for r in rows], dtype=bool),
+            "sign": np.array(signs, dtype=np.int32),
+        }
+    )
 
 
 def order_changes(orders_stream: DataFrame) -> DataFrame:
