@@ -635,3 +635,15 @@ def stream_customer_value(spark: SparkSession, data_dir: str, output_root: str |
     orders, value and latest order date from the customer change log."""
     _, customer = _run_order_stream(spark, data_dir, output_root)
     return stream.customer_value_from_log(stream.read_log(spark, customer, stream.CUSTOMER_LOG_SCHEMA))
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.new_vs_returning_revenue(load_sales(spark, data_dir).orders)
+
+
+def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_sales(spark, data_dir)
+    return prod.category_revenue_share(t.products, t.order_items, t.orders)

@@ -10,7 +10,7 @@ skewed key AQE splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -374,3 +374,25 @@ JOIN shop_orders o ON i.order_id = o.order_id
 WHERE o.order_status = 'Completed'
 GROUP BY 1, 2
 """
+
+
+def category_revenue_share(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each category's completed line revenue per month and its share of the
+    month's total, in percent.  Built on ``category_trend``; the window runs
+    over one month's categories, a handful of rows."""
+    trend = category_trend(products, items, orders).where(F.col("month").isNotNull())
+    total = F.sum("revenue").over(Window.partitionBy("month"))
+    return trend.select(
+        "month",
+        "category",
+        "revenue",
+        F.round(F.try_divide(F.col("revenue") * F.lit(100), total), 2).cast(T.DecimalType(9, 2)).alias("share_pct"),
+    ).orderBy("month", F.desc("revenue"))
+
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+WITH t AS ({CATEGORY_TREND_SQL})
+SELECT month, category, revenue,
+       {div_half_up("100 * revenue", "sum(revenue) OVER (PARTITION BY month)")}::DECIMAL(9,2) AS share_pct
+FROM t WHERE month IS NOT NULL
+"""

@@ -394,3 +394,52 @@ def approx_monthly_buyers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame
         .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_buyers"))
         .orderBy("month")
     )
+
+
+def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
+    """Completed revenue per month split between buyers in their first
+    purchase month (new) and buyers who bought in an earlier month
+    (returning), with distinct buyers of each kind and the new share.
+
+    Orders are folded to (buyer, month) first; a buyer's first month comes
+    from a window over that buyer's months, which the calendar bounds, so
+    even the busiest buyer is a few dozen rows there."""
+    per_month = (
+        completed(orders)
+        .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("order_amount").alias("_value"))
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    tagged = per_month.withColumn("_new", F.col("month") == first)
+    out = tagged.groupBy("month").agg(
+        F.count_if(F.col("_new")).alias("new_buyers"),
+        F.sum(F.when(F.col("_new"), F.col("_value"))).alias("_new_value"),
+        F.count_if(~F.col("_new")).alias("returning_buyers"),
+        F.sum(F.when(~F.col("_new"), F.col("_value"))).alias("_old_value"),
+        F.sum("_value").alias("_all"),
+    )
+    return out.select(
+        "month",
+        "new_buyers",
+        money(F.coalesce(F.col("_new_value"), F.lit(0))).alias("new_revenue"),
+        "returning_buyers",
+        money(F.coalesce(F.col("_old_value"), F.lit(0))).alias("returning_revenue"),
+        F.round(F.try_divide(F.col("_new_value") * F.lit(100), F.col("_all")), 2)
+        .cast(T.DecimalType(9, 2))
+        .alias("new_revenue_share"),
+    ).orderBy("month")
+
+
+NEW_VS_RETURNING_REVENUE_SQL = f"""
+WITH pm AS (
+  SELECT customer_id, {MONTH_SQL} AS month, sum(order_amount) AS v FROM shop_orders
+  WHERE order_status = 'Completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT *, month = min(month) OVER (PARTITION BY customer_id) AS is_new FROM pm)
+SELECT month, count(*) FILTER (WHERE is_new) AS new_buyers,
+       coalesce(sum(v) FILTER (WHERE is_new), 0)::DECIMAL(22,2) AS new_revenue,
+       count(*) FILTER (WHERE NOT is_new) AS returning_buyers,
+       coalesce(sum(v) FILTER (WHERE NOT is_new), 0)::DECIMAL(22,2) AS returning_revenue,
+       {div_half_up("100 * sum(v) FILTER (WHERE is_new)", "sum(v)")}::DECIMAL(9,2) AS new_revenue_share
+FROM t GROUP BY month
+"""
