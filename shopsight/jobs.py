@@ -306,7 +306,7 @@ def clean_orders(
     """Write the cleaned orders to ``<output_root>/clean_orders``."""
     t = load_sales(spark, data_dir)
     cleaned = cleaning.clean_orders(t.orders, t.customers, params.as_of, params.min_date)
-    return cleaning.write_table(cleaned, output_dir(spark, output_root, "clean_orders", data_dir))
+    return cleaning.publish(cleaned, output_dir(spark, output_root, "clean_orders", data_dir))
 
 
 def clean_order_items(
@@ -315,12 +315,12 @@ def clean_order_items(
     """Clean the orders first (written to ``clean_orders``), then write the
     order lines that survive against them to ``clean_order_items``."""
     t = load_sales(spark, data_dir)
-    orders = cleaning.write_table(
+    orders = cleaning.publish(
         cleaning.clean_orders(t.orders, t.customers, params.as_of, params.min_date),
         output_dir(spark, output_root, "clean_orders", data_dir),
     )
     lines = cleaning.clean_order_items(t.order_items, orders, t.products)
-    return cleaning.write_table(lines, output_dir(spark, output_root, "clean_order_items", data_dir))
+    return cleaning.publish(lines, output_dir(spark, output_root, "clean_order_items", data_dir))
 
 
 def normalize_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +345,7 @@ def cleaned_dataset(
     """Write the cleaned order-grain dataset to ``<output_root>/cleaned_dataset``."""
     t = load_sales(spark, data_dir)
     data = cleaning.cleaned_dataset(t.orders, t.customers, params.as_of, params.min_date)
-    return cleaning.write_table(data, output_dir(spark, output_root, "cleaned_dataset", data_dir))
+    return cleaning.publish(data, output_dir(spark, output_root, "cleaned_dataset", data_dir))
 
 
 # ---------------------------------------------------------------- RFM
@@ -377,7 +377,7 @@ def rfm_summary(
     """The segment summary, written as the ``rfm_analysis_export`` snapshot."""
     segments, metrics = _segments(spark, data_dir, params)
     summary = rfm.rfm_summary(segments, metrics)
-    return cleaning.write_table(summary, output_dir(spark, output_root, "rfm_analysis_export", data_dir))
+    return cleaning.publish(summary, output_dir(spark, output_root, "rfm_analysis_export", data_dir))
 
 
 def rfm_segments_documented(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
@@ -547,9 +547,9 @@ def merge_order_drops(spark: SparkSession, data_dir: str, output_root: str | Non
     order_drops = _ingest(spark, data_dir, ORDER_DROPS, output_root)
     item_drops = _ingest(spark, data_dir, ITEM_DROPS, output_root)
     items = loading.merge_item_drops(t.order_items, item_drops)
-    cleaning.write_table(items, output_dir(spark, output_root, "merged/order_items", data_dir))
+    cleaning.publish(items, output_dir(spark, output_root, "merged/order_items", data_dir))
     merged = loading.merge_order_drops(t.orders, order_drops)
-    return cleaning.write_table(merged, output_dir(spark, output_root, "merged/orders", data_dir))
+    return cleaning.publish(merged, output_dir(spark, output_root, "merged/orders", data_dir))
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -578,12 +578,14 @@ def export_customers(
 
 def table_layout(spark: SparkSession, data_dir: str, output_root: str | None = None, buckets: int = 16) -> DataFrame:
     """Write ``layout/orders`` (by order month) and the bucketed
-    ``layout/order_items`` table; return the laid-out orders."""
+    ``layout/order_items`` table.  Returns the orders' rows, which the
+    laid-out copy holds unchanged."""
     t = load_sales(spark, data_dir)
     exports.layout_order_items(
         t.order_items, "order_items_by_order", output_dir(spark, output_root, "layout/order_items", data_dir), buckets
     )
-    return exports.layout_orders(t.orders, output_dir(spark, output_root, "layout/orders", data_dir))
+    exports.layout_orders(t.orders, output_dir(spark, output_root, "layout/orders", data_dir))
+    return t.orders
 
 
 def sql_query(spark: SparkSession, data_dir: str, text: str | None = None, args: dict | None = None) -> DataFrame:

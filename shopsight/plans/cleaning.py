@@ -23,7 +23,8 @@ from shopsight.settings import DEFAULT_AS_OF, DEFAULT_MIN_DATE
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (replacing an earlier run's output)
-    and return the table read back from there."""
+    and return the table read back from there.  A later write to the same
+    path replaces the files the returned frame reads."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -34,6 +35,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return reread.schema(df.schema).parquet(path)
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path``, replacing an earlier run's output,
+    and return ``df`` itself: the returned frame is the result's plan, so it
+    stays valid when a rerun replaces the written files."""
+    df.write.mode("overwrite").parquet(path)
+    return df
+
+
 def clean_orders(
     orders: DataFrame,
     customers: DataFrame,

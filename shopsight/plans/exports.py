@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.plans.cleaning import write_table
+from shopsight.plans.cleaning import publish
 from shopsight.plans.customers import CUSTOMER_METRICS_SQL
 from shopsight.plans.rfm import RFM_SEGMENTS_SQL
 
@@ -69,8 +69,8 @@ def write_exports(
     csv_copies: bool = False,
 ) -> DataFrame:
     """Write the four dashboard snapshots under ``root`` and return the
-    customer export read back.  With ``csv_copies`` each snapshot is also
-    written as headed CSV for desktop tools."""
+    customer export.  With ``csv_copies`` each snapshot is also written as
+    headed CSV for desktop tools."""
     root = root.rstrip("/")
     snapshots = {
         "cleaned_customers_export": customers_export,
@@ -78,17 +78,17 @@ def write_exports(
         "product_performance_export": product_performance,
         "rfm_analysis_export": rfm_summary,
     }
-    written = {name: write_table(df, f"{root}/{name}") for name, df in snapshots.items()}
+    written = {name: publish(df, f"{root}/{name}") for name, df in snapshots.items()}
     if csv_copies:
-        for name, df in written.items():
-            write_csv(df, f"{root}/csv/{name}")
+        for name in written:
+            write_csv(customers_export.sparkSession.read.parquet(f"{root}/{name}"), f"{root}/csv/{name}")
     return written["cleaned_customers_export"]
 
 
-def layout_orders(orders: DataFrame, path: str) -> DataFrame:
+def layout_orders(orders: DataFrame, path: str) -> None:
     """Write the orders partitioned by order month, each file sorted by order
     date and customer, so date filters prune whole folders and row groups.
-    Returns the laid-out copy read back, rows and columns unchanged."""
+    Reading the copy (``read_orders_layout``) gives back the rows unchanged."""
     (
         orders.withColumn("order_month", F.date_format(F.trunc("order_date", "month"), "yyyy-MM"))
         .repartition("order_month")
@@ -97,13 +97,17 @@ def layout_orders(orders: DataFrame, path: str) -> DataFrame:
         .partitionBy("order_month")
         .parquet(path)
     )
-    return orders.sparkSession.read.parquet(path).select(*orders.columns)
 
 
-def layout_order_items(items: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+def read_orders_layout(spark, path: str, columns: list[str]) -> DataFrame:
+    """The orders laid out by ``layout_orders``, without the month folders' column."""
+    return spark.read.parquet(path).select(*columns)
+
+
+def layout_order_items(items: DataFrame, table: str, path: str, buckets: int) -> None:
     """Write the order lines bucketed and sorted by order_id as catalogue
     table ``table`` stored at ``path``, so joins on order_id with another
-    table bucketed the same way need no shuffle.  Returns the table."""
+    table bucketed the same way need no shuffle."""
     (
         items.write.mode("overwrite")
         .bucketBy(buckets, "order_id")
@@ -111,7 +115,6 @@ def layout_order_items(items: DataFrame, table: str, path: str, buckets: int) ->
         .option("path", path)
         .saveAsTable(table)
     )
-    return items.sparkSession.table(table).select(*items.columns)
 
 
 # Reading the laid-out orders gives back exactly the loaded rows.

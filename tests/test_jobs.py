@@ -207,3 +207,17 @@ def test_money_helpers_round_half_up(spark):
 def test_date_types_in_outputs(spark, sf):
     row = jobs.cohort_activity(spark, sf).first()
     assert isinstance(row["cohort_month"], dt.date)
+
+
+def test_layout_copies_hold_the_same_rows(spark, sf, scratch):
+    from shopsight.plans.exports import read_orders_layout
+
+    orders = jobs.table_layout(spark, sf, output_root=scratch)
+    copy = read_orders_layout(spark, f"{scratch}/layout/orders", orders.columns)
+    assert copy.exceptAll(orders).count() == 0 and orders.exceptAll(copy).count() == 0
+    items = spark.table("order_items_by_order")
+    source = read_table(spark, sf, "order_items")
+    assert items.select(*source.columns).exceptAll(source).count() == 0
+    assert items.count() == source.count()
+    months = {p.name for p in os.scandir(f"{scratch}/layout/orders") if p.is_dir()}
+    assert any(m.startswith("order_month=") for m in months)
