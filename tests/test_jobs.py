@@ -221,3 +221,43 @@ def test_layout_copies_hold_the_same_rows(spark, sf, scratch):
     assert items.count() == source.count()
     months = {p.name for p in os.scandir(f"{scratch}/layout/orders") if p.is_dir()}
     assert any(m.startswith("order_month=") for m in months)
+
+
+def test_csv_round_trip_keeps_text_and_money(spark, scratch):
+    from shopsight.sources.csv_files import conform, read_csv_table, row_counts, write_csv_table
+
+    # Rows made up for the test: leading-zero postal codes, commas, quotes,
+    # padded text and empty fields.
+    rows = [
+        (1, "Ann", "O'Neil, Jr.", " a@x.example ", None, "Canada", None, "Here", "00501", dt.date(2024, 2, 29)),
+        (2, 'Bo "B"', "Lee", None, "(555) 010-0001 x2", "France", "Île", "Paris", "02134", None),
+    ]
+    cols = "customer_id long, first_name string, last_name string, email string, phone string, country string, " \
+           "state_province string, city string, postal_code string, signup_date date"
+    df = spark.createDataFrame(rows, cols)
+    write_csv_table(df, f"{scratch}/customers_csv")
+    back = read_csv_table(spark, f"{scratch}/customers_csv", "customers")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    loaded = conform(back, "customers", dt.datetime(2025, 12, 31, 6, 0))
+    assert loaded.columns[-1] == "created_at" and loaded.where("created_at IS NULL").count() == 0
+    orders = spark.createDataFrame([(7, 1, dt.date(2024, 1, 2), decimal.Decimal("12.50"), None, "Completed")],
+                                   "order_id long, customer_id long, order_date date, order_amount decimal(12,2), "
+                                   "currency string, order_status string")
+    assert conform(orders, "shop_orders").first()["currency"] == "USD"
+    assert dict(map(tuple, row_counts({"customers": back, "orders": orders}).collect())) == {"customers": 2, "orders": 1}
+
+
+def test_strict_csv_read_refuses_malformed_money(spark, scratch):
+    from shopsight.sources.csv_files import read_csv_table
+
+    path = f"{scratch}/bad_orders"
+    os.makedirs(path)
+    with open(f"{path}/orders.csv", "w") as out:
+        # A made-up file whose second row has a malformed amount.
+        out.write("order_id,customer_id,order_date,order_amount,currency,order_status\n")
+        out.write("1,2,2024-01-01,10.00,USD,Completed\n")
+        out.write("2,2,2024-01-01,$10.00,USD,Completed\n")
+    with pytest.raises(Exception):
+        read_csv_table(spark, path, "shop_orders").collect()
+    lenient = read_csv_table(spark, path, "shop_orders", strict=False).collect()
+    assert [r["order_amount"] for r in lenient if r["_corrupt_record"] is not None] == [None]
