@@ -1,4 +1,4 @@
-"""Fragments for the DuckDB reference SQL that the tests compare queries with.
+"""Fragments for the DuckDB statements that the tests compare queries with.
 
 DuckDB divides decimals in double precision, so half-up rounding of a ratio
 is spelled out in integer arithmetic to give the exact cent.
