@@ -87,12 +87,22 @@ def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     )
 
 
+def _micros_since_epoch(local_time: F.Column) -> F.Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ, built from its
+    calendar fields so that the session time zone (and its daylight-saving
+    gaps) plays no part."""
+    day = F.unix_date(F.to_date(local_time)).cast("long")
+    seconds = F.hour(local_time) * 3600 + F.minute(local_time) * 60 + F.second(local_time)
+    fraction = F.date_format(local_time, "SSSSSS").cast("long")
+    return day * 86_400_000_000 + seconds.cast("long") * 1_000_000 + fraction
+
+
 def order_changes(orders_stream: DataFrame) -> DataFrame:
     """Signed changes of each order's current row, from a stream of loaded
     order rows (the shop_orders schema)."""
     prepared = orders_stream.where(F.col("order_id").isNotNull()).select(
         "order_id",
-        F.unix_micros(F.col("created_at").cast("timestamp")).alias("loaded_micros"),
+        _micros_since_epoch(F.col("created_at")).alias("loaded_micros"),
         "customer_id",
         F.unix_date("order_date").alias("order_day"),
         (F.col("order_amount") * 100).cast("long").alias("cents"),

@@ -138,3 +138,18 @@ def test_date_helpers(spark):
     df = spark.createDataFrame(rows, "a date, b date, months int, years int")
     got = df.select(calendar_months("a", "b").alias("m"), whole_years("a", "b").alias("y"), "months", "years")
     assert all(r["m"] == r["months"] and r["y"] == r["years"] for r in got.collect())
+
+
+def test_load_time_order_ignores_session_time_zone(spark):
+    from shopsight.streaming.orders_stream import _micros_since_epoch
+
+    stamps = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 3, 30), dt.datetime(2024, 11, 3, 1, 30, 0, 250)]
+    df = spark.createDataFrame([(s,) for s in stamps], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(_micros_since_epoch(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    epoch = dt.datetime(1970, 1, 1)
+    assert got == [(s - epoch) // dt.timedelta(microseconds=1) for s in stamps]
