@@ -19,7 +19,7 @@ from shopsight.plans import cleaning, cohorts, exports, generate, loading, outli
 from shopsight.plans import sql as sqlq
 from shopsight.plans import customers as cust
 from shopsight.plans import products as prod
-from shopsight.session import output_dir
+from shopsight.session import exclusive, output_dir
 from shopsight.settings import Params
 from shopsight.sources.csv_drops import (
     CUSTOMER_DROPS,
@@ -493,13 +493,15 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, kind: DropKind, output_root: str | None) -> DataFrame:
-    return loading.ingest_drops(
-        _landing(spark, data_dir),
-        kind,
-        target=output_dir(spark, output_root, f"landing/{kind.name}", data_dir),
-        quarantine=output_dir(spark, output_root, f"quarantine/{kind.name}", data_dir),
-        ledger=output_dir(spark, output_root, f"ledger/{kind.name}", data_dir),
-    )
+    ledger = output_dir(spark, output_root, f"ledger/{kind.name}", data_dir)
+    with exclusive(ledger):
+        return loading.ingest_drops(
+            _landing(spark, data_dir),
+            kind,
+            target=output_dir(spark, output_root, f"landing/{kind.name}", data_dir),
+            quarantine=output_dir(spark, output_root, f"quarantine/{kind.name}", data_dir),
+            ledger=ledger,
+        )
 
 
 def ingest_order_drops(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -621,7 +623,8 @@ def _run_order_stream(spark: SparkSession, data_dir: str, output_root: str | Non
     daily = output_dir(spark, output_root, f"{root}/daily_changes", data_dir)
     customer = output_dir(spark, output_root, f"{root}/customer_changes", data_dir)
     source = stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")
-    stream.run_order_stream(source, checkpoint, daily_log=daily, customer_log=customer)
+    with exclusive(checkpoint):
+        stream.run_order_stream(source, checkpoint, daily_log=daily, customer_log=customer)
     return daily, customer
 
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +56,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     that reads it back, so later actions neither recompute nor re-plan it."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+@contextmanager
+def exclusive(path: str) -> Iterator[None]:
+    """Serialise jobs of this process that maintain the same output (a
+    stream checkpoint or a load ledger), so that two threads never advance
+    it at the same time."""
+    with _LOCKS_GUARD:
+        lock = _LOCKS.setdefault(path, threading.Lock())
+    with lock:
+        yield
