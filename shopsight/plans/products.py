@@ -180,14 +180,16 @@ def category_sales(products: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct orders, units, line revenue and mean paid price per category.
 
     Distinct orders per category cannot be summed from per-product counts,
-    so lines meet the catalogue at line grain; the catalogue side is small
-    and AQE broadcasts it, or splits the hot product's partition when not."""
+    so lines meet the catalogue at line grain, as the left side of an inner
+    join (the catalogue is broadcast when small, and a hot product's
+    partition can be split when not).  Categories whose products have no
+    lines are added back with no measures."""
     lines = items.where(F.col("product_id").isNotNull()).select(
         "product_id", "order_id", "quantity", "unit_price", "line_total"
     )
-    return (
-        products.select("product_id", "category")
-        .join(lines, "product_id", "left")
+    catalogue = products.select("product_id", "category")
+    sold = (
+        lines.join(catalogue, "product_id")
         .groupBy("category")
         .agg(
             F.count_distinct("order_id").alias("orders"),
@@ -196,6 +198,17 @@ def category_sales(products: DataFrame, items: DataFrame) -> DataFrame:
             money(exact_mean("unit_price")).alias("avg_price"),
         )
     )
+    categories = catalogue.select("category").distinct()
+    return (
+        categories.join(sold, categories["category"].eqNullSafe(sold["category"]), "left")
+        .select(
+            categories["category"],
+            F.coalesce(sold["orders"], F.lit(0)).alias("orders"),
+            "units_sold",
+            "revenue",
+            "avg_price",
+        )
+    )
 
 
 CATEGORY_SALES_SQL = f"""

@@ -354,19 +354,34 @@ FROM shop_orders
 def sales_by_country(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers, completed orders and revenue per country, keeping the
     outer-join filter as written: a customer joined to orders survives only
-    through Completed rows, or when it has no order row at all."""
-    status = F.col("order_status")
-    joined = customers.select("customer_id", "country").join(
-        orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "order_amount", "order_status"),
+    through Completed rows, or when it has no order row at all.
+
+    Planned as two parts so that the order rows are always the left,
+    splittable side of an inner join (one buyer holds a large share of the
+    orders): completed orders folded to (customer, order) and joined to the
+    customers, plus the customers without any order row, found by an anti
+    join against the distinct buyers."""
+    base = customers.select("customer_id", "country")
+    known = orders.where(F.col("customer_id").isNotNull())
+    per_order = (
+        known.where(F.col("order_status") == COMPLETED)
+        .groupBy("customer_id", "order_id")
+        .agg(F.sum("order_amount").alias("_sum"), F.count("order_amount").alias("_valued"))
+    )
+    with_orders = per_order.join(base, "customer_id")
+    without_orders = base.join(known.select("customer_id").distinct(), "customer_id", "left_anti").select(
         "customer_id",
-        "left",
+        F.lit(None).cast("long").alias("order_id"),
+        F.lit(None).cast(T.DecimalType(22, 2)).alias("_sum"),
+        F.lit(0).cast("long").alias("_valued"),
+        "country",
     )
-    kept = joined.where((status == COMPLETED) | status.isNull() & F.col("order_id").isNull())
-    return kept.groupBy("country").agg(
+    rows = with_orders.unionByName(without_orders)
+    return rows.groupBy("country").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("order_id").alias("orders"),
-        money(F.sum("order_amount")).alias("revenue"),
-        money(exact_mean("order_amount")).alias("avg_order_value"),
+        money(F.sum("_sum")).alias("revenue"),
+        money(F.try_divide(F.sum("_sum"), F.sum("_valued").cast(T.DecimalType(20, 0)))).alias("avg_order_value"),
     )
 
 
