@@ -622,16 +622,22 @@ def _run_order_stream(spark: SparkSession, data_dir: str, output_root: str | Non
     checkpoint = output_dir(spark, output_root, f"{root}/checkpoint", data_dir)
     daily = output_dir(spark, output_root, f"{root}/daily_changes", data_dir)
     customer = output_dir(spark, output_root, f"{root}/customer_changes", data_dir)
+    published = output_dir(spark, output_root, f"{root}/daily_revenue", data_dir)
     source = stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")
     with exclusive(checkpoint):
-        stream.run_order_stream(source, checkpoint, daily_log=daily, customer_log=customer)
+        stream.run_order_stream(
+            source, checkpoint, daily_log=daily, customer_log=customer, daily_published=published
+        )
     return daily, customer
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Bring the order stream up to date; return completed orders and revenue
-    per order date from the daily change log."""
+    """Bring the order stream up to date; return the newest published
+    snapshot of completed orders and revenue per order date."""
     daily, _ = _run_order_stream(spark, data_dir, output_root)
+    published = stream.latest_snapshot(spark, output_dir(spark, output_root, "streams/orders/daily_revenue", data_dir))
+    if published is not None:
+        return published
     return stream.daily_revenue_from_log(stream.read_log(spark, daily, stream.DAILY_LOG_SCHEMA))
 
 

@@ -13,9 +13,11 @@ restated later (a new status or amount).  Only each order's latest row
    to the result's grain, into a change log partitioned by batch id with
    dynamic partition overwrite.  A batch replayed after a restart
    overwrites its own partition, so nothing is lost or counted twice.
-3. The published result is the change log folded by key (sums of signed
-   counts and amounts).  Because retractions cancel exactly, it equals the
-   batch answer over each order's latest row.
+3. The result is the change log folded by key (sums of signed counts and
+   amounts).  Because retractions cancel exactly, it equals the batch
+   answer over each order's latest row.  The daily table, which stays
+   small, is also published as a full snapshot after every micro-batch
+   (one folder per batch id); the per-buyer table is folded on read.
 """
 
 from __future__ import annotations
@@ -183,6 +185,18 @@ def customer_value_from_log(log: DataFrame) -> DataFrame:
     )
 
 
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest published snapshot (highest batch id), or None if none."""
+    try:
+        published = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    newest = published.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    return published.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -207,6 +221,7 @@ def run_order_stream(
     daily_log: str | None = None,
     customer_log: str | None = None,
     trigger_once: bool = True,
+    daily_published: str | None = None,
 ):
     """Start the stream: state per order, and per micro-batch the folded
     changes written to the daily and/or customer change logs.  With
@@ -230,6 +245,18 @@ def run_order_stream(
                 .parquet(path)
             )
         batch.unpersist()
+        if daily_log and daily_published:
+            # The daily table is small: publish a full snapshot per batch,
+            # under its batch id, so a replayed batch rewrites its own one.
+            snapshot = daily_revenue_from_log(read_log(batch.sparkSession, daily_log, DAILY_LOG_SCHEMA))
+            (
+                snapshot.withColumn("batch_id", F.lit(batch_id))
+                .coalesce(1)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(daily_published)
+            )
 
     writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if trigger_once:
