@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.functions import calendar_months, exact_mean, money
+from shopsight.functions import calendar_months, money
 from shopsight.plans._sql import div_half_up
 from shopsight.plans.customers import completed
 
