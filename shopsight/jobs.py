@@ -628,6 +628,10 @@ def _run_order_stream(spark: SparkSession, data_dir: str, output_root: str | Non
         stream.run_order_stream(
             source, checkpoint, daily_log=daily, customer_log=customer, daily_published=published
         )
+        stream.compact_changes(spark, daily, f"{daily}_snapshots", stream.DAILY_LOG_SCHEMA, ["order_day"])
+        stream.compact_changes(
+            spark, customer, f"{customer}_snapshots", stream.CUSTOMER_LOG_SCHEMA, ["customer_id", "order_day"]
+        )
     return daily, customer
 
 
@@ -638,14 +642,18 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, output_root: str |
     published = stream.latest_snapshot(spark, output_dir(spark, output_root, "streams/orders/daily_revenue", data_dir))
     if published is not None:
         return published
-    return stream.daily_revenue_from_log(stream.read_log(spark, daily, stream.DAILY_LOG_SCHEMA))
+    return stream.daily_revenue_from_log(
+        stream.read_changes(spark, daily, f"{daily}_snapshots", stream.DAILY_LOG_SCHEMA)
+    )
 
 
 def stream_customer_value(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Bring the order stream up to date; return each buyer's completed
     orders, value and latest order date from the customer change log."""
     _, customer = _run_order_stream(spark, data_dir, output_root)
-    return stream.customer_value_from_log(stream.read_log(spark, customer, stream.CUSTOMER_LOG_SCHEMA))
+    return stream.customer_value_from_log(
+        stream.read_changes(spark, customer, f"{customer}_snapshots", stream.CUSTOMER_LOG_SCHEMA)
+    )
 
 
 # ---------------------------------------------------------------- further reports

@@ -204,6 +204,61 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _latest_through(spark: SparkSession, snapshots: str) -> tuple[DataFrame | None, int]:
+    try:
+        folded = spark.read.parquet(snapshots)
+    except AnalysisException:
+        return None, -1
+    through = folded.agg(F.max("through")).first()[0]
+    if through is None:
+        return None, -1
+    return folded.where(F.col("through") == through).drop("through"), int(through)
+
+
+def read_changes(spark: SparkSession, log: str, snapshots: str, schema: T.StructType) -> DataFrame:
+    """The change log as of now: the newest compacted snapshot plus every
+    logged batch after it.  Fold it with ``daily_revenue_from_log`` or
+    ``customer_value_from_log``."""
+    snapshot, through = _latest_through(spark, snapshots)
+    batches = read_log(spark, log, schema)
+    if "batch_id" in batches.columns:
+        batches = batches.where(F.col("batch_id") > through).drop("batch_id")
+    if snapshot is None:
+        return batches
+    return snapshot.unionByName(batches.select(*snapshot.columns))
+
+
+def compact_changes(
+    spark: SparkSession, log: str, snapshots: str, schema: T.StructType, keys: list[str], min_batches: int = 50
+) -> int | None:
+    """Fold the snapshot and the batches logged after it into a new snapshot
+    ``through=<newest batch id>`` once at least ``min_batches`` batches have
+    accumulated.  Keys whose changes cancel out are dropped.  Nothing is
+    deleted: older snapshots and log batches stay for the retention policy,
+    and readers simply start from the newest snapshot.  Returns the new
+    snapshot's batch id, or None when nothing was compacted."""
+    _, through = _latest_through(spark, snapshots)
+    log_df = read_log(spark, log, schema)
+    if "batch_id" not in log_df.columns:
+        return None
+    pending = log_df.where(F.col("batch_id") > through).agg(
+        F.count_distinct("batch_id").alias("n"), F.max("batch_id").alias("newest")
+    ).first()
+    if not pending["n"] or pending["n"] < min_batches:
+        return None
+    newest = int(pending["newest"])
+    snapshot, _ = _latest_through(spark, snapshots)
+    window = log_df.where((F.col("batch_id") > through) & (F.col("batch_id") <= newest)).drop("batch_id")
+    changes = window if snapshot is None else snapshot.unionByName(window.select(*snapshot.columns))
+    measures = [c for c in changes.columns if c not in keys]
+    folded = changes.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in measures])
+    nonzero = F.lit(False)
+    for c in measures:
+        nonzero = nonzero | (F.col(c) != 0)
+    folded.where(nonzero).write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/through={newest}")
+    return newest
+
+
 DAILY_LOG_SCHEMA = T.StructType(
     [
         T.StructField("order_day", T.IntegerType()),

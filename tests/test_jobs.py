@@ -182,6 +182,13 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, data_root, scratc
     orders_stream.run_order_stream(orders_stream.order_stream_source(spark, feed), checkpoint, daily_log=log)
     result = orders_stream.daily_revenue_from_log(orders_stream.read_log(spark, log, orders_stream.DAILY_LOG_SCHEMA))
     assert assert_same(result, source_dir, orders_stream.STREAM_DAILY_REVENUE_SQL) > 0
+    # Compacting the log into a snapshot leaves the result unchanged.
+    snapshots = f"{scratch}/snapshots"
+    schema = orders_stream.DAILY_LOG_SCHEMA
+    assert orders_stream.compact_changes(spark, log, snapshots, schema, ["order_day"], min_batches=1) is not None
+    assert orders_stream.compact_changes(spark, log, snapshots, schema, ["order_day"], min_batches=1) is None
+    compacted = orders_stream.daily_revenue_from_log(orders_stream.read_changes(spark, log, snapshots, schema))
+    assert assert_same(compacted, source_dir, orders_stream.STREAM_DAILY_REVENUE_SQL) > 0
 
 
 def test_identity_groups_include_every_customer(spark, sf):
