@@ -35,7 +35,7 @@ def work_dir(spark: SparkSession) -> str:
 
 
 # Version of the on-disk layout of job outputs, ledgers and stream state.
-OUTPUT_LAYOUT = "v1"
+OUTPUT_LAYOUT = "v2"
 
 
 def output_dir(spark: SparkSession, output_root: str | None, name: str, data_dir: str | None = None) -> str:

@@ -111,7 +111,9 @@ def test_csv_field_splitting(spark):
     assert got == [expected for _, expected in lines]
 
 
-def test_ingest_rerun_adds_nothing_and_every_line_lands_once(spark, sf, scratch):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_ingest_rerun_adds_nothing_and_every_line_lands_once(spark, data_root, dataset, scratch):
+    sf = f"{data_root}/{dataset}"
     first = jobs.ingest_order_drops(spark, sf, output_root=scratch)
     n_first = first.count()
     again = jobs.ingest_order_drops(spark, sf, output_root=scratch)
@@ -119,10 +121,12 @@ def test_ingest_rerun_adds_nothing_and_every_line_lands_once(spark, sf, scratch)
     bad = jobs.quarantine_bad_lines(spark, sf, output_root=scratch).where(F.col("file_name").startswith("orders_"))
     _, expected = duck_rows(
         sf,
-        "SELECT count(*) FROM landing_files WHERE starts_with(file_name, 'orders_') AND line_number > 1 "
-        "AND (file_name, received_at) IN (SELECT (file_name, min(received_at)) FROM landing_files GROUP BY file_name)",
+        "SELECT count(*) FROM (SELECT DISTINCT file_name, received_at, line_number FROM landing_files "
+        "WHERE starts_with(file_name, 'orders_') AND line_number > 1 "
+        "AND (file_name, received_at) IN (SELECT (file_name, min(received_at)) FROM landing_files GROUP BY file_name))",
     )
     assert n_first + bad.count() == expected[0][0]
+    assert first.select("file_name", "line_number").distinct().count() == n_first
 
 
 def test_merge_rerun_gives_the_same_table(spark, sf, scratch):
