@@ -178,12 +178,18 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, data_root, scratc
     early = orders.where(F.to_date("created_at") < F.lit(cut))
     late = orders.where((F.to_date("created_at") >= F.lit(cut)) | F.col("created_at").isNull())
     early.write.parquet(f"{feed}/part=1")
-    checkpoint, log = f"{scratch}/ck", f"{scratch}/log"
-    orders_stream.run_order_stream(orders_stream.order_stream_source(spark, feed), checkpoint, daily_log=log)
+    checkpoint, log, clog = f"{scratch}/ck", f"{scratch}/log", f"{scratch}/clog"
+    orders_stream.run_order_stream(
+        orders_stream.order_stream_source(spark, feed), checkpoint, daily_log=log, customer_log=clog
+    )
     # A rerun with nothing new changes nothing.
-    orders_stream.run_order_stream(orders_stream.order_stream_source(spark, feed), checkpoint, daily_log=log)
+    orders_stream.run_order_stream(
+        orders_stream.order_stream_source(spark, feed), checkpoint, daily_log=log, customer_log=clog
+    )
     late.write.parquet(f"{feed}/part=2")
-    orders_stream.run_order_stream(orders_stream.order_stream_source(spark, feed), checkpoint, daily_log=log)
+    orders_stream.run_order_stream(
+        orders_stream.order_stream_source(spark, feed), checkpoint, daily_log=log, customer_log=clog
+    )
     result = orders_stream.daily_revenue_from_log(orders_stream.read_log(spark, log, orders_stream.DAILY_LOG_SCHEMA))
     assert assert_same(result, source_dir, orders_stream.STREAM_DAILY_REVENUE_SQL) > 0
     # Compacting the log into a snapshot leaves the result unchanged.
@@ -193,6 +199,10 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, data_root, scratc
     assert orders_stream.compact_changes(spark, log, snapshots, schema, ["order_day"], min_batches=1) is None
     compacted = orders_stream.daily_revenue_from_log(orders_stream.read_changes(spark, log, snapshots, schema))
     assert assert_same(compacted, source_dir, orders_stream.STREAM_DAILY_REVENUE_SQL) > 0
+    cschema, ckeys = orders_stream.CUSTOMER_LOG_SCHEMA, ["customer_id", "order_day"]
+    assert orders_stream.compact_changes(spark, clog, f"{scratch}/csnap", cschema, ckeys, min_batches=1) is not None
+    values = orders_stream.customer_value_from_log(orders_stream.read_changes(spark, clog, f"{scratch}/csnap", cschema))
+    assert assert_same(values, source_dir, orders_stream.STREAM_CUSTOMER_VALUE_SQL) > 0
 
 
 def test_identity_groups_include_every_customer(spark, sf):
