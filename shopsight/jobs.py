@@ -39,33 +39,40 @@ _DEFAULT = Params()
 
 
 def customer_metrics(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Tenure, completed-order frequency, recency and lifetime value per customer."""
     t = load_sales(spark, data_dir)
     return cust.customer_metrics(t.customers, t.orders, params.as_of)
 
 
 def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per country value as stored, with their share of all rows."""
     return cust.customers_by_country(load_sales(spark, data_dir).customers)
 
 
 def signups_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers per signup month (NULL signup dates form one row)."""
     return cust.signups_by_month(load_sales(spark, data_dir).customers)
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` lowest-id customers who never placed an order of any status."""
     t = load_sales(spark, data_dir)
     return cust.customers_without_orders(t.customers, t.orders, n)
 
 
 def order_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers placed 1, 2, 3, ... completed order rows."""
     return cust.order_frequency_histogram(load_sales(spark, data_dir).orders)
 
 
 def top_customers_by_ltv(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` known customers with the highest completed-order value."""
     t = load_sales(spark, data_dir)
     return cust.top_customers_by_ltv(t.customers, t.orders, n)
 
 
 def order_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed order rows, mean value and revenue per customer country."""
     t = load_sales(spark, data_dir)
     return cust.order_value_by_country(t.customers, t.orders)
 
@@ -73,42 +80,51 @@ def order_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_ltv_detail(
     spark: SparkSession, data_dir: str, params: Params = _DEFAULT, n: int = 100
 ) -> DataFrame:
+    """The ``n`` highest-value customers with order counts by status."""
     t = load_sales(spark, data_dir)
     return cust.customer_ltv_detail(t.customers, t.orders, params.as_of, n)
 
 
 def at_risk_customers(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Known customers whose latest order (any status) is ``days`` or more old."""
     t = load_sales(spark, data_dir)
     return cust.at_risk_customers(t.customers, t.orders, params.as_of, params.inactive_days)
 
 
 def ltv_segments(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Customers, share, mean and total lifetime value per value band."""
     t = load_sales(spark, data_dir)
     return cust.ltv_segments(cust.customer_metrics(t.customers, t.orders, params.as_of), params.ltv_bounds)
 
 
 def ltv_distribution(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Customers and mean lifetime value per value bucket."""
     t = load_sales(spark, data_dir)
     return cust.ltv_distribution(cust.customer_metrics(t.customers, t.orders, params.as_of), params.ltv_bounds)
 
 
 def repeat_customers(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Repeat, single and no-purchase customers with their share of all distinct customers; always
+    three rows."""
     t = load_sales(spark, data_dir)
     return cust.repeat_customers(cust.customer_metrics(t.customers, t.orders, params.as_of), t.customers)
 
 
 def customer_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signups per month and how many of them ever placed any order."""
     t = load_sales(spark, data_dir)
     return cust.customer_acquisition(t.customers, t.orders)
 
 
 def summary_metrics(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Six headline figures as (metric, text value) rows."""
     t = load_sales(spark, data_dir)
     metrics = cust.customer_metrics(t.customers, t.orders, params.as_of)
     return cust.summary_metrics(t.customers, metrics, t.orders, params.active_days)
 
 
 def customer_age_years(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Each customer's tenure in years: days since signup / 365.25."""
     return cust.customer_age_years(load_sales(spark, data_dir).customers, params.as_of)
 
 
@@ -116,56 +132,80 @@ def customer_age_years(spark: SparkSession, data_dir: str, params: Params = _DEF
 
 
 def order_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, share, mean value and revenue per order status as stored."""
     return sales.order_status_distribution(load_sales(spark, data_dir).orders)
 
 
 def daily_order_volume(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Completed rows, mean amount and revenue for the ``n`` latest order dates (a NULL date sorts
+    as the latest)."""
     return sales.daily_order_volume(load_sales(spark, data_dir).orders, n)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed order rows and revenue per calendar month."""
     return sales.monthly_revenue(load_sales(spark, data_dir).orders)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded completed-order measures per calendar month: distinct orders, revenue, mean order
+    value and distinct buyers."""
     return sales.monthly_sales(load_sales(spark, data_dir).orders)
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard feed: distinct completed orders, revenue and mean order value per month."""
     return sales.monthly_trends(load_sales(spark, data_dir).orders)
 
 
 def kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard feed: monthly active buyers, orders, revenue, mean order value and revenue per
+    buyer."""
     return sales.kpi_trends(load_sales(spark, data_dir).orders)
 
 
 def mom_kpi_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and active buyers beside the immediately preceding calendar month (NULL when
+    that month has no row), with percent changes."""
     return sales.mom_kpi_change(load_sales(spark, data_dir).orders)
 
 
 def year_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed distinct orders, revenue and mean order value per (year, month)."""
     return sales.year_month_sales(load_sales(spark, data_dir).orders)
 
 
 def yoy_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue per (year, month) beside the same month a year earlier, with growth in
+    percent."""
     return sales.yoy_monthly_growth(load_sales(spark, data_dir).orders)
 
 
 def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed distinct orders, revenue, buyers and revenue per buyer per quarter."""
     return sales.quarterly_revenue(load_sales(spark, data_dir).orders)
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: customers, buyers, completed revenue, mean order value, completed and cancelled
+    rows, and the cancellation rate in percent."""
     t = load_sales(spark, data_dir)
     return sales.executive_summary(t.customers, t.orders)
 
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, completed orders and revenue per country, keeping the outer-join filter as
+    written: a customer joined to orders survives only through Completed rows, or when it has no
+    order row at all."""
     t = load_sales(spark, data_dir)
     return sales.sales_by_country(t.customers, t.orders)
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buyers of completed orders per month from one HyperLogLog sketch per
+    month (2^lg_config_k buckets; relative standard error about 1.04 / sqrt(2^lg_config_k), 0.8% at
+    the default), so memory does not grow with the order history. Repeated rows add nothing to a
+    distinct sketch, and sketches of different periods merge exactly."""
     return sales.approx_monthly_buyers(load_sales(spark, data_dir).orders)
 
 
@@ -173,59 +213,76 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin, distinct orders, units, mean paid price and line revenue per product, unsold
+    products included (any order status, repeats counted)."""
     t = load_sales(spark, data_dir)
     return prod.product_performance(t.products, t.order_items)
 
 
 def active_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product performance of products whose status is exactly ``Active``."""
     t = load_sales(spark, data_dir)
     return prod.active_product_revenue(t.products, t.order_items)
 
 
 def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's margin as a fraction of its price (NULL for price 0)."""
     return prod.product_margin(load_sales(spark, data_dir).products)
 
 
 def product_profit(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` top-revenue products with profit estimated from the exact mean paid price, cost
+    and units (ranked by revenue, as written)."""
     t = load_sales(spark, data_dir)
     return prod.product_profit(t.products, t.order_items, n)
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, units, revenue, mean product price (unsold products as 0) and revenue per unit per
+    category as stored."""
     t = load_sales(spark, data_dir)
     return prod.category_performance(prod.product_performance(t.products, t.order_items))
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders, units, line revenue and mean paid price per category."""
     t = load_sales(spark, data_dir)
     return prod.category_sales(t.products, t.order_items)
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` catalogue products with the highest line revenue, any status."""
     t = load_sales(spark, data_dir)
     return prod.top_products_by_revenue(t.products, t.order_items, n)
 
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """Dashboard feed: the ``n`` products with the highest line revenue (unsold products have NULL
+    revenue and sort last)."""
     t = load_sales(spark, data_dir)
     return prod.top_products(t.products, t.order_items, n)
 
 
 def low_selling_products(spark: SparkSession, data_dir: str, max_lines: int = 5) -> DataFrame:
+    """Products with at most ``max_lines`` order lines, never-sold ones included."""
     t = load_sales(spark, data_dir)
     return prod.low_selling_products(t.products, t.order_items, max_lines)
 
 
 def products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product count and list price statistics per category as stored."""
     return prod.products_by_category(load_sales(spark, data_dir).products)
 
 
 def top_product_names(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` (name, category) pairs with the highest line revenue; namesake SKUs merge. A NULL
+    revenue sorts first."""
     t = load_sales(spark, data_dir)
     return prod.top_product_names(t.products, t.order_items, n)
 
 
 def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed distinct orders, units and line revenue per (month, category)."""
     t = load_sales(spark, data_dir)
     return prod.category_trend(t.products, t.order_items, t.orders)
 
@@ -234,65 +291,81 @@ def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct non-NULL keys of each sales table."""
     t = load_sales(spark, data_dir)
     return quality.table_counts(t.customers, t.products, t.orders, t.order_items)
 
 
 def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest signup, order and launch dates, with row counts."""
     t = load_sales(spark, data_dir)
     return quality.date_ranges(t.customers, t.orders, t.products)
 
 
 def null_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of key columns, in the dashboard's positional layout: the orders row holds NULL
+    order_id, customer_id and order_amount counts under the customers row's headings."""
     t = load_sales(spark, data_dir)
     return quality.null_key_check(t.customers, t.orders)
 
 
 def orphaned_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of order lines whose order_id is NULL or matches no order."""
     t = load_sales(spark, data_dir)
     return quality.orphaned_order_items(t.order_items, t.orders)
 
 
 def invalid_orders(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Order rows with a NULL or non-positive amount, or dated after ``as_of``."""
     return quality.invalid_orders(load_sales(spark, data_dir).orders, params.as_of)
 
 
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(order_id, customer, date, amount) identities with more than one row."""
     return quality.duplicate_orders(load_sales(spark, data_dir).orders)
 
 
 def duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail values, compared exactly, held by more than one customer row."""
     return quality.duplicate_emails(load_sales(spark, data_dir).customers)
 
 
 def nonpositive_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows whose amount is zero or negative."""
     return quality.nonpositive_orders(load_sales(spark, data_dir).orders)
 
 
 def future_orders(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Order rows dated after ``as_of``, with ``today`` = as_of."""
     return quality.future_orders(load_sales(spark, data_dir).orders, params.as_of)
 
 
 def data_quality_report(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Five order-quality counts as (metric, value) rows, from one pass over the orders plus one
+    grouped count of repeated order ids."""
     return quality.data_quality_report(load_sales(spark, data_dir).orders, params.as_of)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking the schema's primary keys, foreign keys and text limits."""
     t = load_sales(spark, data_dir)
     return quality.constraint_violations(t.customers, t.products, t.orders, t.order_items)
 
 
 def flag_order_rules(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Every order row with one non-NULL boolean per documented rule."""
     t = load_sales(spark, data_dir)
     return quality.flag_order_rules(t.orders, t.customers, params.as_of, params.min_date)
 
 
 def flag_item_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with flags for quantity below one and unknown product."""
     t = load_sales(spark, data_dir)
     return quality.flag_item_rules(t.order_items, t.products)
 
 
 def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's amount against the total of its distinct order lines."""
     t = load_sales(spark, data_dir)
     return quality.order_line_reconciliation(t.orders, t.order_items)
 
@@ -324,18 +397,23 @@ def clean_order_items(
 
 
 def normalize_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with e-mails stripped of leading and trailing spaces (only the space character)
+    and lower-cased; idempotent."""
     return cleaning.normalize_emails(load_sales(spark, data_dir).customers)
 
 
 def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with every character other than ASCII 0-9 removed from phone."""
     return cleaning.normalize_phones(load_sales(spark, data_dir).customers)
 
 
 def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order_id: its latest loaded row, all columns as stored."""
     return cleaning.deduplicate_orders(load_sales(spark, data_dir).orders)
 
 
 def order_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with month number, quarter label (``Q1``..``Q4``) and year."""
     return cleaning.order_calendar_fields(load_sales(spark, data_dir).orders)
 
 
@@ -352,6 +430,8 @@ def cleaned_dataset(
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Quintile scores with 1 as best: recency by days since last purchase ascending, frequency and
+    monetary value descending."""
     t = load_sales(spark, data_dir)
     return rfm.rfm_scores(cust.customer_metrics(t.customers, t.orders, params.as_of))
 
@@ -367,6 +447,7 @@ def rfm_segments(spark: SparkSession, data_dir: str, params: Params = _DEFAULT)
 
 
 def rfm_segment_distribution(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Customers, share and lifetime-value range per segment, highest mean first."""
     segments, metrics = _segments(spark, data_dir, params)
     return rfm.rfm_segment_distribution(segments, metrics)
 
@@ -381,6 +462,8 @@ def rfm_summary(
 
 
 def rfm_segments_documented(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """RFM segments as documented, with 5 as the best score: Champions, Loyal Customers, At-Risk,
+    New Customers, Lost, else Other (first match)."""
     t = load_sales(spark, data_dir)
     metrics = cust.customer_metrics(t.customers, t.orders, params.as_of)
     return rfm.rfm_segments_documented(rfm.rfm_scores(metrics), metrics)
@@ -390,26 +473,38 @@ def rfm_segments_documented(spark: SparkSession, data_dir: str, params: Params =
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per completed, dated order of a known customer: cohort month, customer, order month
+    and whole months since the cohort month (negative when the order precedes it)."""
     t = load_sales(spark, data_dir)
     return cohorts.cohort_activity(t.customers, t.orders)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active customers per (cohort, period) as a percentage of the cohort's first active
+    period (which may be negative and may be smaller than later periods, so rates can exceed 100)."""
     t = load_sales(spark, data_dir)
     return cohorts.cohort_retention(cohorts.cohort_activity(t.customers, t.orders))
 
 
 def cohort_churn(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """Monthly churn rate per (cohort, period) for periods up to ``horizon``, relative to the
+    cohort's first active period in that range: 100 * (first - current) / first / 12."""
     t = load_sales(spark, data_dir)
     return cohorts.cohort_churn(cohorts.cohort_activity(t.customers, t.orders), horizon)
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers (non-buyers included), completed revenue, mean order value and revenue per
+    customer per signup cohort."""
     t = load_sales(spark, data_dir)
     return cohorts.cohort_revenue(t.customers, t.orders)
 
 
 def cohort_retention_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers per (cohort month, months after signup), any order status. With
+    ``wrap_years`` (the dashboard's layout) only the months part of the calendar difference is
+    kept, so month 13 folds into month 1; customers without orders, and orders without a date, give
+    a NULL period."""
     t = load_sales(spark, data_dir)
     return cohorts.cohort_retention_export(t.customers, t.orders)
 
@@ -418,23 +513,32 @@ def cohort_retention_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sigma_outlier_orders(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
+    """Order rows of any status whose amount exceeds the completed-order mean by more than ``k``
+    sample standard deviations."""
     return outliers.sigma_outlier_orders(load_sales(spark, data_dir).orders, params.sigma_k)
 
 
 def percentile_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``n`` largest completed orders (NULL amounts first) with their ratio to the mean and an
+    outlier flag above the exact ``q`` percentile."""
     return outliers.percentile_outlier_orders(load_sales(spark, data_dir).orders)
 
 
 def unusual_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers above the ``q`` percentile of order rows (non-buyers count as 0) or of order value
+    (non-NULL values only), labelled by which."""
     t = load_sales(spark, data_dir)
     return outliers.unusual_customers(t.customers, t.orders)
 
 
 def order_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min, max, mean (rounded), exact quartiles and sample deviation of completed order amounts."""
     return outliers.order_value_stats(load_sales(spark, data_dir).orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of completed order amounts in one pass with a fixed-size sketch:
+    each value's rank is within ``1 / accuracy`` of the wanted fraction of the rows."""
     return outliers.approx_order_value_quantiles(load_sales(spark, data_dir).orders)
 
 
@@ -442,46 +546,62 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and stored columns of each sales table."""
     return profile.profile_shape(load_sales(spark, data_dir))
 
 
 def profile_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` rows with the smallest key of each table (ties by load time), one output row per
+    (row, column) with its type and text value."""
     return profile.profile_preview(load_sales(spark, data_dir), n)
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts per column, for columns with at least one NULL."""
     return profile.profile_nulls(load_sales(spark, data_dir))
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max of the order amount and the
+    order-line quantity, unit price and line total."""
     t = load_sales(spark, data_dir)
     return profile.profile_numeric(t.orders, t.order_items)
 
 
 def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequencies of product category and order status, and the ``top`` most common countries
+    (count descending, then value)."""
     t = load_sales(spark, data_dir)
     return profile.profile_value_counts(t.products, t.orders, t.customers)
 
 
 def profile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue and mean order value, row counts by status and the cancellation rate, in
+    one pass."""
     return profile.profile_revenue(load_sales(spark, data_dir).orders)
 
 
 def profile_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, distinct buyer ids in the orders, non-buyers by subtraction, and mean and max
+    order rows per buyer id."""
     t = load_sales(spark, data_dir)
     return profile.profile_customers(t.customers, t.orders)
 
 
 def profile_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and distinct non-NULL categories as stored."""
     return profile.profile_products(load_sales(spark, data_dir).products)
 
 
 def profile_top_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` catalogue products with the largest summed line totals."""
     t = load_sales(spark, data_dir)
     return profile.profile_top_products(t.order_items, t.products, n)
 
 
 def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each pair of order-line numeric columns over rows where both are
+    non-NULL; one pass computes all pairs."""
     return profile.numeric_correlations(load_sales(spark, data_dir).order_items)
 
 
@@ -555,6 +675,9 @@ def merge_order_drops(spark: SparkSession, data_dir: str, output_root: str | Non
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that belong to one person: linked through an e-mail equal after trimming spaces and
+    lower-casing, or through equal lower-cased first name, last name and postal code; links are
+    transitive."""
     return cust.customer_identity_resolution(load_sales(spark, data_dir).customers)
 
 
@@ -660,9 +783,15 @@ def stream_customer_value(spark: SparkSession, data_dir: str, output_root: str |
 
 
 def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue per month split between buyers in their first purchase month (new) and
+    buyers who bought in an earlier month (returning), with distinct buyers of each kind and the
+    new share."""
     return sales.new_vs_returning_revenue(load_sales(spark, data_dir).orders)
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's completed line revenue per month and its share of the month's total, in
+    percent. Built on ``category_trend``; the window runs over one month's categories, a handful of
+    rows."""
     t = load_sales(spark, data_dir)
     return prod.category_revenue_share(t.products, t.order_items, t.orders)
