@@ -2,7 +2,7 @@
 deduplicating orders and building the cleaned order-grain dataset.
 
 Cleaning never rewrites its input: results are written to a new location
-(see ``write_table``), and a rerun replaces that location.  Removal follows
+(see ``publish``), and a rerun replaces that location.  Removal follows
 SQL's three-valued logic: a row goes only when its removal predicate is
 TRUE, so a NULL date or a NULL foreign key survives unless stated otherwise.
 """
@@ -21,20 +21,6 @@ from shopsight.plans.quality import MIN_DATE_SQL, known_keys, latest_rows
 from shopsight.settings import DEFAULT_AS_OF, DEFAULT_MIN_DATE
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` (replacing an earlier run's output)
-    and return the table read back from there.  A later write to the same
-    path replaces the files the returned frame reads."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    reread = df.sparkSession.read
-    if partition_by:
-        return reread.parquet(path).select(*df.columns)
-    return reread.schema(df.schema).parquet(path)
-
-
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path``, replacing an earlier run's output,
     and return ``df`` itself: the returned frame is the result's plan, so it
