@@ -1,14 +1,14 @@
-"""Connected components of records that share link keys.
-
-Records are linked when they share any key (an e-mail, a name and postal
-code, ...); links are transitive.  Instead of emitting every pair of
-records within a key, which is quadratic in a hot key, records and keys
-form a bipartite graph with one edge per (record, key).  Labels (the
-smallest record id reachable) propagate record -> key -> record with two
-grouped minimums per round, plus a pointer-jumping step that follows a
-label's own label, until no label changes.  Each round's labels are
-checkpointed to the shared folder, so lineage stays short and a lost
-executor costs one round at most.
+"""Connected components by random contraction.
+
+Every vertex moves to the neighbour (or itself) that a fresh random order
+ranks lowest, then once more along that neighbour's own move, and the edges are renamed and deduplicated; the graph shrinks by
+a constant factor each round whatever its shape, so a chain of n records takes
+about log n rounds.  Each round is written to the shared folder and read back:
+a lost executor costs one round at most, and the planner sees true sizes.
+
+Records that share link keys (an e-mail, a name and postal code, ...) are
+linked through the smallest id of each key, one edge per record and key,
+never one per pair.
 """
 
 from __future__ import annotations
@@ -16,38 +16,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.session import cut_lineage
+from shopsight.session import materialize
+
 
-MAX_ROUNDS = 64
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges``: two columns of ids, in either direction, repeats allowed.
+    Returns (``id``, ``label``) for every id that occurs in an edge to
+    another id, with label = the smallest id reachable from it.  Edges with a
+    NULL end are ignored; no edges give an empty result."""
+    a, b = edges.columns
+    left = materialize(
+        edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("a") < F.col("b")))
+        .distinct()
+    )
+    moves: list[DataFrame] = []
+    while not left.isEmpty():
+        turn = len(moves)
 
+        def ranked(col: str, turn: int = turn) -> F.Column:
+            return F.struct(F.xxhash64(F.lit(turn), col).alias("rank"), F.col(col).alias("to"))
 
-def component_labels(ids: DataFrame, memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+        both = left.select(F.col("a").alias("id"), F.col("b").alias("n")).union(left.select("b", "a"))
+        step = (
+            both.groupBy("id")
+            .agg(F.min(ranked("n")).alias("best"))
+            .select("id", F.least("best", ranked("id"))["to"].alias("to"))
+        )
+        jump = step.select(F.col("id").alias("to"), F.col("to").alias("next"))
+        moved = materialize(step.join(jump, "to").select("id", F.col("next").alias("to")))
+        moves.append(moved)
+        renamed = (
+            left.join(moved.select(F.col("id").alias("a"), F.col("to").alias("ta")), "a")
+            .join(moved.select(F.col("id").alias("b"), F.col("to").alias("tb")), "b")
+            .where(F.col("ta") != F.col("tb"))
+        )
+        left = materialize(renamed.select(F.least("ta", "tb").alias("a"), F.greatest("ta", "tb").alias("b")).distinct())
+    if not moves:
+        return left.select(F.col("a").alias("id"), F.col("a").alias("label"))
+    final = moves[-1]
+    for moved in reversed(moves[:-1]):
+        later = final.select(F.col("id").alias("to"), F.col("to").alias("last"))
+        final = moved.join(later, "to", "left").select("id", F.coalesce("last", "to").alias("to"))
+    final = materialize(final)
+    smallest = final.groupBy("to").agg(F.min("id").alias("label"))
+    return final.join(smallest, "to").select("id", "label")
+
+
+def component_labels(ids: DataFrame, memberships: DataFrame) -> DataFrame:
     """``ids``: one column ``id`` (unique).  ``memberships``: (``id``,
     ``link_key``), one row per key a record holds.  Returns (``id``,
     ``label``) with label = the smallest id of the record's component."""
-    edges = cut_lineage(memberships.where(F.col("link_key").isNotNull()).select("id", "link_key").distinct())
-    labels = cut_lineage(ids.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("link_key").agg(F.min("label").alias("key_label"))
-        proposed = edges.join(key_label, "link_key").groupBy("id").agg(F.min("key_label").alias("proposed"))
-        stepped = labels.join(proposed, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
-        )
-        jumped = stepped.join(
-            stepped.select(F.col("id").alias("label"), F.col("label").alias("label_of_label")), "label", "left"
-        ).select("id", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"))
-        new = cut_lineage(jumped)
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"link groups did not settle within {max_rounds} rounds")
+    held = memberships.where(F.col("link_key").isNotNull())
+    first = held.groupBy("link_key").agg(F.min("id").alias("first_id"))
+    labels = connected_components(held.join(first, "link_key").select("id", "first_id"))
+    return ids.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
 def with_group_sizes(labels: DataFrame) -> DataFrame:

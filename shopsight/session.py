@@ -3,7 +3,8 @@
 Long or iterative plans cut their lineage by checkpointing into the folder
 the cluster names in ``spark.checkpoint.dir``.  That folder is shared by all
 executors, so a checkpoint survives the loss of any executor.  Only when the
-setting is missing (a laptop or a unit test) do we create a folder of our own.
+setting is missing in local mode (a laptop or a unit test) do we create a folder
+of our own; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -28,6 +30,8 @@ def work_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = tempfile.mkdtemp(prefix="shopsight-work-")
     sc.setCheckpointDir(path)
     spark.conf.set("spark.checkpoint.dir", path)
@@ -58,6 +62,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder of the shared work folder and read it
+    back.  Unlike a checkpoint, the result carries its true size, so plans
+    built on it choose their joins well however many rounds came before."""
+    path = f"{work_dir(df.sparkSession)}/frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopsight.operators.components import component_labels, with_group_sizes
+from shopsight.operators.components import component_labels, connected_components, with_group_sizes
 from shopsight.operators.quantiles import exact_percentiles
 from shopsight.operators.ranking import SortKey, with_global_row_number, with_ntiles
 
@@ -117,12 +117,22 @@ def test_components_match_union_find_with_hot_key(spark):
     assert all(r["group_size"] == counts[r["label"]] for r in sizes.collect())
 
 
-def test_components_follow_long_chains(spark):
-    n = 40
-    ids = spark.createDataFrame([(i,) for i in range(1, n + 1)], "id long")
-    chain = [(i, f"c{i}") for i in range(1, n + 1)] + [(i + 1, f"c{i}") for i in range(1, n)]
+def test_components_follow_long_shuffled_chains(spark):
+    n = 2000
+    order = list(range(1, n + 1))
+    random.Random(5).shuffle(order)
+    ids = spark.createDataFrame([(i,) for i in order], "id long")
+    chain = [(order[i + d], f"c{i}") for i in range(n - 1) for d in (0, 1)]
     labels = component_labels(ids, spark.createDataFrame(chain, "id long, link_key string"))
     assert {r["label"] for r in labels.collect()} == {1}
+    assert labels.count() == n
+
+
+def test_components_of_no_edges_null_ends_and_loops(spark):
+    empty = spark.createDataFrame([(1, 1), (None, 2), (3, None)], "a long, b long")
+    assert connected_components(empty).count() == 0
+    pairs = spark.createDataFrame([(5, 2), (2, 5), (5, 9), (7, 8)], "a long, b long")
+    assert sorted(map(tuple, connected_components(pairs).collect())) == [(2, 2), (5, 2), (7, 7), (8, 7), (9, 2)]
 
 
 def test_date_helpers(spark):
