@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.columns import free_name, table
+from shopsight.llm.columns import free_name, slices, table
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -24,7 +24,6 @@ REPEAT_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MIN_CONTENT_SHARE = 0.5
-SLICE_CHARS = 4_000_000
 #: Training sample: documents per label, and lines of each.
 SAMPLE_DOCS = 1000
 SAMPLE_LINES = 64
@@ -176,19 +175,6 @@ def text_stats(texts: list[str | None], field: LineField) -> pd.DataFrame:
     )
 
 
-def slices(texts: list[str | None], chars: int = SLICE_CHARS):
-    """Runs of texts of about ``chars`` characters, at least one text each."""
-    run, held = [], 0
-    for text in texts:
-        run.append(text)
-        held += len(text or "")
-        if held >= chars:
-            yield run
-            run, held = [], 0
-    if run:
-        yield run
-
-
 def quality_stats(text: Column, field: LineField) -> Column:
     @F.pandas_udf(STATS)
     def stats(texts: pd.Series) -> pd.DataFrame:
