@@ -2,8 +2,8 @@
 
 Under any fixed order of all shingles, two sets with a Jaccard similarity of at
 least t share a shingle among the first n - ceil(t * n) + 1 of each.  Candidates
-are found under one order and must pass the same test under further orders before
-their sets are compared in full.
+are found under one order.  They must pass the same test under further orders, and
+bitmaps of the sets must leave it possible, before the sets are compared in full.
 
 The first order puts common shingles last: passages that many documents share
 would otherwise pair them all.  Which shingles are common is counted over all
@@ -47,13 +47,39 @@ def set_key(shingles: np.ndarray) -> int:
     return int(folded.view(np.int64))
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """The set as bits of a table with at least four places per shingle."""
+    size = 1 << max(6, int(4 * len(shingles) - 1).bit_length())
+    bits = np.zeros(size, dtype=bool)
+    bits[(mixed(shingles, 5) & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def may_be_similar(bits_a: bytes, n_a: int, bits_b: bytes, n_b: int, percent: int = SIMILAR_PERCENT) -> bool:
+    """False if the bitmaps prove that the sets aren't similar: shared shingles
+    share their places, and no more can hide in one place than the set has
+    shingles above its places."""
+    a, b = np.frombuffer(bits_a, np.uint8), np.frombuffer(bits_b, np.uint8)
+    while len(a) != len(b):  # fold the larger table until both are alike
+        half = min(len(a), len(b))
+        a, b = (x if len(x) == half else x[: len(x) // 2] | x[len(x) // 2 :] for x in (a, b))
+    places_a, places_b, places = (int(np.bitwise_count(x).sum()) for x in (a, b, a & b))
+    most = min(n_a, n_b, places + min(n_a - places_a, n_b - places_b))
+    return 100 * most >= percent * (n_a + n_b - most)
+
+
 def set_facts(text: Column) -> Column:
-    """(n_shingles, vertex): the set's size and key; no key for an empty set."""
+    """(n_shingles, vertex, bits): the set's size, key and bitmap; an empty set
+    has neither key nor bitmap."""
 
-    @F.pandas_udf("n_shingles long, vertex long")
+    @F.pandas_udf("n_shingles long, vertex long, bits binary")
     def facts(texts: pd.Series) -> pd.DataFrame:
-        rows = [(len(s), set_key(s) if len(s) else None) for run in slices(texts.tolist()) for s in shingle_sets(run)]
-        return pd.DataFrame(rows, columns=["n_shingles", "vertex"]).astype({"vertex": "Int64"})
+        rows = [
+            (len(s), set_key(s), bitmap(s).tobytes()) if len(s) else (0, None, None)
+            for run in slices(texts.tolist())
+            for s in shingle_sets(run)
+        ]
+        return pd.DataFrame(rows, columns=["n_shingles", "vertex", "bits"]).astype({"vertex": "Int64"})
 
     return facts(text)
 
@@ -159,7 +185,21 @@ def are_similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILAR_PERCENT) ->
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that sizes and bitmaps don't rule out, with the
+    keys of a text of each."""
+
+    @F.pandas_udf("boolean")
+    def maybe(bits_a: pd.Series, n_a: pd.Series, bits_b: pd.Series, n_b: pd.Series) -> pd.Series:
+        return pd.Series([may_be_similar(*row, percent) for row in zip(bits_a, n_a, bits_b, n_b)], dtype=bool)
+
+    a, b = (sets.select(*[F.col(c).alias(f"{c}_{x}") for c in sets.columns]).withColumnRenamed(f"vertex_{x}", x) for x in "ab")
+    near = F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")
+    left = pairs.join(a, "a").join(b, "b").where(near).where(maybe("bits_a", "n_a", "bits_b", "n_b"))
+    return left.select("a", "b", "text_key_a", "text_key_b")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of vertices whose texts are similar."""
 
     @F.pandas_udf("boolean")
@@ -170,50 +210,53 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             found += [are_similar(x, y, percent) for x, y in zip(xs, ys)]
         return pd.Series(found, dtype=bool)
 
-    a = texts.select(F.col("vertex").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("vertex").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b")
+    left = materialize(possible(pairs, sets, percent))
+    keys = left.select(F.col("text_key_a").alias("k")).union(left.select("text_key_b")).distinct()
+    wanted = docs.select(F.xxhash64("text").alias("k"), "text").join(keys, "k")
+    texts = materialize(wanted.groupBy("k").agg(F.first("text").alias("text")))
+    a, b = (texts.select(F.col("k").alias(f"text_key_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
+    both = left.join(a, "text_key_a").join(b, "text_key_b")
+    return materialize(both.where(similar("text_a", "text_b")).select("a", "b"))
 
 
 def with_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(doc_id, text_key, n_shingles, component) for every row of ``docs``
     (doc_id, text).  Rows of one component are joined by links; documents without
     words have no component.  text_key is ``xxhash64(text)``."""
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64("text").alias("text_key")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     facts = materialize(
-        docs.select("doc_id", key, set_facts(F.col("text")).alias("f")).select("doc_id", "text_key", "f.n_shingles", "f.vertex")
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), set_facts(F.col("text")).alias("f")).select(
+            "doc_id", "text_key", "f.*"
+        )
     )
+    one = F.min_by(F.struct("n_shingles", "bits", "text_key"), "text_key")
+    sets = facts.where("vertex is not null").groupBy("vertex").agg(one.alias("s"))
+    sets = materialize(sets.select("vertex", F.col("s.n_shingles").alias("n"), "s.bits", "s.text_key"))
     common = common_shingles(docs, buckets, percent)
     lists = materialize(candidate_lists(docs, common, buckets, percent))
 
-    first = lists.groupBy("token").agg(F.min("vertex").alias("hub"), F.max("vertex").alias("last")).where("hub < last")
-    lists = lists.join(first.select("token", "hub"), "token")
-    pairs = materialize(lists.where("vertex <> hub").select(F.col("hub").alias("a"), F.col("vertex").alias("b")).distinct())
-    wanted = pairs.select(F.col("a").alias("vertex")).union(pairs.select("b")).distinct()
-    chosen = facts.join(wanted, "vertex").groupBy("vertex").agg(F.min("text_key").alias("chosen"))
-    same = docs.select(key, "text").join(chosen, F.col("text_key") == F.col("chosen"))
-    texts = materialize(same.groupBy("vertex").agg(F.first("text").alias("text")))
-    links = materialize(verified(pairs, texts, percent))
+    # First each list's sets against the smallest of them, ...
+    hubs = lists.groupBy("token").agg(F.min("vertex").alias("hub"), F.max("vertex").alias("last")).where("hub < last")
+    lists = lists.join(hubs.select("token", "hub"), "token")
+    pairs = lists.where("vertex <> hub").select(F.col("hub").alias("a"), F.col("vertex").alias("b")).distinct()
+    links = verified(pairs, sets, docs, percent)
 
+    # ... then those that are still apart from it against the whole list.
     groups = connected_components(links)
-    of_vertex = groups.toDF("vertex", "group")
-    of_hub = groups.toDF("hub", "hub_group")
     placed = materialize(
-        lists.join(of_vertex, "vertex", "left")
-        .join(of_hub, "hub", "left")
-        .select("token", "vertex", F.coalesce("group", "vertex").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group"))
+        lists.join(groups.toDF("vertex", "group"), "vertex", "left")
+        .join(groups.toDF("hub", "hub_group"), "hub", "left")
+        .select("token", "vertex", F.coalesce("group", "vertex").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group"), "hub")
     )
-    apart = placed.where(F.col("group") != F.col("hub_group")).select("token", F.col("vertex").alias("v"), F.col("group").alias("g"))
+    apart = placed.where("group <> hub_group").select("token", F.col("vertex").alias("v"), F.col("group").alias("g"))
     more = (
-        placed.join(apart, "token")
+        placed.where("vertex <> hub")
+        .join(apart, "token")
         .where((F.col("group") != F.col("g")) & ((F.col("group") == F.col("hub_group")) | (F.col("vertex") < F.col("v"))))
         .select(F.least("vertex", "v").alias("a"), F.greatest("vertex", "v").alias("b"))
         .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
     )
-    links = links.union(materialize(verified(more, texts, percent)))
+    links = links.union(verified(more, sets, docs, percent))
     groups = connected_components(links).toDF("vertex", "group")
     return facts.join(groups, "vertex", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("group", "vertex").alias("component")
