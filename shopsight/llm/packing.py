@@ -11,9 +11,9 @@ drawn.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from shopsight.llm.columns import table
 from shopsight.llm.tokens import shared_word_encoder, vocabulary_path
 
 END_OF_TEXT = 1
-PIECES = "array<struct<start:long,length:long,token_ids:binary,ids_crc32:long>>"
+DOCS_PER_BATCH = 256
 
 
 def binary_lengths(n: int, longest: int) -> list[int]:
@@ -35,40 +35,45 @@ def packed_sequences(
 ) -> DataFrame:
     """One row per piece of every document in ``docs`` (doc_id, text): doc_id,
     start (ids of the document before it), length, token_ids (little-endian
-    unsigned 32-bit, unless ``with_ids`` is off), ids_crc32, doc_tokens,
-    sequence_id, offset (always 0) and bucket (= length).
+    unsigned 32-bit, unless ``with_ids`` is off), ids_crc32, doc_tokens, sequence_id,
+    offset (always 0) and bucket (= length).
 
     A document's ids end with ``end_id``, so a NULL or empty text is one piece
     of length 1.  Rows that repeat a doc_id are documents of their own.
     sequence_id is unique; it numbers the pieces of each input partition, so
     it needs no shuffle."""
 
-    @F.pandas_udf(PIECES)
-    def pieces(texts: pd.Series) -> pd.Series:
+    columns = ["start", "length", "ids_crc32", "doc_tokens", *(["token_ids"] if with_ids else [])]
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared_word_encoder(vocabulary)
-        out = []
-        for at in range(0, len(texts), 512):
-            for ids in encode([t if isinstance(t, str) else None for t in texts.iloc[at : at + 512]]):
-                data = np.append(ids, np.uint32(end_id)).astype("<u4").tobytes()
-                start, rows = 0, []
-                for length in binary_lengths(len(data) // 4, longest):
-                    piece = data[4 * start : 4 * (start + length)]
-                    rows.append((start, length, piece if with_ids else None, zlib.crc32(piece)))
-                    start += length
-                out.append(rows)
-        return pd.Series(out)
-
-    cut = docs.select("doc_id", pieces("text").alias("pieces"))
-    total = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["length"])
-    rows = cut.select("doc_id", total.alias("doc_tokens"), F.explode("pieces").alias("p"))
-    columns = ["start", "length", *(["token_ids"] if with_ids else []), "ids_crc32"]
-    return rows.select(
-        "doc_id",
-        *[F.col("p")[c].alias(c) for c in columns],
-        "doc_tokens",
-        F.monotonically_increasing_id().alias("sequence_id"),
-        F.lit(0).cast("long").alias("offset"),
-        F.col("p")["length"].alias("bucket"),
+        end = end_id.to_bytes(4, "little")
+        for batch in batches:
+            for at in range(0, len(batch), DOCS_PER_BATCH):
+                part = batch.slice(at, DOCS_PER_BATCH)
+                owners, rows = [], []
+                for i, text in enumerate(part["text"]):
+                    data = encode(text.as_py()) + end
+                    total, start = len(data) // 4, 0
+                    for length in binary_lengths(total, longest):
+                        piece = data[4 * start : 4 * (start + length)]
+                        owners.append(i)
+                        rows.append((start, length, zlib.crc32(piece), total, piece))
+                        start += length
+                values = [part["doc_id"].take(pa.array(owners)), *map(pa.array, zip(*rows))]
+                yield pa.RecordBatch.from_arrays(values[: 1 + len(columns)], ["doc_id", *columns])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, " + ", ".join(f"{c} {'binary' if c == 'token_ids' else 'long'}" for c in columns)
+    return (
+        docs.select("doc_id", "text")
+        .mapInArrow(pieces, schema)
+        .select(
+            "*",
+            F.monotonically_increasing_id().alias("sequence_id"),
+            F.lit(0).cast("long").alias("offset"),
+            F.col("length").alias("bucket"),
+        )
     )
 
 

@@ -23,7 +23,7 @@ from shopsight.llm.columns import table
 VOCABULARY = "byte_bpe_50k.json"
 BATCH_BYTES = 1 << 18
 SAFE_CUT = re.compile(r"(?<=[^\s\x1c-\x1f]) ")
-WORD_MEMORY = 400_000
+WORD_MEMORY = 250_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -87,36 +87,34 @@ def token_count(text: Column, vocabulary: str, batch_bytes: int = BATCH_BYTES) -
     return counted(text)
 
 
-def word_encoder(tokenizer, memory: int = WORD_MEMORY) -> Callable[[list[str | None]], list[np.ndarray]]:
-    """A function from texts to their token ids that encodes each distinct
-    word once and remembers at most ``memory`` words.  Words end at safe
-    boundaries, so their ids joined are the whole text's ids."""
-    known: dict[str, np.ndarray] = {}
+def word_encoder(tokenizer, memory: int = WORD_MEMORY) -> Callable[[str | None], bytes]:
+    """A function from a text to its token ids (little-endian, 32 bits each)
+    that encodes each distinct word once and remembers at most ``memory`` words.
+    Words end at safe boundaries, so their ids joined are the whole text's."""
+    known: dict[str, bytes] = {}
     unsafe = re.compile(r"[\s\x1c-\x1f] ")
 
-    def encode(texts: list[str | None]) -> list[np.ndarray]:
-        parts = []
-        for text in texts:
-            text = text or ""
-            if unsafe.search(text):
-                cuts = [m.start() for m in SAFE_CUT.finditer(text)]
-                parts.append([text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])])
-            else:
-                first, *rest = text.split(" ")
-                parts.append([first, *[" " + w for w in rest]])
-        wanted = {w for words in parts for w in words}
-        if len(known) + len(wanted) > memory:
+    def encode(text: str | None) -> bytes:
+        text = text or ""
+        if unsafe.search(text):
+            cuts = [m.start() for m in SAFE_CUT.finditer(text)]
+            words = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+        else:
+            first, *rest = text.split(" ")
+            words = [first, *[" " + w for w in rest]]
+        new = [w for w in dict.fromkeys(words) if w not in known]
+        if len(known) + len(new) > memory:
             known.clear()
-        new = list(wanted - known.keys())
+            new = list(dict.fromkeys(words))
         for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(code.ids, dtype=np.uint32)
-        return [np.concatenate([known[w] for w in words]) for words in parts]
+            known[word] = np.array(code.ids, dtype="<u4").tobytes()
+        return b"".join([known[w] for w in words])
 
     return encode
 
 
 @lru_cache(maxsize=2)
-def shared_word_encoder(path: str) -> Callable[[list[str | None]], list[np.ndarray]]:
+def shared_word_encoder(path: str) -> Callable[[str | None], bytes]:
     """One word encoder per Python process, so tasks share its memory."""
     return word_encoder(load_tokenizer(path))
 
