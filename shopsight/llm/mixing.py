@@ -117,7 +117,7 @@ def with_shares(
     without words are taken by whole passes only."""
     spark = docs.sparkSession
     sizes, n_docs = source_totals(docs, size)
-    share, bucket, order, place = (free_name(docs, c) for c in ("share", "bucket", "order", "place"))
+    share, group, bucket, order, place = (free_name(docs, c) for c in ("share", "group", "bucket", "order", "place"))
     if weights is None:
         weights = {s: 1 + i % 3 for i, s in enumerate(sizes)}
     targets = capped_targets(sizes, weights, max_repeats)
@@ -130,27 +130,27 @@ def with_shares(
         digest = hashlib.sha256(f"{seed}:{source!r}".encode()).digest()
         first = int.from_bytes(digest[:8], "big") % blocks if blocks else 0
         run, wrapped = min(first + extra, blocks), max(0, first + extra - blocks)
-        plan.append((source, n, targets[source], passes, first * block_words, run * block_words, wrapped * block_words))
+        plan.append((f"={source}" if source is not None else "", n, targets[source], passes, first * block_words, run * block_words, wrapped * block_words))
     facts = spark.createDataFrame(
-        plan, f"{order} string, source_size long, target double, passes long, first long, until long, wrapped long"
+        plan, f"{group} string, source_size long, target double, passes long, first long, until long, wrapped long"
     )
 
     # Running totals in two steps, within buckets and over them, so that a
     # source with most of the documents is spread over many tasks.
     buckets = max(64, n_docs // ROWS_PER_BUCKET)
     content = [c for c in ("doc_id", "source", "text", size) if c in docs.columns]
-    placed = docs.withColumn(order, F.xxhash64(F.lit(seed), *content)).withColumn(bucket, F.pmod(order, F.lit(buckets)))
-    inner = Window.partitionBy("source", bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.withColumn(place, F.coalesce(F.sum(size).over(inner), F.lit(0)))
-    outer = Window.partitionBy("s").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        docs.select(F.col("source").alias("s"), F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(buckets)).alias("b"), size)
-        .groupBy("s", "b")
-        .agg(F.sum(size).alias("n"))
-        .select("s", "b", F.coalesce(F.sum("n").over(outer), F.lit(0)).alias("before"))
-        .join(F.broadcast(facts), F.col("s").eqNullSafe(F.col(order)))
-        .drop(order)
+    keys = [group, bucket]
+    placed = (
+        docs.withColumn(order, F.xxhash64(F.lit(seed), *content))
+        .withColumn(group, F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+        .withColumn(bucket, F.pmod(order, F.lit(buckets)))
     )
+    totals = placed.groupBy(*keys).agg(F.sum(size).alias("words"))
+    outer = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*keys, F.coalesce(F.sum("words").over(outer), F.lit(0)).alias("before"))
+    starts = starts.join(F.broadcast(facts), group)
+    inner = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn(place, F.coalesce(F.sum(size).over(inner), F.lit(0)))
     begin = F.col("before") + F.col(place)
 
     def part(a: str | int, b: str) -> Column:
@@ -158,7 +158,7 @@ def with_shares(
         end = F.least(F.col(b) - begin, F.col(size))
         return F.when(start < end, F.struct(start.alias("from"), end.alias("until")))
 
-    joined = placed.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col(bucket) == F.col("b")))
+    joined = placed.join(starts, keys)
     return joined.select(
         *docs.columns,
         F.struct(

@@ -93,15 +93,15 @@ def dealt(values: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
 
 
 def common_shingles(docs: DataFrame, buckets: int, percent: int) -> np.ndarray:
-    """The sorted 32-bit hashes of the shingles that start the most documents'
-    sets, in at least COMMON_FROM of them and MOST_COMMON at most."""
+    """The sorted 32-bit hashes of the shingles in the most documents, in at least
+    COMMON_FROM of them; MOST_COMMON hashes at most."""
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for run in slices(frame["text"].tolist()):
-                first = [s[: 2 * prefix_length(len(s), percent)] >> np.uint64(32) for s in shingle_sets(run) if len(s)]
-                if first:
-                    codes, times = np.unique(np.concatenate(first).astype(np.uint32), return_counts=True)
+                every = [s >> np.uint64(32) for s in shingle_sets(run) if len(s)]
+                if every:
+                    codes, times = np.unique(np.concatenate(every).astype(np.uint32), return_counts=True)
                     rows = [
                         (b, codes[at].tobytes(), times[at].astype("<u4").tobytes() if times[at].max() > 1 else b"")
                         for b, at in dealt(codes, buckets)
@@ -127,15 +127,15 @@ def common_shingles(docs: DataFrame, buckets: int, percent: int) -> np.ndarray:
 
 
 def candidate_lists(docs: DataFrame, common: np.ndarray, buckets: int, percent: int) -> DataFrame:
-    """(token, vertex): the shingles in the searched part of two or more sets,
-    with those sets.  Common shingles, whose lists may be very long, are spread
+    """(token, vertex, at): the shingles in the searched part of two or more
+    sets, with those sets and the shingle's place in each.  Common shingles, whose lists may be very long, are spread
     over all buckets and passed on as they are."""
 
     def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turn = 0
         for frame in frames:
             for run in slices(frame["text"].tolist()):
-                tokens, owners, often = [], [], []
+                tokens, owners, often, places = [], [], [], []
                 for key, shingles in {set_key(s): s for s in shingle_sets(run) if len(s)}.items():
                     codes = (shingles >> np.uint64(32)).astype(np.uint32)
                     place = np.minimum(np.searchsorted(common, codes), max(0, len(common) - 1))
@@ -144,32 +144,36 @@ def candidate_lists(docs: DataFrame, common: np.ndarray, buckets: int, percent:
                     tokens.append(shingles[first])
                     owners.append(np.full(len(first), key, dtype=np.int64))
                     often.append(late[first])
+                    places.append(np.minimum(np.arange(len(first)), 65535).astype(np.uint16))
                 if not tokens:
                     continue
                 token, owner, late = np.concatenate(tokens), np.concatenate(owners), np.concatenate(often)
-                rows = [(turn % buckets, True, token[late].tobytes(), owner[late].tobytes())] if late.any() else []
-                token, owner = token[~late], owner[~late]
+                place = np.concatenate(places)
+                rows = [(turn % buckets, True, *(x[late].tobytes() for x in (token, owner, place)))] if late.any() else []
+                token, owner, place = token[~late], owner[~late], place[~late]
                 order = np.argsort(token, kind="stable")
-                token, owner = token[order], owner[order]
-                rows += [(b, False, token[at].tobytes(), owner[at].tobytes()) for b, at in dealt(token, buckets)]
+                token, owner, place = token[order], owner[order], place[order]
+                rows += [(b, False, *(x[at].tobytes() for x in (token, owner, place))) for b, at in dealt(token, buckets)]
                 turn += 1
-                yield pd.DataFrame(rows, columns=["bucket", "common", "tokens", "owners"])
+                yield pd.DataFrame(rows, columns=["bucket", "common", "tokens", "owners", "places"])
 
     def shared(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        token = np.concatenate([np.frombuffer(t, np.int64) for t in group["tokens"]])
-        owner = np.concatenate([np.frombuffer(o, np.int64) for o in group["owners"]])
+        kinds = {"tokens": np.int64, "owners": np.int64, "places": np.uint16}
+        token, owner, place = (np.concatenate([np.frombuffer(x, k) for x in group[c]]) for c, k in kinds.items())
         order = np.lexsort((owner, token))
-        token, owner = token[order], owner[order]
-        new = np.r_[True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])]
-        token, owner = token[new], owner[new]
+        token, owner, place = token[order], owner[order], place[order]
+        kept = np.r_[True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])]
+        token, owner, place = token[kept], owner[kept], place[kept]
         if not key[1]:
             same = token[1:] == token[:-1]
             kept = np.r_[False, same] | np.r_[same, False]
-            token, owner = token[kept], owner[kept]
-        return pd.DataFrame({"token": token, "vertex": owner})
+            token, owner, place = token[kept], owner[kept], place[kept]
+        return pd.DataFrame({"token": token, "vertex": owner, "at": place.astype(np.int64)})
 
-    rows = docs.select("text").mapInPandas(listed, "bucket int, common boolean, tokens binary, owners binary")
-    return rows.groupBy("bucket", "common").applyInPandas(shared, "token long, vertex long")
+    rows = docs.select("text").mapInPandas(
+        listed, "bucket int, common boolean, tokens binary, owners binary, places binary"
+    )
+    return rows.groupBy("bucket", "common").applyInPandas(shared, "token long, vertex long, at long").distinct()
 
 
 def are_similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILAR_PERCENT) -> bool:
@@ -186,7 +190,7 @@ def are_similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILAR_PERCENT) ->
 
 
 def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) that sizes and bitmaps don't rule out, with the
+    """The ``pairs`` (a, b) that their bitmaps don't rule out, with the
     keys of a text of each."""
 
     @F.pandas_udf("boolean")
@@ -194,8 +198,7 @@ def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series([may_be_similar(*row, percent) for row in zip(bits_a, n_a, bits_b, n_b)], dtype=bool)
 
     a, b = (sets.select(*[F.col(c).alias(f"{c}_{x}") for c in sets.columns]).withColumnRenamed(f"vertex_{x}", x) for x in "ab")
-    near = F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")
-    left = pairs.join(a, "a").join(b, "b").where(near).where(maybe("bits_a", "n_a", "bits_b", "n_b"))
+    left = pairs.join(a, "a").join(b, "b").where(maybe("bits_a", "n_a", "bits_b", "n_b"))
     return left.select("a", "b", "text_key_a", "text_key_b")
 
 
@@ -235,25 +238,43 @@ def with_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     common = common_shingles(docs, buckets, percent)
     lists = materialize(candidate_lists(docs, common, buckets, percent))
 
-    # First each list's sets against the smallest of them, ...
-    hubs = lists.groupBy("token").agg(F.min("vertex").alias("hub"), F.max("vertex").alias("last")).where("hub < last")
-    lists = lists.join(hubs.select("token", "hub"), "token")
-    pairs = lists.where("vertex <> hub").select(F.col("hub").alias("a"), F.col("vertex").alias("b")).distinct()
+    # First each list's sets against its hub: the one with the most company in
+    # all its lists, as an original has among its altered copies, ...
+    company = lists.groupBy("token").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
+    lists = materialize(lists.join(company, "token"))
+    weights = lists.groupBy("vertex").agg(F.sum("company").alias("weight")).join(sets.select("vertex", "n"), "vertex")
+    lists = materialize(lists.join(weights, "vertex").select("token", "vertex", "weight", "n", "at"))
+    hubs = lists.groupBy("token").agg(F.max(F.struct("weight", "vertex", "n", "at")).alias("h"))
+    hubs = hubs.select("token", *[F.col(f"h.{c}").alias(a) for c, a in (("vertex", "hub"), ("n", "hub_n"), ("at", "hub_at"))])
+    lists = materialize(lists.drop("weight").join(hubs, "token"))
+
+    def within_reach(n_a: str, at_a: str, n_b: str, at_b: str) -> Column:
+        """Sets that share no shingle before this one share at most the rest."""
+        rest = F.least(F.col(n_a) - F.col(at_a), F.col(n_b) - F.col(at_b))
+        return 100 * rest >= percent * (F.col(n_a) + F.col(n_b) - rest)
+
+    pairs = lists.where((F.col("vertex") != F.col("hub")) & within_reach("n", "at", "hub_n", "hub_at"))
+    pairs = pairs.select(F.least("hub", "vertex").alias("a"), F.greatest("hub", "vertex").alias("b")).distinct()
     links = verified(pairs, sets, docs, percent)
 
     # ... then those that are still apart from it against the whole list.
     groups = connected_components(links)
     placed = materialize(
-        lists.join(groups.toDF("vertex", "group"), "vertex", "left")
+        lists.where("vertex <> hub")
+        .join(groups.toDF("vertex", "group"), "vertex", "left")
         .join(groups.toDF("hub", "hub_group"), "hub", "left")
-        .select("token", "vertex", F.coalesce("group", "vertex").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group"), "hub")
+        .select(
+            *["token", "vertex", "n", "at"],
+            F.coalesce("group", "vertex").alias("group"),
+            F.coalesce("hub_group", "hub").alias("hub_group"),
+        )
     )
-    apart = placed.where("group <> hub_group").select("token", F.col("vertex").alias("v"), F.col("group").alias("g"))
+    apart = placed.where("group <> hub_group").select("token", *[F.col(c).alias(f"{c}_") for c in ("vertex", "n", "at", "group")])
+    once = (F.col("group") == F.col("hub_group")) | (F.col("vertex") < F.col("vertex_"))
     more = (
-        placed.where("vertex <> hub")
-        .join(apart, "token")
-        .where((F.col("group") != F.col("g")) & ((F.col("group") == F.col("hub_group")) | (F.col("vertex") < F.col("v"))))
-        .select(F.least("vertex", "v").alias("a"), F.greatest("vertex", "v").alias("b"))
+        placed.join(apart, "token")
+        .where((F.col("group") != F.col("group_")) & within_reach("n", "at", "n_", "at_") & once)
+        .select(F.least("vertex", "vertex_").alias("a"), F.greatest("vertex", "vertex_").alias("b"))
         .distinct()
     )
     links = links.union(verified(more, sets, docs, percent))
