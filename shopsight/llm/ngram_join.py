@@ -79,7 +79,9 @@ def set_facts(text: Column) -> Column:
             for run in slices(texts.tolist())
             for s in shingle_sets(run)
         ]
-        return pd.DataFrame(rows, columns=["n_shingles", "vertex", "bits"]).astype({"vertex": "Int64"})
+        counts, keys, bits = zip(*rows) if rows else ((), (), ())
+        # Int64 from the start: a column of floats would round the keys.
+        return pd.DataFrame({"n_shingles": counts, "vertex": pd.array(keys, dtype="Int64"), "bits": bits})
 
     return facts(text)
 
