@@ -650,7 +650,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_root: str |
     for kind in DROP_KINDS:
         _ingest(spark, data_dir, kind, output_root)
         path = output_dir(spark, output_root, f"quarantine/{kind.name}", data_dir)
-        parts.append(loading.read_quarantine(spark, path))
+        ledger = output_dir(spark, output_root, f"ledger/{kind.name}", data_dir)
+        parts.append(loading.read_quarantine(spark, path, ledger))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -713,13 +714,19 @@ def table_layout(spark: SparkSession, data_dir: str, output_root: str | None = N
     return t.orders
 
 
-def sql_query(spark: SparkSession, data_dir: str, text: str | None = None, args: dict | None = None) -> DataFrame:
+def sql_query(
+    spark: SparkSession,
+    data_dir: str,
+    text: str | None = None,
+    args: dict | None = None,
+    params: Params = _DEFAULT,
+) -> DataFrame:
     """Run SQL text with named parameters over the tables and derived views
     (by default, value per country of customers with two or more orders)."""
     t = load_sales(spark, data_dir)
     if text is None:
         text, args = sqlq.COUNTRY_VALUE_QUERY, {"min_orders": 2}
-    return sqlq.run_sql(t, text, args)
+    return sqlq.run_sql(t, text, args, params.as_of)
 
 
 def generate_sales_tables(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -123,7 +123,7 @@ FROM customers GROUP BY 1
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` lowest-id customers who never placed an order of any status."""
-    buyers = orders.where(F.col("customer_id").isNotNull()).select("customer_id")
+    buyers = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return (
         customers.join(buyers, "customer_id", "left_anti")
         .select("customer_id", "first_name", "last_name", "signup_date", "country")

@@ -440,7 +440,7 @@ def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
         money(F.coalesce(F.col("_new_value"), F.lit(0))).alias("new_revenue"),
         "returning_buyers",
         money(F.coalesce(F.col("_old_value"), F.lit(0))).alias("returning_revenue"),
-        F.round(F.try_divide(F.col("_new_value") * F.lit(100), F.col("_all")), 2)
+        F.round(F.try_divide(F.coalesce("_new_value", F.lit(0)) * F.lit(100), F.col("_all")), 2)
         .cast(T.DecimalType(9, 2))
         .alias("new_revenue_share"),
     ).orderBy("month")
@@ -455,6 +455,6 @@ SELECT month, count(*) FILTER (WHERE is_new) AS new_buyers,
        coalesce(sum(v) FILTER (WHERE is_new), 0)::DECIMAL(22,2) AS new_revenue,
        count(*) FILTER (WHERE NOT is_new) AS returning_buyers,
        coalesce(sum(v) FILTER (WHERE NOT is_new), 0)::DECIMAL(22,2) AS returning_revenue,
-       {div_half_up("100 * sum(v) FILTER (WHERE is_new)", "sum(v)")}::DECIMAL(9,2) AS new_revenue_share
+       {div_half_up("100 * coalesce(sum(v) FILTER (WHERE is_new), 0)", "sum(v)")}::DECIMAL(9,2) AS new_revenue_share
 FROM t GROUP BY month
 """

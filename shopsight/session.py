@@ -16,7 +16,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -39,7 +41,7 @@ def work_dir(spark: SparkSession) -> str:
 
 
 # Version of the on-disk layout of job outputs, ledgers and stream state.
-OUTPUT_LAYOUT = "v2"
+OUTPUT_LAYOUT = "v3"
 
 
 def output_dir(spark: SparkSession, output_root: str | None, name: str, data_dir: str | None = None) -> str:
@@ -71,6 +73,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+    Any other fault is raised: a table that can't be read is not an empty one."""
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 

@@ -26,13 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopsight.functions import COMPLETED
+from shopsight.session import read_if_there
 from shopsight.sources.schemas import ORDERS
 
 CHANGE_SCHEMA = T.StructType(
@@ -187,9 +187,8 @@ def customer_value_from_log(log: DataFrame) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest published snapshot (highest batch id), or None if none."""
-    try:
-        published = spark.read.parquet(path)
-    except AnalysisException:
+    published = read_if_there(spark, path)
+    if published is None:
         return None
     newest = published.agg(F.max("batch_id")).first()[0]
     if newest is None:
@@ -198,16 +197,13 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    log = read_if_there(spark, path)
+    return spark.createDataFrame([], schema) if log is None else log
 
 
 def _latest_through(spark: SparkSession, snapshots: str) -> tuple[DataFrame | None, int]:
-    try:
-        folded = spark.read.parquet(snapshots)
-    except AnalysisException:
+    folded = read_if_there(spark, snapshots)
+    if folded is None:
         return None, -1
     through = folded.agg(F.max("through")).first()[0]
     if through is None:

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsight import jobs
-from shopsight.plans import generate
+from shopsight.plans import generate, loading, sql
 from shopsight.plans.loading import reload_tables
-from shopsight.sources.csv_drops import split_fields
-from shopsight.sources.tables import read_table
+from shopsight.sources.csv_drops import ORDER_DROPS, split_fields
+from shopsight.sources.tables import load_sales, read_table
 from shopsight.streaming import orders_stream
 from tests.oracle import assert_same, duck_rows
 
@@ -84,7 +84,8 @@ def test_generated_tables_are_consistent(spark):
     mismatched = orders.join(totals, "order_id").where(F.col("order_amount") != F.col("t"))
     assert mismatched.count() == 0
     per_order = items.groupBy("order_id").count()
-    assert per_order.agg(F.min("count"), F.max("count")).first() == (1, 5) or per_order.count() == 500
+    assert per_order.count() == 500
+    assert per_order.where("count < 1 OR count > 5").count() == 0
     assert orders.where((F.col("order_date") < "2022-01-01") | (F.col("order_date") > "2025-12-31")).count() == 0
     # The same seed gives the same rows under a different partitioning.
     again = generate.generate_sales_tables(spark, 300, 60, 500, seed=5).orders.repartition(7)
@@ -282,3 +283,31 @@ def test_strict_csv_read_refuses_malformed_money(spark, scratch):
         read_csv_table(spark, path, "shop_orders").collect()
     lenient = read_csv_table(spark, path, "shop_orders", strict=False).collect()
     assert [r["order_amount"] for r in lenient if r["_corrupt_record"] is not None] == [None]
+
+
+def test_a_load_stopped_before_its_ledger_entry_repeats_nothing(spark, scratch):
+    # Made-up deliveries; the first run's ledger is lost, as after a stop.
+    header = "order_id,customer_id,order_date,order_amount,currency,order_status"
+    first = [("orders_2025-10-01.csv", 1, header), ("orders_2025-10-01.csv", 2, "1,7,2025-10-01,5.00,USD,Completed")]
+    later = [("orders_2025-10-02.csv", 1, header), ("orders_2025-10-02.csv", 2, "2,7,2025-10-02,6.00,USD,Completed")]
+
+    def load(lines, ledger):
+        rows = [(*line, dt.datetime(2025, 10, 3)) for line in lines]
+        landing = spark.createDataFrame(rows, "file_name string, line_number long, line string, received_at timestamp_ntz")
+        return loading.ingest_drops(landing, ORDER_DROPS, f"{scratch}/t", f"{scratch}/q", f"{scratch}/{ledger}")
+
+    assert load(first, "lost").count() == 1
+    assert load(first + later, "ledger").count() == 2
+    assert load(first + later, "ledger").count() == 2
+
+
+def test_a_very_long_quoted_field_is_split(spark):
+    line = '1,"' + 'a""b,' * 40_000 + '",x'
+    fields = spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line")).alias("f")).first()["f"]
+    assert fields == ["1", 'a"b,' * 40_000, "x"]
+
+
+def test_every_derived_view_can_be_queried(spark, data_root):
+    tables = load_sales(spark, f"{data_root}/sf0.001")
+    for name in sql.derived_views(tables):
+        assert sql.run_sql(tables, f"SELECT * FROM {name} LIMIT 1").count() == 1, name
