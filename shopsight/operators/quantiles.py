@@ -3,12 +3,9 @@
 The exact answer at fraction ``q`` over ``n`` sorted values is the value at
 zero-based position ``q * (n - 1)``, interpolated between its two neighbours.
 Values are first counted per distinct value, which Spark pre-aggregates on
-the map side.  When the number of distinct values is proven small, Spark's
-exact ``percentile`` with a frequency column finishes the job in one task's
-memory.  Beyond that bound, distinct values are cut into ranges with literal
-boundaries (as for global ranking), each range's cumulative counts come from
-a partitioned window plus the range's offset, and only the rows holding the
-wanted positions are collected.
+the map side.  The distinct values are sorted in ranges (as for global
+ranking), each range adds up its counts, and only the values at the wanted
+positions are collected.
 """
 
 from __future__ import annotations
@@ -19,10 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsight.operators.ranking import DEFAULT_ROWS_PER_RANGE, SortKey, _key_struct, _plan_ranges
-
-# Most distinct values one task may merge when using Spark's own percentile.
-DEFAULT_MAX_DISTINCT_IN_ONE_TASK = 1_000_000
+from shopsight.operators.ranking import in_sorted_ranges, with_rows_before
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -35,58 +29,20 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def exact_percentiles(
-    df: DataFrame,
-    column: str,
-    fractions: Sequence[float],
-    max_distinct_in_one_task: int = DEFAULT_MAX_DISTINCT_IN_ONE_TASK,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    df: DataFrame, column: str, fractions: Sequence[float], ranges: int | None = None
 ) -> list[float | None]:
     """Interpolated percentiles of the non-NULL values of ``column``, one per
-    fraction, as doubles (``None`` when there are no values)."""
-    counts = value_counts(df, column)
-    stats = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("cnt").alias("n")).first()
-    distinct, n = stats["d"], stats["n"]
+    fraction, as doubles (``None`` when there are no values).  ``df`` is
+    evaluated once."""
+    counts = in_sorted_ranges(value_counts(df, column), [F.col("v").asc()], ranges)
+    n = counts.agg(F.sum("cnt")).first()[0]
     if not n:
         return [None for _ in fractions]
-    if distinct <= max_distinct_in_one_task:
-        row = counts.agg(
-            F.percentile(F.col("v"), F.array(*[F.lit(float(q)) for q in fractions]), F.col("cnt")).alias("p")
-        ).first()
-        return list(row["p"])
-    return _ranged_percentiles(counts, distinct, n, fractions, rows_per_range)
-
-
-def _ranged_percentiles(
-    counts: DataFrame, distinct: int, n: int, fractions: Sequence[float], rows_per_range: int
-) -> list[float | None]:
-    key = _key_struct([SortKey("v")], "v")
-    ranges = _plan_ranges(counts, key, distinct, rows_per_range, weight="cnt")
-    if ranges is None:
-        ranged = counts.withColumn("_range", F.lit(0)).withColumn("_offset", F.lit(0).cast("long"))
-    else:
-        ranged = counts.withColumn("_range", ranges.range_of).withColumn(
-            "_offset", F.element_at(ranges.offsets, F.col("_range"))
-        )
-    w = Window.partitionBy("_range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    # Rows at zero-based positions [start, end) hold value v.
-    cum = ranged.withColumn("end", F.sum("cnt").over(w) + F.col("_offset")).withColumn(
-        "start", F.col("end") - F.col("cnt")
-    )
-    wanted = set()
-    for q in fractions:
-        pos = q * (n - 1)
-        wanted.add(math.floor(pos))
-        wanted.add(math.ceil(pos))
-    wanted_df = counts.sparkSession.createDataFrame([(p,) for p in sorted(wanted)], "pos long")
-    hits = (
-        cum.join(F.broadcast(wanted_df), (F.col("pos") >= F.col("start")) & (F.col("pos") < F.col("end")))
-        .select("pos", "v")
-        .collect()
-    )
-    at = {r["pos"]: r["v"] for r in hits}
-    out = []
-    for q in fractions:
-        pos = q * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        out.append(at[lo] + (pos - lo) * (at[hi] - at[lo]))
-    return out
+    # Rows at zero-based positions [end - cnt, end) hold value v.
+    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    spans = with_rows_before(counts, F.col("cnt")).withColumn("end", F.sum("cnt").over(so_far) + F.col("_before"))
+    places = [q * (n - 1) for q in fractions]
+    wanted = sorted({whole(p) for p in places for whole in (math.floor, math.ceil)})
+    held = F.filter(F.lit(wanted), lambda p: (p >= F.col("end") - F.col("cnt")) & (p < F.col("end")))
+    at = {r["pos"]: r["v"] for r in spans.select("v", F.explode(held).alias("pos")).collect()}
+    return [at[math.floor(p)] + (p - math.floor(p)) * (at[math.ceil(p)] - at[math.floor(p)]) for p in places]

@@ -1,18 +1,15 @@
 """Exact global ranking and quantile tiles without a single-partition sort.
 
 A window with an ``ORDER BY`` but no ``PARTITION BY`` (``ntile``,
-``row_number``) sends every row to one task.  Here the total order is cut into
-ranges whose boundaries are fixed once, as literals, from a bounded sample.
-Each range is numbered by an ordinary partitioned window, and the range's
-offset (rows in all earlier ranges) is added.  Boundaries include the
-tie-breaking key, so even a value shared by a third of all rows is split
-across ranges.  Because the boundaries are literals, evaluating the plan
-twice assigns every row to the same range.
+``row_number``) sends every row to one task.  Here Spark deals the rows out by
+ranges of the total order and sorts each range.  The sorted rows are written
+once with their place in their range, and the rows of all earlier ranges are
+added.  The order includes the tie-breaking key, so even a value shared by a
+third of all rows is split across ranges.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,14 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions.money import int_div
+from shopsight.session import materialize
 
-# Rows numbered by one task at most (about); ranges are sized to this.
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-# Upper bound on the number of ranges, which keeps the literal boundary
-# expression and the collected per-range counts small.
-MAX_RANGES = 1024
-# Sampled rows per range used to place the boundaries.
-SAMPLE_PER_RANGE = 64
+# monotonically_increasing_id keeps the place in a partition in its low bits.
+PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -38,122 +31,44 @@ class SortKey:
     descending: bool = False
     nulls_last: bool = False
 
-
-def _key_struct(keys: Sequence[SortKey], tiebreak: str) -> Column:
-    """A struct whose natural ascending order is the requested total order.
-
-    Each key contributes a NULL flag (so NULL placement is explicit) and the
-    value, negated for descending numeric keys.
-    """
-    fields = []
-    for i, k in enumerate(keys):
-        c = F.col(k.column)
-        flag = c.isNull() if k.nulls_last else c.isNotNull()
-        fields.append(flag.alias(f"n{i}"))
-        fields.append((-c if k.descending else c).alias(f"v{i}"))
-    fields.append(F.col(tiebreak).alias("tb"))
-    return F.struct(*fields)
-
-
-def _literal_struct(values: Sequence, names: Sequence[str], types) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(n) for v, n, t in zip(values, names, types)])
-
-
-def _range_of(key: Column, bounds: list[Column]) -> Column:
-    """Index of the range holding ``key``: the number of boundaries <= key,
-    found by a balanced tree of comparisons (log2 of the ranges per row)."""
-
-    def build(lo: int, hi: int) -> Column:
-        # ranges lo..hi; boundary i separates range i-1 and i
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < bounds[mid - 1], build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return build(0, len(bounds))
+    def order(self) -> Column:
+        c = F.col(self.column)
+        if self.descending:
+            return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
+        return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
+
+
+def in_sorted_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None = None) -> DataFrame:
+    """``df``, written in ranges of ``order``, with ``_range`` (ascending) and
+    ``_place`` (from 0 within the range).  By default the session's shuffle
+    settings choose the number of ranges."""
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    placed = materialize(dealt.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    return placed.select(
+        *df.columns,
+        F.shiftright("_at", PLACE_BITS).alias("_range"),
+        F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("_place"),
+    )
 
 
-@dataclass(frozen=True)
-class _Ranges:
-    """Literal range assignment for one sort order."""
-
-    key: Column
-    range_of: Column
-    offsets: Column
-
-
-def _plan_ranges(
-    df: DataFrame, key: Column, n: int, rows_per_range: int, weight: str | None = None
-) -> _Ranges | None:
-    """Fix range boundaries of ``key`` from a bounded sample and total the
-    rows per range (or the ``weight`` column, when each row stands for
-    several).  ``None`` when one range suffices."""
-    n_ranges = min(MAX_RANGES, max(1, math.ceil(n / max(1, rows_per_range))))
-    if n_ranges == 1:
-        return None
-    keyed = df.select(key.alias("_rk"))
-    fraction = min(1.0, SAMPLE_PER_RANGE * n_ranges / max(1, n))
-    sample = [r["_rk"] for r in keyed.sample(False, fraction, seed=17).collect()]
-    if not sample:
-        return None
-    sample.sort(key=_sort_tuple)
-    step = len(sample) / n_ranges
-    picks = sorted({min(len(sample) - 1, int(round(step * i))) for i in range(1, n_ranges)})
-    struct_type = keyed.schema["_rk"].dataType
-    names = [f.name for f in struct_type.fields]
-    types = [f.dataType for f in struct_type.fields]
-    bounds = [_literal_struct([sample[p][nm] for nm in names], names, types) for p in picks]
-    range_of = _range_of(key, bounds)
-    w = F.col(weight) if weight else F.lit(1)
-    counts = {
-        r["_range"]: r["_rows"]
-        for r in df.select(range_of.alias("_range"), w.alias("_w"))
-        .groupBy("_range")
-        .agg(F.sum("_w").alias("_rows"))
-        .collect()
-    }
-    pairs, running = [], 0
-    for i in range(len(bounds) + 1):
-        pairs += [F.lit(i), F.lit(running)]
-        running += counts.get(i, 0)
-    return _Ranges(key, range_of, F.create_map(*pairs))
-
-
-def _number(df: DataFrame, key: Column, ranges: _Ranges | None, out: str) -> DataFrame:
-    if ranges is None:
-        w = Window.partitionBy(F.lit(0)).orderBy(key)
-        return df.withColumn(out, F.row_number().over(w).cast("long"))
-    ranged = df.withColumn("_range", ranges.range_of).withColumn("_rk", key)
-    w = Window.partitionBy("_range").orderBy("_rk")
-    numbered = ranged.withColumn(
-        out, (F.row_number().over(w) + F.element_at(ranges.offsets, F.col("_range"))).cast("long")
-    )
-    return numbered.drop("_rk", "_range")
+def with_rows_before(placed: DataFrame, weight: Column) -> DataFrame:
+    """Add ``_before``: the summed ``weight`` of all earlier ranges.  The only
+    window over everything sees one row per range."""
+    totals = placed.groupBy("_range").agg(F.sum(weight).alias("_rows"))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(before), "_range")
 
 
 def with_global_row_number(
-    df: DataFrame,
-    keys: Sequence[SortKey],
-    tiebreak: str,
-    out: str = "row_number",
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    df: DataFrame, keys: Sequence[SortKey], tiebreak: str, out: str = "row_number", ranges: int | None = None
 ) -> tuple[DataFrame, int]:
     """Add ``out`` = 1-based position of each row in the order ``keys`` then
     ``tiebreak`` ascending.  ``tiebreak`` must be unique.  Returns the frame
-    and the number of rows.
-
-    ``df`` must be deterministic: it is evaluated once to count, once to
-    sample and count per range (only when there is more than one range),
-    and once more by the caller's action.
-    """
-    key = _key_struct(keys, tiebreak)
-    n = df.count()
-    return _number(df, key, _plan_ranges(df, key, n, rows_per_range), out), n
-
-
-def _sort_tuple(row):
-    """Python sort key matching Spark's ascending struct order (NULLs first)."""
-    return tuple((v is not None, v) for v in row)
+    and the number of rows.  ``df`` is evaluated once."""
+    placed = in_sorted_ranges(df, [*[k.order() for k in keys], F.col(tiebreak).asc()], ranges)
+    numbered = with_rows_before(placed, F.lit(1))
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_place") + 1).alias(out)), placed.count()
 
 
 def tile_of(rank: Column, n: int, tiles: int) -> Column:
@@ -170,25 +85,11 @@ def tile_of(rank: Column, n: int, tiles: int) -> Column:
 
 
 def with_ntiles(
-    df: DataFrame,
-    specs: dict[str, Sequence[SortKey]],
-    tiebreak: str,
-    tiles: int = 5,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    df: DataFrame, specs: dict[str, Sequence[SortKey]], tiebreak: str, tiles: int = 5, ranges: int | None = None
 ) -> DataFrame:
     """Add one ``ntile(tiles)`` column per entry of ``specs`` (output name to
-    its sort keys), each ordered by its keys then ``tiebreak`` ascending.
-
-    All boundaries are planned on ``df`` itself before any numbering, so the
-    planning actions never evaluate an earlier ranking's shuffle.
-    """
-    n = df.count()
-    plans = {}
+    its sort keys), each ordered by its keys then ``tiebreak`` ascending."""
     for name, keys in specs.items():
-        key = _key_struct(keys, tiebreak)
-        plans[name] = (key, _plan_ranges(df, key, n, rows_per_range))
-    out = df
-    for name, (key, ranges) in plans.items():
-        out = _number(out, key, ranges, f"_rn_{name}")
-        out = out.withColumn(name, tile_of(F.col(f"_rn_{name}"), n, tiles)).drop(f"_rn_{name}")
-    return out
+        numbered, n = with_global_row_number(df, keys, tiebreak, "_rank", ranges)
+        df = numbered.withColumn(name, tile_of(F.col("_rank"), n, tiles)).drop("_rank")
+    return df

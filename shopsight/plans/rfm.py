@@ -12,28 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.functions import exact_mean, money, percent
-from shopsight.operators.ranking import DEFAULT_ROWS_PER_RANGE, SortKey, with_ntiles
+from shopsight.operators.ranking import SortKey, with_ntiles
 from shopsight.plans._sql import div_half_up, pct_half_up
 from shopsight.plans.customers import CUSTOMER_METRICS_SQL
-from shopsight.session import cut_lineage
 
 
-def rfm_scores(metrics: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def rfm_scores(metrics: DataFrame) -> DataFrame:
     """Quintile scores with 1 as best: recency by days since last purchase
     ascending, frequency and monetary value descending.
 
     Only customers with a last-purchase date are scored; non-buyers are
-    scored through their signup date.  The input is materialised once in the
-    shared checkpoint folder, because planning the quintiles reads it more
-    than once.
+    scored through their signup date.
     """
-    base = cut_lineage(
-        metrics.where(F.col("last_purchase_date").isNotNull()).select(
-            "customer_id",
-            F.col("days_since_last_purchase").alias("recency_days"),
-            "purchase_frequency",
-            "customer_lifetime_value",
-        )
+    base = metrics.where(F.col("last_purchase_date").isNotNull()).select(
+        "customer_id",
+        F.col("days_since_last_purchase").alias("recency_days"),
+        "purchase_frequency",
+        "customer_lifetime_value",
     )
     scored = with_ntiles(
         base,
@@ -43,7 +38,6 @@ def rfm_scores(metrics: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE)
             "monetary_score": [SortKey("customer_lifetime_value", descending=True)],
         },
         tiebreak="customer_id",
-        rows_per_range=rows_per_range,
     )
     return scored.select(
         "customer_id",
