@@ -744,46 +744,25 @@ def generate_sales_tables(spark: SparkSession, data_dir: str, seed: int = 42) ->
 # ---------------------------------------------------------------- streams
 
 
-def _run_order_stream(spark: SparkSession, data_dir: str, output_root: str | None) -> tuple[str, str]:
-    """Process the orders table as a stream (all rows available now) with one
-    checkpoint that maintains both the daily and the customer change logs;
-    returns the two log paths.  A second call finds nothing new."""
-    root = "streams/orders"
-    checkpoint = output_dir(spark, output_root, f"{root}/checkpoint", data_dir)
-    daily = output_dir(spark, output_root, f"{root}/daily_changes", data_dir)
-    customer = output_dir(spark, output_root, f"{root}/customer_changes", data_dir)
-    published = output_dir(spark, output_root, f"{root}/daily_revenue", data_dir)
-    source = stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")
-    with exclusive(checkpoint):
-        stream.run_order_stream(
-            source, checkpoint, daily_log=daily, customer_log=customer, daily_published=published
-        )
-        stream.compact_changes(spark, daily, f"{daily}_snapshots", stream.DAILY_LOG_SCHEMA, ["order_day"])
-        stream.compact_changes(
-            spark, customer, f"{customer}_snapshots", stream.CUSTOMER_LOG_SCHEMA, ["customer_id", "order_day"]
-        )
-    return daily, customer
+def _run_order_stream(spark: SparkSession, data_dir: str, output_root: str | None) -> str:
+    """Process the orders table as a stream (all rows available now) and
+    return the stream's folder.  A second call finds nothing new."""
+    root = output_dir(spark, output_root, "streams/orders", data_dir)
+    with exclusive(root):
+        stream.run_order_stream(stream.order_stream_source(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet"), root)
+    return root
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Bring the order stream up to date; return the newest published
-    snapshot of completed orders and revenue per order date."""
-    daily, _ = _run_order_stream(spark, data_dir, output_root)
-    published = stream.latest_snapshot(spark, output_dir(spark, output_root, "streams/orders/daily_revenue", data_dir))
-    if published is not None:
-        return published
-    return stream.daily_revenue_from_log(
-        stream.read_changes(spark, daily, f"{daily}_snapshots", stream.DAILY_LOG_SCHEMA)
-    )
+    """Bring the order stream up to date; return completed orders and revenue
+    per order date."""
+    return stream.daily_revenue(spark, _run_order_stream(spark, data_dir, output_root))
 
 
 def stream_customer_value(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Bring the order stream up to date; return each buyer's completed
-    orders, value and latest order date from the customer change log."""
-    _, customer = _run_order_stream(spark, data_dir, output_root)
-    return stream.customer_value_from_log(
-        stream.read_changes(spark, customer, f"{customer}_snapshots", stream.CUSTOMER_LOG_SCHEMA)
-    )
+    """Bring the order stream up to date; return the customer value table:
+    each buyer's completed orders, value and latest order date."""
+    return stream.customer_value(spark, _run_order_stream(spark, data_dir, output_root))
 
 
 # ---------------------------------------------------------------- further reports

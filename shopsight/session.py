@@ -12,12 +12,14 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -41,7 +43,7 @@ def work_dir(spark: SparkSession) -> str:
 
 
 # Version of the on-disk layout of job outputs, ledgers and stream state.
-OUTPUT_LAYOUT = "v3"
+OUTPUT_LAYOUT = "v4"
 
 
 def output_dir(spark: SparkSession, output_root: str | None, name: str, data_dir: str | None = None) -> str:
@@ -57,13 +59,6 @@ def output_dir(spark: SparkSession, output_root: str | None, name: str, data_dir
     return f"{root}/{name}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a frame
-    that reads it back, so later actions neither recompute nor re-plan it."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it
     back.  Unlike a checkpoint, the result carries its true size, so plans
@@ -85,6 +80,31 @@ def read_if_there(spark: SparkSession, path: str, schema: StructType | None = No
         raise
 
 
+def publish(df: DataFrame, path: str, version: int | None = None) -> DataFrame:
+    """Write ``df`` to a folder of its own under ``path``, make it the table's
+    current version and return the written rows.  Earlier versions stay as
+    they are, so frames that read them remain valid.  By default the version
+    is the time of writing."""
+    spark = df.sparkSession
+    run = f"run-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{run}")
+    entry = spark.range(1).select(F.lit(time.time_ns() if version is None else version).cast("long").alias("version"), F.lit(run).alias("run"))
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return spark.read.schema(df.schema).parquet(f"{path}/{run}")
+
+
+def current_version(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """The newest version written by ``publish`` (of those ``below`` a
+    number, if given), or None."""
+    versions = read_if_there(spark, f"{path}/versions")
+    if versions is None:
+        return None
+    if below is not None:
+        versions = versions.where(F.col("version") < below)
+    newest = versions.agg(F.max(F.struct("version", "run")).alias("v")).first()["v"]
+    return spark.read.parquet(f"{path}/{newest['run']}") if newest else None
+
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 

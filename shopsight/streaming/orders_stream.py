@@ -2,319 +2,138 @@
 
 Orders arrive as a stream of loaded rows; an order_id may be re-sent or
 restated later (a new status or amount).  Only each order's latest row
-(by created_at) may count.  The pipeline is:
-
-1. ``applyInPandasWithState`` keyed by order_id keeps each order's current
-   row in Spark's checkpointed state store.  When a later row arrives it
-   emits a *retraction* of the old row (sign -1) and the new row (sign +1);
-   an older or repeated row emits nothing.  State is per order, so it never
-   holds a group of rows in one place.
-2. ``foreachBatch`` writes each micro-batch's signed changes, pre-aggregated
-   to the result's grain, into a change log partitioned by batch id with
-   dynamic partition overwrite.  A batch replayed after a restart
-   overwrites its own partition, so nothing is lost or counted twice.
-3. The result is the change log folded by key (sums of signed counts and
-   amounts).  Because retractions cancel exactly, it equals the batch
-   answer over each order's latest row.  The daily table, which stays
-   small, is also published as a full snapshot after every micro-batch
-   (one folder per batch id); the per-buyer table is folded on read.
+(by created_at) may count.  Each micro-batch is processed as DataFrames:
+
+1. Its latest row per order is joined with the row that counted so far, found in
+   the change log by order_id.  A later row is logged with sign +1 and the row it
+   replaces with sign -1; older and repeated rows change nothing.
+2. The daily table's new version is its last version plus the signed changes.
+3. The buyer table's new version takes over all buyers without changes and
+   computes the others again from their logged orders.
+
+The log lies in the output folder, so no state grows in executor memory.  A batch
+replayed after a stop finds only earlier batches, logs the same rows again, which
+readers count once, and publishes its versions again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopsight.functions import COMPLETED
-from shopsight.session import read_if_there
+from shopsight.session import current_version, publish, read_if_there
 from shopsight.sources.schemas import ORDERS
 
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("order_day", T.IntegerType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("completed", T.BooleanType()),
-        T.StructField("sign", T.IntegerType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("loaded_micros", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("order_day", T.IntegerType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("completed", T.BooleanType()),
-    ]
+ROW = ("created_at", "customer_id", "order_date", "order_amount", "completed")
+LOG_SCHEMA = (
+    "order_id long, sign int, created_at timestamp_ntz, customer_id long, order_date date, "
+    "order_amount decimal(12,2), completed boolean, batch_id long"
 )
+DAY_SCHEMA = "order_date date, orders long, revenue decimal(22,2), valued long"
+BUYER_SCHEMA = "customer_id long, orders long, lifetime_value decimal(22,2), last_order_date date"
 
 
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: emit (-old, +new) when a later row replaces the current one.
-
-    Input columns: order_id, loaded_micros, customer_id, order_day, cents,
-    completed.  State: (loaded_micros, customer_id, order_day, cents,
-    completed) of the row that currently counts.  Missing values travel as
-    NaN in float columns, which Spark turns back into NULL."""
-    newest = None
-    for pdf in batches:
-        values = pdf.to_numpy()
-        i = int(values[:, 1].argmax())
-        if newest is None or values[i, 1] > newest[0]:
-            newest = tuple(values[i, 1:])
-    old = state.get if state.exists else None
-    if newest is None or (old is not None and newest[0] <= old[0]):
-        return
-    rows = [newest] if old is None else [tuple(old), newest]
-    signs = [1] if old is None else [-1, 1]
-    state.update(tuple(None if pd.isna(v) else v for v in newest[:4]) + (bool(newest[4]),))
-    n = len(rows)
-    yield pd.DataFrame(
-        {
-            "order_id": np.full(n, key[0], dtype=np.int64),
-            "customer_id": np.array([r[1] for r in rows], dtype=np.float64),
-            "order_day": np.array([r[2] for r in rows], dtype=np.float64),
-            "cents": np.array([r[3] for r in rows], dtype=np.float64),
-            "completed": np.array([bool(r[4]) for r in rows], dtype=bool),
-            "sign": np.array(signs, dtype=np.int32),
-        }
+def order_changes(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """The signed changes that ``orders`` (loaded rows) make to the orders in
+    ``log`` (earlier changes): order_id, sign and the row's fields."""
+    rows = orders.where(F.col("order_id").isNotNull()).withColumn(
+        "completed", F.coalesce(F.col("order_status") == COMPLETED, F.lit(False))
     )
-
-
-def _micros_since_epoch(local_time: F.Column) -> F.Column:
-    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ, built from its
-    calendar fields so that the session time zone (and its daylight-saving
-    gaps) plays no part."""
-    day = F.unix_date(F.to_date(local_time)).cast("long")
-    seconds = F.hour(local_time) * 3600 + F.minute(local_time) * 60 + F.second(local_time)
-    fraction = F.date_format(local_time, "SSSSSS").cast("long")
-    return day * 86_400_000_000 + seconds.cast("long") * 1_000_000 + fraction
-
-
-def order_changes(orders_stream: DataFrame) -> DataFrame:
-    """Signed changes of each order's current row, from a stream of loaded
-    order rows (the shop_orders schema)."""
-    prepared = orders_stream.where(F.col("order_id").isNotNull()).select(
-        "order_id",
-        _micros_since_epoch(F.col("created_at")).alias("loaded_micros"),
-        "customer_id",
-        F.unix_date("order_date").alias("order_day"),
-        (F.col("order_amount") * 100).cast("long").alias("cents"),
-        F.coalesce(F.col("order_status") == COMPLETED, F.lit(False)).alias("completed"),
+    new = rows.groupBy("order_id").agg(F.max(F.struct(*ROW)).alias("new"))
+    old = (
+        log.where("sign = 1")
+        .join(new.select("order_id"), "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.max(F.struct(*ROW)).alias("old"))
     )
-    return prepared.groupBy("order_id").applyInPandasWithState(
-        _track_latest, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    first_stamp = F.col("old.created_at").isNull() & F.col("new.created_at").isNotNull()
+    later = F.coalesce(F.col("new.created_at") > F.col("old.created_at"), first_stamp)
+    change = F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")),
+        F.when(F.col("old").isNotNull(), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row"))),
     )
+    counted = new.join(old, "order_id", "left").where(F.col("old").isNull() | later)
+    return counted.select("order_id", F.explode(F.array_compact(change)).alias("c")).select("order_id", "c.sign", "c.row.*")
 
 
-def _valued(sign: F.Column) -> F.Column:
-    return F.when(F.col("cents").isNotNull(), sign).otherwise(F.lit(0))
+def totals(value: str) -> list[F.Column]:
+    """Signed orders, value and number of orders with a value."""
+    sign, amount = F.col("sign"), F.col("order_amount")
+    return [
+        F.sum(sign).alias("orders"),
+        F.coalesce(F.sum(amount * sign), F.lit(0)).cast("decimal(22,2)").alias(value),
+        F.sum(F.when(amount.isNotNull(), sign).otherwise(0)).alias("valued"),
+    ]
 
 
-def daily_changes(changes: DataFrame) -> DataFrame:
-    """Signed changes folded to (order_date) grain: completed, dated orders."""
-    s = F.col("sign")
-    return (
-        changes.where(F.col("completed") & F.col("order_day").isNotNull())
-        .groupBy("order_day")
-        .agg(
-            F.sum(s).cast("long").alias("d_orders"),
-            F.sum(F.col("cents") * s).cast("long").alias("d_cents"),
-            F.sum(_valued(s)).cast("long").alias("d_valued"),
-        )
-    )
+def days_after(days: DataFrame, changes: DataFrame) -> DataFrame:
+    """The daily totals ``days`` after ``changes``."""
+    dated = changes.where(F.col("completed") & F.col("order_date").isNotNull())
+    both = days.unionByName(dated.groupBy("order_date").agg(*totals("revenue")))
+    sums = [F.sum(c).cast(both.schema[c].dataType).alias(c) for c in ("orders", "revenue", "valued")]
+    return both.groupBy("order_date").agg(*sums)
 
 
-def customer_changes(changes: DataFrame) -> DataFrame:
-    """Signed changes folded to (customer, order date) grain: completed
-    orders of known buyers; the date is kept so the latest date can be
-    recomputed exactly after a retraction."""
-    s = F.col("sign")
-    return (
-        changes.where(F.col("completed") & F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "order_day")
+def buyers_after(buyers: DataFrame, changes: DataFrame, log: DataFrame) -> DataFrame:
+    """The buyer table after ``changes``, which ``log`` already holds."""
+    changed = changes.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    orders = log.where("completed").join(changed, "customer_id", "left_semi")
+    per_day = orders.distinct().groupBy("customer_id", "order_date").agg(*totals("value"))
+    fresh = (
+        per_day.where("orders > 0")
+        .groupBy("customer_id")
         .agg(
-            F.sum(s).cast("long").alias("d_orders"),
-            F.sum(F.col("cents") * s).cast("long").alias("d_cents"),
-            F.sum(_valued(s)).cast("long").alias("d_valued"),
+            F.sum("orders").alias("orders"),
+            F.when(F.sum("valued") > 0, F.sum("value")).cast("decimal(22,2)").alias("lifetime_value"),
+            F.max("order_date").alias("last_order_date"),
         )
     )
+    return buyers.join(changed, "customer_id", "left_anti").unionByName(fresh)
 
 
-def _money(cents: F.Column, valued: F.Column) -> F.Column:
-    amount = (cents.cast(T.DecimalType(24, 0)) / F.lit(100)).cast(T.DecimalType(22, 2))
-    return F.when(valued > 0, amount)
-
-
-def daily_revenue_from_log(log: DataFrame) -> DataFrame:
-    """Completed orders and revenue per order date from the change log."""
-    folded = log.groupBy("order_day").agg(
-        F.sum("d_orders").alias("orders"), F.sum("d_cents").alias("_cents"), F.sum("d_valued").alias("_valued")
-    )
-    return folded.where(F.col("orders") > 0).select(
-        F.date_from_unix_date("order_day").alias("order_date"),
-        F.col("orders").cast("long").alias("orders"),
-        _money(F.col("_cents"), F.col("_valued")).alias("revenue"),
-    )
-
-
-def customer_value_from_log(log: DataFrame) -> DataFrame:
-    """Completed orders, value and latest order date per buyer from the change log."""
-    per_day = log.groupBy("customer_id", "order_day").agg(
-        F.sum("d_orders").alias("_orders"), F.sum("d_cents").alias("_cents"), F.sum("d_valued").alias("_valued")
-    )
-    folded = per_day.where(F.col("_orders") > 0).groupBy("customer_id").agg(
-        F.sum("_orders").alias("orders"),
-        F.sum("_cents").alias("_cents"),
-        F.sum("_valued").alias("_valued"),
-        F.max("order_day").alias("_last_day"),
-    )
-    return folded.select(
-        "customer_id",
-        F.col("orders").cast("long").alias("orders"),
-        _money(F.col("_cents"), F.col("_valued")).alias("lifetime_value"),
-        F.date_from_unix_date("_last_day").alias("last_order_date"),
-    )
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest published snapshot (highest batch id), or None if none."""
-    published = read_if_there(spark, path)
-    if published is None:
-        return None
-    newest = published.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None
-    return published.where(F.col("batch_id") == newest).drop("batch_id")
-
-
-def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    log = read_if_there(spark, path)
-    return spark.createDataFrame([], schema) if log is None else log
-
-
-def _latest_through(spark: SparkSession, snapshots: str) -> tuple[DataFrame | None, int]:
-    folded = read_if_there(spark, snapshots)
-    if folded is None:
-        return None, -1
-    through = folded.agg(F.max("through")).first()[0]
-    if through is None:
-        return None, -1
-    return folded.where(F.col("through") == through).drop("through"), int(through)
+def run_order_stream(orders_stream: DataFrame, root: str, trigger_once: bool = True):
+    """Start the stream, which keeps its checkpoint, the change log and both
+    published tables under ``root``.  With ``trigger_once`` every available row
+    is processed and the call returns when done; otherwise the running query is
+    returned."""
+    log_path = f"{root}/order_changes"
 
+    def read_log(spark: SparkSession) -> DataFrame:
+        log = read_if_there(spark, log_path, LOG_SCHEMA)
+        return spark.createDataFrame([], LOG_SCHEMA) if log is None else log
 
-def read_changes(spark: SparkSession, log: str, snapshots: str, schema: T.StructType) -> DataFrame:
-    """The change log as of now: the newest compacted snapshot plus every
-    logged batch after it.  Fold it with ``daily_revenue_from_log`` or
-    ``customer_value_from_log``."""
-    snapshot, through = _latest_through(spark, snapshots)
-    batches = read_log(spark, log, schema)
-    if "batch_id" in batches.columns:
-        batches = batches.where(F.col("batch_id") > through).drop("batch_id")
-    if snapshot is None:
-        return batches
-    return snapshot.unionByName(batches.select(*snapshot.columns))
-
-
-def compact_changes(
-    spark: SparkSession, log: str, snapshots: str, schema: T.StructType, keys: list[str], min_batches: int = 50
-) -> int | None:
-    """Fold the snapshot and the batches logged after it into a new snapshot
-    ``through=<newest batch id>`` once at least ``min_batches`` batches have
-    accumulated.  Keys whose changes cancel out are dropped.  Nothing is
-    deleted: older snapshots and log batches stay for the retention policy,
-    and readers simply start from the newest snapshot.  Returns the new
-    snapshot's batch id, or None when nothing was compacted."""
-    _, through = _latest_through(spark, snapshots)
-    log_df = read_log(spark, log, schema)
-    if "batch_id" not in log_df.columns:
-        return None
-    pending = log_df.where(F.col("batch_id") > through).agg(
-        F.count_distinct("batch_id").alias("n"), F.max("batch_id").alias("newest")
-    ).first()
-    if not pending["n"] or pending["n"] < min_batches:
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = order_changes(batch, read_log(spark).where(F.col("batch_id") < batch_id))
+        changes.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(log_path)
+        log = read_log(spark).where(F.col("batch_id") <= batch_id)
+        changes = log.where(F.col("batch_id") == batch_id).distinct()
+        days = current_version(spark, f"{root}/daily_revenue", below=batch_id)
+        days = spark.createDataFrame([], DAY_SCHEMA) if days is None else days
+        publish(days_after(days, changes), f"{root}/daily_revenue", batch_id)
+        buyers = current_version(spark, f"{root}/customer_value", below=batch_id)
+        buyers = spark.createDataFrame([], BUYER_SCHEMA) if buyers is None else buyers
+        publish(buyers_after(buyers, changes, log), f"{root}/customer_value", batch_id)
+
+    writer = orders_stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
+    if trigger_once:
+        writer.trigger(availableNow=True).start().awaitTermination()
         return None
-    newest = int(pending["newest"])
-    snapshot, _ = _latest_through(spark, snapshots)
-    window = log_df.where((F.col("batch_id") > through) & (F.col("batch_id") <= newest)).drop("batch_id")
-    changes = window if snapshot is None else snapshot.unionByName(window.select(*snapshot.columns))
-    measures = [c for c in changes.columns if c not in keys]
-    folded = changes.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in measures])
-    nonzero = F.lit(False)
-    for c in measures:
-        nonzero = nonzero | (F.col(c) != 0)
-    folded.where(nonzero).write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/through={newest}")
-    return newest
-
-
-DAILY_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("order_day", T.IntegerType()),
-        T.StructField("d_orders", T.LongType()),
-        T.StructField("d_cents", T.LongType()),
-        T.StructField("d_valued", T.LongType()),
-    ]
-)
-CUSTOMER_LOG_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()), *DAILY_LOG_SCHEMA.fields])
+    return writer.start()
 
 
-def run_order_stream(
-    orders_stream: DataFrame,
-    checkpoint: str,
-    daily_log: str | None = None,
-    customer_log: str | None = None,
-    trigger_once: bool = True,
-    daily_published: str | None = None,
-):
-    """Start the stream: state per order, and per micro-batch the folded
-    changes written to the daily and/or customer change logs.  With
-    ``trigger_once`` every available row is processed and the call returns
-    when done; otherwise the running query is returned."""
-    changes = order_changes(orders_stream)
+def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders and revenue per order date, as last published."""
+    days = current_version(spark, f"{root}/daily_revenue")
+    days = spark.createDataFrame([], DAY_SCHEMA) if days is None else days
+    return days.where("orders > 0").select("order_date", "orders", F.when(F.col("valued") > 0, F.col("revenue")).alias("revenue"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        targets = []
-        if daily_log:
-            targets.append((daily_changes(batch), daily_log))
-        if customer_log:
-            targets.append((customer_changes(batch), customer_log))
-        for folded, path in targets:
-            (
-                folded.withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(path)
-            )
-        batch.unpersist()
-        if daily_log and daily_published:
-            # The daily table is small: publish a full snapshot per batch,
-            # under its batch id, so a replayed batch rewrites its own one.
-            snapshot = daily_revenue_from_log(read_log(batch.sparkSession, daily_log, DAILY_LOG_SCHEMA))
-            (
-                snapshot.withColumn("batch_id", F.lit(batch_id))
-                .coalesce(1)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(daily_published)
-            )
 
-    writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    if trigger_once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return None
-    return writer.start()
+def customer_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each buyer's completed orders, value and latest order date, as last published."""
+    buyers = current_version(spark, f"{root}/customer_value")
+    return spark.createDataFrame([], BUYER_SCHEMA) if buyers is None else buyers
 
 
 def order_stream_source(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:

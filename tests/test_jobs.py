@@ -179,33 +179,48 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, data_root, scratc
     early = orders.where(F.to_date("created_at") < F.lit(cut))
     late = orders.where((F.to_date("created_at") >= F.lit(cut)) | F.col("created_at").isNull())
     early.write.parquet(f"{feed}/part=1")
-    checkpoint, log, clog = f"{scratch}/ck", f"{scratch}/log", f"{scratch}/clog"
-    orders_stream.run_order_stream(
-        orders_stream.order_stream_source(spark, feed), checkpoint, daily_log=log, customer_log=clog
-    )
+    root = f"{scratch}/stream"
+    orders_stream.run_order_stream(orders_stream.order_stream_source(spark, feed), root)
     # A rerun with nothing new changes nothing.
-    orders_stream.run_order_stream(
-        orders_stream.order_stream_source(spark, feed), checkpoint, daily_log=log, customer_log=clog
-    )
+    orders_stream.run_order_stream(orders_stream.order_stream_source(spark, feed), root)
     late.write.parquet(f"{feed}/part=2")
-    orders_stream.run_order_stream(
-        orders_stream.order_stream_source(spark, feed), checkpoint, daily_log=log, customer_log=clog
-    )
-    result = orders_stream.daily_revenue_from_log(orders_stream.read_log(spark, log, orders_stream.DAILY_LOG_SCHEMA))
-    assert assert_same(result, source_dir, orders_stream.STREAM_DAILY_REVENUE_SQL) > 0
-    # Compacting the log into a snapshot leaves the result unchanged.
-    snapshots = f"{scratch}/snapshots"
-    schema = orders_stream.DAILY_LOG_SCHEMA
-    assert orders_stream.compact_changes(spark, log, snapshots, schema, ["order_day"], min_batches=1) is not None
-    assert orders_stream.compact_changes(spark, log, snapshots, schema, ["order_day"], min_batches=1) is None
-    compacted = orders_stream.daily_revenue_from_log(orders_stream.read_changes(spark, log, snapshots, schema))
-    assert assert_same(compacted, source_dir, orders_stream.STREAM_DAILY_REVENUE_SQL) > 0
-    cschema, ckeys = orders_stream.CUSTOMER_LOG_SCHEMA, ["customer_id", "order_day"]
-    assert orders_stream.compact_changes(spark, clog, f"{scratch}/csnap", cschema, ckeys, min_batches=1) is not None
-    values = orders_stream.customer_value_from_log(orders_stream.read_changes(spark, clog, f"{scratch}/csnap", cschema))
+    orders_stream.run_order_stream(orders_stream.order_stream_source(spark, feed), root)
+    assert assert_same(orders_stream.daily_revenue(spark, root), source_dir, orders_stream.STREAM_DAILY_REVENUE_SQL) > 0
+    values = orders_stream.customer_value(spark, root)
     assert assert_same(values, source_dir, orders_stream.STREAM_CUSTOMER_VALUE_SQL) > 0
 
 
+def test_stream_replays_retracts_and_keeps_large_ids(spark, scratch):
+    # Orders made up for the test: a large id, a restatement, a retraction of the only sale.
+    big = 9007199254740993
+    schema = "order_id long, customer_id long, order_date date, order_amount decimal(12,2), " \
+             "currency string, order_status string, created_at timestamp_ntz"
+
+    def drop(name, rows):
+        day, cent = dt.date(2024, 3, 10), decimal.Decimal("0.01")
+        full = [(o, c, day, a * cent, "USD", status, dt.datetime(2024, 3, 10, hour)) for o, c, a, status, hour in rows]
+        spark.createDataFrame(full, schema).write.parquet(f"{scratch}/feed/part={name}")
+
+    def run(root):
+        feed = spark.readStream.schema(schema).parquet(f"{scratch}/feed")
+        orders_stream.run_order_stream(feed.drop("part"), f"{scratch}/{root}")
+        days, buyers = (f(spark, f"{scratch}/{root}") for f in (orders_stream.daily_revenue, orders_stream.customer_value))
+        return [tuple(r)[1:] for r in days.collect()], sorted(tuple(r)[:3] for r in buyers.collect())
+
+    cents = [decimal.Decimal(n) / 100 for n in (500, 700)]
+    drop(1, [(big, big, 500, "Completed", 1), (big, big, 500, "Completed", 1)])
+    assert run("s") == ([(1, cents[0])], [(big, 1, cents[0])])
+    drop(2, [(big, big, 700, "Completed", 3), (big, big, 600, "Completed", 2)])
+    assert run("s") == ([(1, cents[1])], [(big, 1, cents[1])])
+    # A stop after the tables were written but before the batch was committed.
+    commits = f"{scratch}/s/checkpoint/commits"
+    for name in ("1", ".1.crc"):
+        os.remove(f"{commits}/{name}")
+    assert run("s") == ([(1, cents[1])], [(big, 1, cents[1])])
+    drop(3, [(big, big, 700, "Cancelled", 4)])
+    assert run("s") == ([], [])
+
+
 def test_identity_groups_include_every_customer(spark, sf):
     groups = jobs.customer_identity_resolution(spark, sf)
     con = duckdb.connect()

@@ -28,13 +28,13 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id long, value long, amount double")
 
 
-@pytest.mark.parametrize("rows_per_range", [1_000_000, 250, 37])
-def test_ntiles_equal_spark_ntile(skewed, rows_per_range):
+@pytest.mark.parametrize("ranges", [None, 1, 5, 40])
+def test_ntiles_equal_spark_ntile(skewed, ranges):
     ours = with_ntiles(
         skewed,
         {"t_asc": [SortKey("value")], "t_desc": [SortKey("value", descending=True)]},
         tiebreak="id",
-        rows_per_range=rows_per_range,
+        ranges=ranges,
     )
     w_asc = Window.orderBy("value", "id")
     w_desc = Window.orderBy(F.desc("value"), "id")
@@ -47,27 +47,25 @@ def test_ntiles_equal_spark_ntile(skewed, rows_per_range):
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 6, 11, 60])
 def test_ntiles_small_counts(spark, n):
     df = spark.createDataFrame([(i, i % 3) for i in range(n)], "id long, v long")
-    ours = with_ntiles(df, {"t": [SortKey("v")]}, "id", rows_per_range=2)
+    ours = with_ntiles(df, {"t": [SortKey("v")]}, "id", ranges=30)
     expected = df.select("id", F.ntile(5).over(Window.orderBy("v", "id")).alias("e"))
     assert ours.join(expected, "id").where(F.col("t") != F.col("e")).count() == 0
 
 
 def test_global_row_number_with_nulls_last(spark):
     df = spark.createDataFrame([(i, None if i % 4 == 0 else i % 7) for i in range(1, 200)], "id long, v long")
-    numbered, n = with_global_row_number(df, [SortKey("v", nulls_last=True)], "id", rows_per_range=16)
+    numbered, n = with_global_row_number(df, [SortKey("v", nulls_last=True)], "id", ranges=13)
     got = [r["id"] for r in numbered.orderBy("row_number").collect()]
     expected = [r["id"] for r in df.orderBy(F.asc_nulls_last("v"), "id").collect()]
     assert n == 199 and got == expected
 
 
 @pytest.mark.parametrize("fractions", [[0.25, 0.5, 0.75], [0.0, 0.01, 0.99, 1.0]])
-def test_ranged_percentiles_equal_in_task_percentiles(skewed, fractions):
+def test_percentiles_equal_numpy_for_any_number_of_ranges(skewed, fractions):
     values = np.array([r["amount"] for r in skewed.where("amount IS NOT NULL").collect()])
     expected = [float(np.quantile(values, q)) for q in fractions]
-    in_task = exact_percentiles(skewed, "amount", fractions)
-    ranged = exact_percentiles(skewed, "amount", fractions, max_distinct_in_one_task=0, rows_per_range=64)
-    assert in_task == pytest.approx(expected, rel=1e-12)
-    assert ranged == pytest.approx(expected, rel=1e-12)
+    for ranges in (None, 1, 25):
+        assert exact_percentiles(skewed, "amount", fractions, ranges) == pytest.approx(expected, rel=1e-12)
 
 
 def test_percentiles_of_empty_input(spark):
@@ -151,15 +149,16 @@ def test_date_helpers(spark):
 
 
 def test_load_time_order_ignores_session_time_zone(spark):
-    from shopsight.streaming.orders_stream import _micros_since_epoch
+    from shopsight.streaming.orders_stream import LOG_SCHEMA, order_changes
 
-    stamps = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 3, 30), dt.datetime(2024, 11, 3, 1, 30, 0, 250)]
-    df = spark.createDataFrame([(s,) for s in stamps], "t timestamp_ntz")
+    # Two stamps around a daylight-saving gap, made up for the test.
+    stamps = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 3, 0)]
+    rows = [(1, i, None, None, "Completed", s) for i, s in enumerate(stamps)]
+    orders = "order_id long, customer_id long, order_date date, order_amount decimal(12,2), order_status string, created_at timestamp_ntz"
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        got = [r[0] for r in df.select(_micros_since_epoch(F.col("t"))).collect()]
+        changes = order_changes(spark.createDataFrame(rows, orders), spark.createDataFrame([], LOG_SCHEMA)).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    epoch = dt.datetime(1970, 1, 1)
-    assert got == [(s - epoch) // dt.timedelta(microseconds=1) for s in stamps]
+    assert [(r["customer_id"], r["created_at"]) for r in changes] == [(1, stamps[1])]
