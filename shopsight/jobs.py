@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.plans import cleaning, cohorts, exports, generate, loading, outliers, profile, quality, rfm, sales
+from shopsight.plans import purchase_intervals as intervals
 from shopsight.plans import sql as sqlq
 from shopsight.plans import customers as cust
 from shopsight.plans import products as prod
-from shopsight.session import exclusive, output_dir
+from shopsight.session import exclusive, materialize, output_dir, publish
 from shopsight.settings import Params
 from shopsight.sources.csv_drops import (
     CUSTOMER_DROPS,
@@ -379,7 +380,7 @@ def clean_orders(
     """Write the cleaned orders to ``<output_root>/clean_orders``."""
     t = load_sales(spark, data_dir)
     cleaned = cleaning.clean_orders(t.orders, t.customers, params.as_of, params.min_date)
-    return cleaning.publish(cleaned, output_dir(spark, output_root, "clean_orders", data_dir))
+    return publish(cleaned, output_dir(spark, output_root, "clean_orders", data_dir))
 
 
 def clean_order_items(
@@ -388,12 +389,12 @@ def clean_order_items(
     """Clean the orders first (written to ``clean_orders``), then write the
     order lines that survive against them to ``clean_order_items``."""
     t = load_sales(spark, data_dir)
-    orders = cleaning.publish(
+    orders = publish(
         cleaning.clean_orders(t.orders, t.customers, params.as_of, params.min_date),
         output_dir(spark, output_root, "clean_orders", data_dir),
     )
     lines = cleaning.clean_order_items(t.order_items, orders, t.products)
-    return cleaning.publish(lines, output_dir(spark, output_root, "clean_order_items", data_dir))
+    return publish(lines, output_dir(spark, output_root, "clean_order_items", data_dir))
 
 
 def normalize_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,13 +418,19 @@ def order_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.order_calendar_fields(load_sales(spark, data_dir).orders)
 
 
+def customer_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer, the median days between consecutive completed orders."""
+    t = load_sales(spark, data_dir)
+    return intervals.customer_purchase_intervals(t.orders, t.customers)
+
+
 def cleaned_dataset(
     spark: SparkSession, data_dir: str, params: Params = _DEFAULT, output_root: str | None = None
 ) -> DataFrame:
     """Write the cleaned order-grain dataset to ``<output_root>/cleaned_dataset``."""
     t = load_sales(spark, data_dir)
     data = cleaning.cleaned_dataset(t.orders, t.customers, params.as_of, params.min_date)
-    return cleaning.publish(data, output_dir(spark, output_root, "cleaned_dataset", data_dir))
+    return publish(data, output_dir(spark, output_root, "cleaned_dataset", data_dir))
 
 
 # ---------------------------------------------------------------- RFM
@@ -458,7 +465,7 @@ def rfm_summary(
     """The segment summary, written as the ``rfm_analysis_export`` snapshot."""
     segments, metrics = _segments(spark, data_dir, params)
     summary = rfm.rfm_summary(segments, metrics)
-    return cleaning.publish(summary, output_dir(spark, output_root, "rfm_analysis_export", data_dir))
+    return publish(summary, output_dir(spark, output_root, "exports/rfm_analysis_export", data_dir))
 
 
 def rfm_segments_documented(spark: SparkSession, data_dir: str, params: Params = _DEFAULT) -> DataFrame:
@@ -670,9 +677,9 @@ def merge_order_drops(spark: SparkSession, data_dir: str, output_root: str | Non
     order_drops = _ingest(spark, data_dir, ORDER_DROPS, output_root)
     item_drops = _ingest(spark, data_dir, ITEM_DROPS, output_root)
     items = loading.merge_item_drops(t.order_items, item_drops)
-    cleaning.publish(items, output_dir(spark, output_root, "merged/order_items", data_dir))
+    publish(items, output_dir(spark, output_root, "merged/order_items", data_dir))
     merged = loading.merge_order_drops(t.orders, order_drops)
-    return cleaning.publish(merged, output_dir(spark, output_root, "merged/orders", data_dir))
+    return publish(merged, output_dir(spark, output_root, "merged/orders", data_dir))
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -686,32 +693,37 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def export_customers(
-    spark: SparkSession, data_dir: str, params: Params = _DEFAULT, output_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = _DEFAULT,
+    output_root: str | None = None,
+    csv_copies: bool = False,
+) -> DataFrame:
+    """Write the four dashboard snapshots under ``<output_root>/exports``, with
+    ``csv_copies`` as CSV too, and return the customer export."""
+    t = load_sales(spark, data_dir)
+    metrics = materialize(cust.customer_metrics(t.customers, t.orders, params.as_of))
+    segments = materialize(rfm.rfm_segments(rfm.rfm_scores(metrics)))
+    snapshots = {
+        "cleaned_customers_export": exports.customer_export(metrics, segments),
+        "monthly_sales_export": sales.monthly_trends(t.orders),
+        "product_performance_export": prod.product_performance(t.products, t.order_items),
+        "rfm_analysis_export": rfm.rfm_summary(segments, metrics),
+    }
+    written = exports.write_exports(snapshots, output_dir(spark, output_root, "exports", data_dir), csv_copies)
+    return written["cleaned_customers_export"]
+
+
+def table_layout(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, buckets: int | None = None
 ) -> DataFrame:
-    """Write the four dashboard snapshots under ``<output_root>/exports`` and
-    return the customer export."""
-    t = load_sales(spark, data_dir)
-    metrics = cust.customer_metrics(t.customers, t.orders, params.as_of)
-    segments = rfm.rfm_segments(rfm.rfm_scores(metrics))
-    return exports.write_exports(
-        exports.customer_export(metrics, segments),
-        sales.monthly_trends(t.orders),
-        prod.product_performance(t.products, t.order_items),
-        rfm.rfm_summary(segments, metrics),
-        output_dir(spark, output_root, "exports", data_dir),
-    )
-
-
-def table_layout(spark: SparkSession, data_dir: str, output_root: str | None = None, buckets: int = 16) -> DataFrame:
     """Write ``layout/orders`` (by order month) and the bucketed
-    ``layout/order_items`` table.  Returns the orders' rows, which the
-    laid-out copy holds unchanged."""
+    ``layout/order_items`` table.  Returns the laid-out orders."""
     t = load_sales(spark, data_dir)
     exports.layout_order_items(
         t.order_items, "order_items_by_order", output_dir(spark, output_root, "layout/order_items", data_dir), buckets
     )
-    exports.layout_orders(t.orders, output_dir(spark, output_root, "layout/orders", data_dir))
-    return t.orders
+    return exports.layout_orders(t.orders, output_dir(spark, output_root, "layout/orders", data_dir))
 
 
 def sql_query(
@@ -729,16 +741,30 @@ def sql_query(
     return sqlq.run_sql(t, text, args, params.as_of)
 
 
-def generate_sales_tables(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Generate orders and lines as many as the given tables hold, over the
-    given customer count and product catalogue; return the orders."""
-    t = load_sales(spark, data_dir)
-    sizes = t.orders.agg(F.count_distinct("order_id").alias("o")).first()
-    n_customers = t.customers.count()
-    orders, _ = generate.generate_orders(
-        spark, t.products.where(F.col("price").isNotNull()), sizes["o"], n_customers, seed
+def generate_sales_tables(
+    spark: SparkSession,
+    data_dir: str,
+    n_customers: int | None = None,
+    n_products: int | None = None,
+    n_orders: int | None = None,
+    seed: int = 42,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Generate customers, products, orders and order lines of the given sizes,
+    by default those of the tables in ``data_dir``; write all four under
+    ``<output_root>/generated`` and return the orders."""
+    t = load_sales(spark, data_dir)
+    made = generate.generate_sales_tables(
+        spark,
+        t.customers.count() if n_customers is None else n_customers,
+        t.products.count() if n_products is None else n_products,
+        t.orders.select("order_id").distinct().count() if n_orders is None else n_orders,
+        seed,
     )
-    return orders
+    written = {
+        name: publish(df, output_dir(spark, output_root, f"generated/{name}", data_dir)) for name, df in vars(made).items()
+    }
+    return written["orders"]
 
 
 # ---------------------------------------------------------------- streams

@@ -1,8 +1,7 @@
 """Cleaning: removing bad order rows and lines, normalising contact fields,
 deduplicating orders and building the cleaned order-grain dataset.
 
-Cleaning never rewrites its input: results are written to a new location
-(see ``publish``), and a rerun replaces that location.  Removal follows
+Cleaning never rewrites its input.  Removal follows
 SQL's three-valued logic: a row goes only when its removal predicate is
 TRUE, so a NULL date or a NULL foreign key survives unless stated otherwise.
 """
@@ -21,14 +20,6 @@ from shopsight.plans.quality import MIN_DATE_SQL, known_keys, latest_rows
 from shopsight.settings import DEFAULT_AS_OF, DEFAULT_MIN_DATE
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path``, replacing an earlier run's output,
-    and return ``df`` itself: the returned frame is the result's plan, so it
-    stays valid when a rerun replaces the written files."""
-    df.write.mode("overwrite").parquet(path)
-    return df
-
-
 def clean_orders(
     orders: DataFrame,
     customers: DataFrame,

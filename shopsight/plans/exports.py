@@ -2,18 +2,23 @@
 
 Exports are snapshots written for BI tools: one row per customer with its
 metrics and RFM segment, plus the monthly, product and segment tables.
-Every write replaces the previous snapshot, so a rerun never fails on an
-existing target.
+Every write makes a new version the current one (``shopsight.session.publish``),
+so a rerun never fails on an existing target.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.plans.cleaning import publish
 from shopsight.plans.customers import CUSTOMER_METRICS_SQL
 from shopsight.plans.rfm import RFM_SEGMENTS_SQL
+from shopsight.session import publish
+
+# Order lines per bucket, about half a gigabyte as Parquet.
+BUCKET_ROWS = 32_000_000
 
 EXPORT_COLUMNS = (
     "customer_id",
@@ -60,56 +65,44 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def write_exports(
-    customers_export: DataFrame,
-    monthly_trends: DataFrame,
-    product_performance: DataFrame,
-    rfm_summary: DataFrame,
-    root: str,
-    csv_copies: bool = False,
-) -> DataFrame:
-    """Write the four dashboard snapshots under ``root`` and return the
-    customer export.  With ``csv_copies`` each snapshot is also written as
-    headed CSV for desktop tools."""
-    root = root.rstrip("/")
-    snapshots = {
-        "cleaned_customers_export": customers_export,
-        "monthly_sales_export": monthly_trends,
-        "product_performance_export": product_performance,
-        "rfm_analysis_export": rfm_summary,
-    }
+def write_exports(snapshots: dict[str, DataFrame], root: str, csv_copies: bool = False) -> dict[str, DataFrame]:
+    """Write each dashboard snapshot under ``root`` and return what was
+    written.  With ``csv_copies`` each is also written as headed CSV, for
+    desktop tools."""
     written = {name: publish(df, f"{root}/{name}") for name, df in snapshots.items()}
     if csv_copies:
-        for name in written:
-            write_csv(customers_export.sparkSession.read.parquet(f"{root}/{name}"), f"{root}/csv/{name}")
-    return written["cleaned_customers_export"]
+        for name, df in written.items():
+            write_csv(df, f"{root}/csv/{name}")
+    return written
 
 
-def layout_orders(orders: DataFrame, path: str) -> None:
+def layout_orders(orders: DataFrame, path: str) -> DataFrame:
     """Write the orders partitioned by order month, each file sorted by order
-    date and customer, so date filters prune whole folders and row groups.
-    Reading the copy (``read_orders_layout``) gives back the rows unchanged."""
+    date and customer, so date filters prune whole folders and row groups.  Rows
+    are dealt out by ranges, so a busy month is written by several tasks.  Returns
+    the copy, without the month folders' column."""
+    by = ["order_month", "order_date", "customer_id", "order_id"]
     (
         orders.withColumn("order_month", F.date_format(F.trunc("order_date", "month"), "yyyy-MM"))
-        .repartition("order_month")
-        .sortWithinPartitions("order_date", "customer_id")
+        .repartitionByRange(*by)
+        .sortWithinPartitions(*by)
         .write.mode("overwrite")
         .partitionBy("order_month")
         .parquet(path)
     )
+    return orders.sparkSession.read.parquet(path).select(*orders.columns)
 
 
-def read_orders_layout(spark, path: str, columns: list[str]) -> DataFrame:
-    """The orders laid out by ``layout_orders``, without the month folders' column."""
-    return spark.read.parquet(path).select(*columns)
-
-
-def layout_order_items(items: DataFrame, table: str, path: str, buckets: int) -> None:
+def layout_order_items(items: DataFrame, table: str, path: str, buckets: int | None = None) -> None:
     """Write the order lines bucketed and sorted by order_id as catalogue
     table ``table`` stored at ``path``, so joins on order_id with another
-    table bucketed the same way need no shuffle."""
+    table bucketed the same way need no shuffle.  By default there is a bucket
+    for every BUCKET_ROWS lines, rounded up to a power of two: tables of
+    different sizes then have bucket counts that divide each other."""
+    buckets = buckets or 1 << math.ceil(math.log2(max(1, items.count() / BUCKET_ROWS)))
     (
-        items.write.mode("overwrite")
+        items.repartition(buckets, "order_id")
+        .write.mode("overwrite")
         .bucketBy(buckets, "order_id")
         .sortBy("order_id")
         .option("path", path)

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsight import jobs
-from shopsight.plans import generate, loading, sql
+from shopsight.plans import exports, generate, loading, sql
 from shopsight.plans.loading import reload_tables
+from shopsight.session import current_version
 from shopsight.sources.csv_drops import ORDER_DROPS, split_fields
 from shopsight.sources.tables import load_sales, read_table
 from shopsight.streaming import orders_stream
@@ -247,10 +248,8 @@ def test_date_types_in_outputs(spark, sf):
 
 
 def test_layout_copies_hold_the_same_rows(spark, sf, scratch):
-    from shopsight.plans.exports import read_orders_layout
-
-    orders = jobs.table_layout(spark, sf, output_root=scratch)
-    copy = read_orders_layout(spark, f"{scratch}/layout/orders", orders.columns)
+    orders = read_table(spark, sf, "shop_orders")
+    copy = jobs.table_layout(spark, sf, output_root=scratch)
     assert copy.exceptAll(orders).count() == 0 and orders.exceptAll(copy).count() == 0
     items = spark.table("order_items_by_order")
     source = read_table(spark, sf, "order_items")
@@ -260,6 +259,38 @@ def test_layout_copies_hold_the_same_rows(spark, sf, scratch):
     assert any(m.startswith("order_month=") for m in months)
 
 
+def test_a_busy_month_is_laid_out_by_several_tasks(spark, scratch):
+    rows = spark.range(4000).select(
+        F.col("id").alias("order_id"), F.lit(17).alias("customer_id"), F.lit(dt.date(2024, 5, 1)).alias("order_date")
+    )
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        copy = exports.layout_orders(rows, f"{scratch}/orders")
+    finally:
+        spark.conf.unset(setting)
+    assert copy.count() == 4000
+    assert len([f for f in os.listdir(f"{scratch}/orders/order_month=2024-05") if f.endswith(".parquet")]) > 1
+
+
+def test_exports_are_versions_and_csv_copies(spark, sf, scratch):
+    first = jobs.export_customers(spark, sf, output_root=scratch, csv_copies=True)
+    n = first.count()
+    jobs.export_customers(spark, sf, output_root=scratch)
+    # The first run's rows stay readable; the newest version is the current one.
+    assert first.count() == n == current_version(spark, f"{scratch}/exports/cleaned_customers_export").count()
+    folder = f"{scratch}/exports/csv/cleaned_customers_export"
+    assert spark.read.option("header", True).csv(folder).columns == first.columns
+
+
+def test_generate_job_writes_all_tables_at_the_given_sizes(spark, sf, scratch):
+    orders = jobs.generate_sales_tables(spark, sf, 50, 20, 80, output_root=scratch)
+    tables = {n: current_version(spark, f"{scratch}/generated/{n}") for n in ("customers", "products", "orders", "order_items")}
+    assert [tables[n].count() for n in ("customers", "products", "orders")] == [50, 20, 80] and orders.count() == 80
+    assert tables["order_items"].join(tables["orders"], "order_id", "left_anti").count() == 0
+    assert tables["order_items"].join(tables["products"], "product_id", "left_anti").count() == 0
+
+
 def test_csv_round_trip_keeps_text_and_money(spark, scratch):
     from shopsight.sources.csv_files import conform, read_csv_table, row_counts, write_csv_table
 
