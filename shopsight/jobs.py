@@ -11,6 +11,8 @@ read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -723,7 +725,8 @@ def table_layout(
     exports.layout_order_items(
         t.order_items, "order_items_by_order", output_dir(spark, output_root, "layout/order_items", data_dir), buckets
     )
-    return exports.layout_orders(t.orders, output_dir(spark, output_root, "layout/orders", data_dir))
+    run = f"layout/orders/run-{uuid.uuid4().hex}"  # earlier copies stay readable
+    return exports.layout_orders(t.orders, output_dir(spark, output_root, run, data_dir))
 
 
 def sql_query(

@@ -255,7 +255,10 @@ def test_layout_copies_hold_the_same_rows(spark, sf, scratch):
     source = read_table(spark, sf, "order_items")
     assert items.select(*source.columns).exceptAll(source).count() == 0
     assert items.count() == source.count()
-    months = {p.name for p in os.scandir(f"{scratch}/layout/orders") if p.is_dir()}
+    jobs.table_layout(spark, sf, output_root=scratch)
+    assert copy.count() == orders.count()
+    runs = [p.path for p in os.scandir(f"{scratch}/layout/orders")]
+    months = {p.name for p in os.scandir(runs[0]) if p.is_dir()}
     assert any(m.startswith("order_month=") for m in months)
 
 
