@@ -169,6 +169,7 @@ def test_url_rules(spark, tmp_path):
     found = [
         "http://A.Example.NET/en/1", "http://net/", "http://net", "x", None, "ftp://u.org/fr/?q://net/",
         "http://example.com/de/2", "http://other.com/de/3", "http://other.org/en/3",
+        "http://ads.example.com/de/4", "http://ads.shop.net/5", "http://ads.other.com/en/6", "http://shop.org/de/7",
     ]
     rows = [(i, u, None) for i, u in enumerate(found)]
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
@@ -178,7 +179,9 @@ def test_url_rules(spark, tmp_path):
     assert got[3] == got[4] == ("", None, "allow")
     assert got[5] == ("u.org", "org/fr/", "allow")
     assert got[6] == ("example.com", "example.com/de/", "block")
-    assert got[7][2] == "block" and got[8][2] == "allow"
+    # "ads" is blocked under two listed rules; "com" and "de" only stand for one.
+    assert got[11] == ("ads.other.com", None, "block")
+    assert [got[i][2] for i in (7, 8, 12)] == ["allow"] * 3
 
 
 def test_near_vectors_match_brute_force(spark):
