@@ -11,6 +11,10 @@ as a whole.  The others can only repeat inside phrases with the same trigger:
 their suffixes are ranked together by doubling, as for a suffix array, until the
 ranks cover LENGTH bytes, and suffixes of equal rank are repeats.  Phrases hold
 their last window in full, so no repeat has to be followed across phrases.
+
+A passage that many texts share with different surroundings gives a trigger with
+as many distinct phrases.  From COMMON phrases on, they are not ranked in one place:
+each of their windows is dealt out and counted by its hash.
 """
 
 from __future__ import annotations
@@ -31,6 +35,13 @@ from shopsight.session import materialize
 LENGTH = 400
 TRIGGER_BYTES = 64
 PIECE_BYTES = 1 << 20
+#: The most phrases that are ranked together for one trigger, and the usual
+#: number for all triggers of a bucket.
+COMMON = 256
+BUCKET_PHRASES = 4096
+#: Phrases whose windows are hashed at a time; shares of a common window's places.
+HASHED_PHRASES = 1000
+SHARES = 64
 BASE = 0x5851F42D4C957F2D
 
 
@@ -127,6 +138,12 @@ def parsed(docs: DataFrame, length: int, trigger: int) -> DataFrame:
     )
 
 
+def window_places(sizes: np.ndarray, length: int) -> np.ndarray:
+    """Where the windows of joined entries of these sizes start."""
+    first = np.cumsum(sizes) - sizes
+    return np.concatenate([np.arange(a, a + n - length + 1) for a, n in zip(first, sizes)])
+
+
 def repeated_windows(entries: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
     """For each entry, which of its windows of ``length`` bytes also start
     elsewhere in the entries.  Suffix ranks double in reach until they cover the
@@ -143,8 +160,7 @@ def repeated_windows(entries: list[bytes], length: int = LENGTH) -> list[np.ndar
         pairs = ranks[:-step] * (int(ranks.max()) + 1) + ranks[step:]
         ranks = np.unique(pairs, return_inverse=True)[1]
         reach += step
-    first = np.cumsum(sizes) - sizes
-    windows = np.concatenate([np.arange(a, a + n - length + 1) for a, n in zip(first, sizes)])
+    windows = window_places(sizes, length)
     often = np.bincount(ranks[windows])[ranks[windows]] > 1
     return np.split(often, np.cumsum(sizes - length + 1)[:-1])
 
@@ -156,11 +172,54 @@ def stretches(often: np.ndarray, length: int) -> list[tuple[int, int]]:
     return [(a, b + length - 1) for a, b in edges.reshape(-1, 2).tolist()]
 
 
+def spans_by_window(dictionary: DataFrame, length: int) -> DataFrame:
+    """(text_key, from, until) of the repeats inside phrases that occur once.
+    Windows are matched by trigger and hash, each in SHARES shares by text, so
+    neither a common trigger nor a common window has to fit into one task."""
+
+    def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), HASHED_PHRASES):
+                part = frame.iloc[at : at + HASHED_PHRASES]
+                sizes = part["data"].str.len().to_numpy()
+                places = window_places(sizes, length)
+                hashes = rolling_hashes(np.frombuffer(b"".join(part["data"]), dtype=np.uint8), length)
+                found = part.drop(columns="data").loc[part.index.repeat(sizes - length + 1)]
+                found["place"] = places - np.repeat(np.cumsum(sizes) - sizes, sizes - length + 1)
+                found["window"] = hashes[places].view(np.int64)
+                yield found
+
+    def joined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for key, start, places in zip(frame["text_key"], frame["start"], frame["places"]):
+                marks = np.zeros(int(max(places)) + 1, dtype=bool)
+                marks[places] = True
+                rows += [(key, start + a, start + b) for a, b in stretches(marks, length)]
+            yield pd.DataFrame(rows, columns=["text_key", "from", "until"], dtype="int64")
+
+    windows = (
+        dictionary.select("text_key", "start", "trigger", "copies", "data")
+        .mapInPandas(hashed, "text_key long, start long, trigger long, copies long, place long, window long")
+        .withColumn("share", F.pmod("text_key", F.lit(SHARES)).cast("int"))
+    )
+    often = (
+        windows.groupBy("trigger", "window")
+        .agg(F.count(F.lit(1)).alias("n"), F.expr("bit_or(shiftleft(1L, share))").alias("shares"))
+        .where("n > 1")
+        .select("trigger", "window", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"), "shares")
+        .where("(shiftright(shares, share) & 1) = 1")
+        .drop("shares")
+    )
+    marked = windows.where("copies = 1").join(often, ["trigger", "window", "share"])
+    places = marked.groupBy("text_key", "start").agg(F.collect_list("place").alias("places"))
+    return places.mapInPandas(joined, "text_key long, from long, until long")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER_BYTES) -> DataFrame:
     """(text_key, spans) for the texts of ``docs`` (text_key, text) with
     repeats: the maximal runs of bytes (from, until) that strings of ``length``
     bytes cover which also start elsewhere."""
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parse = materialize(parsed(docs, length, trigger))
     phrase = ["trigger", "digest", "windows"]
     entries = materialize(
@@ -171,10 +230,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER
         "text_key", F.col("start").alias("from"), (F.col("start") + F.col("windows") + length - 1).alias("until")
     )
 
-    entry = F.struct("start", "windows", "trigger", "copies")
+    entry = F.struct("start", "windows", "trigger", "copies", "kinds")
     wanted = (
         entries.join(kinds, "trigger")
-        .select("first.*", "windows", "trigger", "copies")
+        .select("first.*", "windows", "trigger", "copies", "kinds")
         .groupBy("text_key")
         .agg(F.collect_list(entry).alias("entries"))
     )
@@ -182,13 +241,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER
     texts = F.transform(
         "entries", lambda e: F.struct(e.alias("e"), F.substring(data, e["start"] + 1, e["windows"] + length - 1).alias("data"))
     )
-    dictionary = (
+    dictionary = materialize(
         docs.join(wanted, "text_key")
         .select("text_key", F.explode(texts).alias("t"))
         .select("text_key", "t.e.*", "t.data")
         .dropDuplicates(["text_key", "start"])
-        .withColumn("bucket", F.pmod("trigger", F.lit(buckets)))
     )
+    ranked = dictionary.where(F.col("kinds") <= COMMON)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(4 * partitions, ranked.count() // BUCKET_PHRASES)
 
     def inside(group: pd.DataFrame) -> pd.DataFrame:
         rows = []
@@ -198,7 +259,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER
                 rows += [(key, start + a, start + b) for a, b in stretches(marks, length)]
         return pd.DataFrame(rows, columns=["text_key", "from", "until"], dtype="int64")
 
-    partly = dictionary.groupBy("bucket").applyInPandas(inside, "text_key long, from long, until long")
+    partly = (
+        ranked.withColumn("bucket", F.pmod("trigger", F.lit(buckets)))
+        .groupBy("bucket")
+        .applyInPandas(inside, "text_key long, from long, until long")
+        .union(spans_by_window(dictionary.where(F.col("kinds") > COMMON), length))
+    )
     order = Window.partitionBy("text_key").orderBy("from", "until")
     reached = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
     runs = whole.union(partly).distinct().withColumn("opens", F.coalesce(F.col("from") > reached, F.lit(True)).cast("int"))

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from shopsight.llm import chat, embeddings, mixing, ngram_join, packing, quality, repeats, secrets, tokens, urls
 
@@ -36,7 +37,7 @@ def docs_dir(spark, texts, tmp_path_factory):
     return folder
 
 
-def test_repeated_strings_match_brute_force(spark, texts, docs_dir):
+def assert_repeats_match_brute_force(spark, texts, docs_dir):
     data = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
     for d in data:
@@ -52,9 +53,33 @@ def test_repeated_strings_match_brute_force(spark, texts, docs_dir):
         runs = int((np.diff(gone.astype(int)) == 1).sum())
         expected = (len(d), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
         assert tuple(row)[1:] == expected, row["doc_id"]
+
+
+def test_repeated_strings_match_brute_force(spark, texts, docs_dir):
+    assert_repeats_match_brute_force(spark, texts, docs_dir)
     assert repeats.without_repeats(spark, f"{docs_dir}/empty").count() == 0
 
 
+def test_common_passage_is_not_ranked_in_one_group(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    passage = " ".join(rng.choices(WORDS, k=150))
+    texts = [" ".join([*rng.choices(WORDS, k=40), passage, *rng.choices(WORDS, k=40)]) for _ in range(700)]
+    texts += [passage[i:] + " end" for i in range(0, 200, 50)] + texts[:3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    apply = GroupedData.applyInPandas
+
+    def apply_to_small_groups(grouped, function, schema):
+        def checked(group):
+            assert len(group) <= 300, f"{len(group)} phrases in one group"
+            return function(group)
+
+        return apply(grouped, checked, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", apply_to_small_groups)
+    assert_repeats_match_brute_force(spark, texts, str(tmp_path))
+
+
 def test_groups_match_brute_force(spark, texts, docs_dir):
     sets = []
     for t in texts:
