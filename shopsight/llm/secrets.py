@@ -4,13 +4,17 @@ Three patterns find assigned passwords and keys, cloud access keys and long hex
 strings.  Beyond these, candidate strings (long runs of one character class)
 are scanned with a sliding window whose Shannon entropy is kept up to date by
 one count going up and one going down per step.  Stretches of windows above
-their class's threshold are reported unless an allow-list rule explains them.
+their class's threshold are reported unless all their parts, cut at separators, are
+words, short numbers or identifiers.  Marks of documented samples are cut out first,
+so what stands beside them is still scanned.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -44,15 +48,35 @@ CLASSES = (
     CharacterClass(re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{24,}(?![0-9A-Za-z])"), 24, 3.0),
     CharacterClass(re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}"), 24, 3.9),
 )
-#: Strings that look random but are not secret: identifiers with dashes at
-#: fixed places, words joined by dashes or slashes, and documented samples.
-ALLOWED = (
-    re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"[A-Za-z]+"),
-    re.compile(r"[0-9]+"),
-    re.compile(r"([A-Za-z]+|[0-9]{1,4})([-_/]([A-Za-z]+|[0-9]{1,4}))*"),
-    re.compile(r".*(EXAMPLE|example|sample|xxxx|XXXX|0123456789|abcdefgh).*"),
+#: Marks of documented samples, each with the rest of its part if that is too short
+#: to hold a secret of its own.
+SAMPLE = re.compile(
+    r"(?:(?<![A-Za-z0-9])[A-Za-z0-9]{0,23})?"
+    r"(?:EXAMPLE|example|sample|x{4,}|X{4,}|0123456789|ABCDEFGHIJKLMNOPQRSTUVWXYZ|abcdefgh(?:ijklmnopqrstuvwxyz)?)"
+    r"(?:[A-Za-z0-9]{0,23}(?![A-Za-z0-9]))?"
 )
+IDENTIFIER = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])"
+PART = re.compile(rf"(?P<identifier>{IDENTIFIER})|(?P<letters>[A-Za-z]+(?![0-9]))|(?P<number>[0-9]{{1,4}}(?![0-9A-Za-z]))|[0-9A-Za-z]+")
+#: Words in one part, such as ``parseHttpHeader``, start with a capital each.
+CASED_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+LETTERS_A_WORD = 4
+
+
+def between_samples(text: str) -> Iterator[tuple[int, str]]:
+    """(start, piece) of what ``text`` holds besides marks of samples."""
+    at = 0
+    for m in SAMPLE.finditer(text):
+        yield at, text[at : m.start()]
+        at = m.end()
+    yield at, text[at:]
+
+
+def is_explained(parts: list[re.Match]) -> bool:
+    """Whether the parts are identifiers, short numbers and words.  Letters whose
+    case changes more often than from word to word are no words."""
+    words = [p[0] for p in parts if p.lastgroup == "letters"]
+    changes = sum(len(CASED_WORD.findall(w)) - 1 for w in words)
+    return all(p.lastgroup for p in parts) and changes * LETTERS_A_WORD <= sum(map(len, words))
 
 
 def random_stretches(text: str, window: int, bits: float) -> list[tuple[int, int]]:
@@ -79,6 +103,19 @@ def random_stretches(text: str, window: int, bits: float) -> list[tuple[int, int
     return found
 
 
+def unexplained_stretches(text: str, window: int, bits: float) -> Iterator[tuple[int, int]]:
+    """The random stretches of a candidate that no rule explains."""
+    if text.isdigit():
+        return
+    for at, piece in between_samples(text):
+        found = random_stretches(piece, window, bits)
+        parts = list(PART.finditer(piece)) if found else []
+        starts, ends = [p.start() for p in parts], [p.end() for p in parts]
+        for a, b in found:
+            if not is_explained(parts[bisect_right(ends, a) : bisect_left(starts, b)]):
+                yield at + a, at + b
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret by start, then kind; positions count
     code points.  Entropy spans inside a pattern's span are left out."""
@@ -94,9 +131,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     covered = [f[1:] for f in found]
     for kind in CLASSES:
         for m in kind.candidates.finditer(text):
-            if any(a.fullmatch(m[0]) for a in ALLOWED):
-                continue
-            for a, b in random_stretches(m[0], kind.window, kind.bits):
+            for a, b in unexplained_stretches(m[0], kind.window, kind.bits):
                 a, b = a + m.start(), b + m.start()
                 if not any(s <= a and b <= e for s, e in covered):
                     found.append(("entropy", a, b))

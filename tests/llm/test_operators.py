@@ -159,6 +159,24 @@ def test_secrets_found_and_replaced():
     assert secrets.find_secrets(None) == [] and secrets.redacted(None) is None and secrets.redacted("") == ""
 
 
+def test_secrets_beside_samples_and_without_digits():
+    # Made-up keys, and samples from public manuals.
+    key, letters = "q7Rk2Zp9Xw4Lm8Tb3Vn6Hc1Jd5", "qWkRzXpLmTbVnHcJdYsFgAoE"
+    for text in (f"docs/example/{key}", f"{key}_sample", f"xxxx-{key}", f"example{key}", letters, f"keys/{letters}"):
+        secret = letters if letters in text else key
+        assert secret not in secrets.redacted(text) and "[secret]" in secrets.redacted(text), text
+        assert any(s <= text.index(secret) and text.index(secret) + len(secret) <= e for _, s, e in secrets.find_secrets(text)), text
+    for text in (
+        "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+        "files/550e8400-e29b-41d4-a716-446655440000/quarterly-figures",
+        "getUnconfirmedShippingAddressByMonth",
+        "the-quick-brown-fox-jumps/over_lazy_dogs/2024-01-15",
+        "3141592653589793238462643383",
+    ):
+        assert secrets.find_secrets(text) == [], text
+
+
 def test_quality_figures_and_held_out_accuracy(spark, data_root):
     field = quality.train_field([])
     text = "a b c d e f\na b c d e f\n\n#x"
