@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-PIECE = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]"
-TOKENS_PER_TURN = 4
+#: The template's marks and role around a text, spelt out in the vocabulary.
+TOKENS_PER_TURN = 18
 TURNS_PER_BLOCK = 256
 BUDGET = 1024
 HISTORY = 128
@@ -34,8 +34,11 @@ def unescape(text: Column) -> Column:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """Words and single marks of a text, plus the template's own tokens."""
-    return (F.regexp_count(text, F.lit(PIECE)) + TOKENS_PER_TURN).cast("long")
+    """About how many tokens of the vocabulary a turn takes: one for two ASCII
+    characters and 2.25 for one of three bytes, such as a Chinese one, plus the
+    template's own.  Latin text has 2.55 bytes a token on average and hardly ever
+    less than 2, so the estimate is about a quarter high and seldom low."""
+    return F.ceil((7 * F.octet_length(text) - 3 * F.length(text)) / 8 + TOKENS_PER_TURN).cast("long")
 
 
 def turn_spans(turns: DataFrame, budget: int, history: int) -> DataFrame:

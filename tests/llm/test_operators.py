@@ -208,6 +208,17 @@ def test_chat_windows_round_trip(spark):
     assert chat.conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_chat_windows_keep_their_budget_in_tokens(spark, data_root):
+    tokenizer = tokens.load_tokenizer(tokens.vocabulary_path())
+    turns = spark.read.parquet(f"{data_root}/sf0.01/conversations.parquet").select("conv_id", "turn", "role", "text")
+    # Made-up turns without spaces.
+    chinese = [(-1, i, ["user", "assistant"][i % 2], "天地玄黄宇宙洪荒日月盈昃" * 5) for i in range(60)]
+    windows = chat.chat_windows(turns.union(spark.createDataFrame(chinese, turns.schema))).collect()
+    several = [w["formatted"] for w in windows if w["formatted"].count(chat.START) - w["n_context"] > 1]
+    sizes = [len(tokenizer.encode(text, add_special_tokens=False).ids) for text in several]
+    assert sizes and max(sizes) <= chat.BUDGET
+
+
 def test_url_rules(spark, tmp_path):
     found = [
         "http://A.Example.NET/en/1", "http://net/", "http://net", "x", None, "ftp://u.org/fr/?q://net/",
