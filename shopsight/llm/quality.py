@@ -9,6 +9,7 @@ bounded sample of labelled documents, each line taking its document's label.
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +25,11 @@ REPEAT_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MIN_CONTENT_SHARE = 0.5
-#: Training sample: documents per label, and lines of each.
+#: Training sample: documents per label, lines of each, and how many of these
+#: stand together.
 SAMPLE_DOCS = 1000
 SAMPLE_LINES = 64
+WINDOW_LINES = 16
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content_share double"
 
 
@@ -184,13 +187,24 @@ def quality_stats(text: Column, field: LineField) -> Column:
     return stats(text)
 
 
+def sampled_features(text: str) -> np.ndarray:
+    """The features of up to SAMPLE_LINES lines, in windows from anywhere in the
+    text.  The choice is seeded by the text's length."""
+    features = line_features(text.split("\n"))
+    if len(features) <= SAMPLE_LINES:
+        return features
+    starts = range(0, len(features), WINDOW_LINES)
+    chosen = sorted(random.Random(len(text)).sample(starts, SAMPLE_LINES // WINDOW_LINES))
+    return np.concatenate([features[at : at + WINDOW_LINES] for at in chosen])
+
+
 def labelled_field(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_DOCS) -> LineField:
     """Train on up to ``per_label`` documents of each quality label (those
-    whose ids hash lowest), up to SAMPLE_LINES lines of each."""
+    whose ids hash lowest), up to SAMPLE_LINES lines from all parts of each."""
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([line_features((t or "").split("\n")[:SAMPLE_LINES]).tobytes() for t in texts], dtype=object)
+        return pd.Series([sampled_features(t or "").tobytes() for t in texts], dtype=object)
 
     width = line_features([""]).shape[1]
     known = labels.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"), "quality")

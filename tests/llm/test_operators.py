@@ -192,6 +192,17 @@ def test_quality_figures_and_held_out_accuracy(spark, data_root):
     assert sum(right) / len(right) >= 0.95
 
 
+def test_quality_field_learns_from_the_ends_of_long_documents(spark):
+    # Made-up documents that differ only after their first 64 lines.
+    start = "The morning was quiet, and so was the harbour.\n" * 64
+    ends = {1: "They walked home, past the old mill.\n", 0: "### CLICK HERE !!!\n"}
+    rows = [(i, start + ends[i % 2] * (150 + i), i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    field = quality.labelled_field(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    assert field.content_lines([ends[1].strip()] * 5).all()
+    assert not field.content_lines([ends[0].strip()] * 5).any()
+
+
 def test_chat_windows_round_trip(spark):
     # Made-up turns, some of them imitating the template's marks.
     rng = random.Random(9)
