@@ -105,6 +105,29 @@ def current_version(spark: SparkSession, path: str, below: int | None = None) ->
     return spark.read.parquet(f"{path}/{newest['run']}") if newest else None
 
 
+def publish_together(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write several tables to a new folder under ``root`` and then switch all
+    of them with one entry, so readers see the tables of one run or another,
+    never a mix.  A run that stops before the entry changes nothing.  Returns
+    the written tables."""
+    spark = next(iter(tables.values())).sparkSession
+    run = f"run-{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{run}/{name}")
+    entry = spark.range(1).select(F.lit(time.time_ns()).alias("version"), F.lit(run).alias("run"), F.lit(sorted(tables)).alias("tables"))
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    return {name: spark.read.schema(df.schema).parquet(f"{root}/{run}/{name}") for name, df in tables.items()}
+
+
+def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the newest complete run of ``publish_together`` (none yet: empty)."""
+    versions = read_if_there(spark, f"{root}/versions")
+    if versions is None:
+        return {}
+    newest = versions.orderBy(F.col("version").desc(), "run").first()
+    return {name: spark.read.parquet(f"{root}/{newest['run']}/{name}") for name in newest["tables"]}
+
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
