@@ -11,18 +11,19 @@ read back.
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from shopsight.plans import cleaning, cohorts, exports, generate, loading, outliers, profile, quality, rfm, sales
+from shopsight.plans import baskets, churn, cleaning, cohorts, cube, exports, generate, history, loading, outliers, profile, quality, rfm, sales
 from shopsight.plans import purchase_intervals as intervals
 from shopsight.plans import sql as sqlq
 from shopsight.plans import customers as cust
 from shopsight.plans import products as prod
-from shopsight.session import exclusive, materialize, output_dir, publish
+from shopsight.session import exclusive, materialize, new_run, output_dir, publish, publish_together
 from shopsight.settings import Params
 from shopsight.sources.csv_drops import (
     CUSTOMER_DROPS,
@@ -32,7 +33,9 @@ from shopsight.sources.csv_drops import (
     PRODUCT_CATALOG,
     DropKind,
 )
-from shopsight.sources.tables import load_sales, read_table
+from shopsight.sources.csv_files import export_csv, load_csv, row_counts
+from shopsight.sources.schemas import TABLE_SCHEMAS
+from shopsight.sources.tables import SalesTables, load_sales, read_table
 from shopsight.streaming import orders_stream as stream
 
 _DEFAULT = Params()
@@ -694,6 +697,18 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- exports and layouts
 
 
+def _dashboard_tables(t: SalesTables, params: Params) -> dict[str, DataFrame]:
+    """The four dashboard exports of one state of the tables."""
+    metrics = materialize(cust.customer_metrics(t.customers, t.orders, params.as_of))
+    segments = materialize(rfm.rfm_segments(rfm.rfm_scores(metrics)))
+    return {
+        "cleaned_customers_export": exports.customer_export(metrics, segments),
+        "monthly_sales_export": sales.monthly_trends(t.orders),
+        "product_performance_export": prod.product_performance(t.products, t.order_items),
+        "rfm_analysis_export": rfm.rfm_summary(segments, metrics),
+    }
+
+
 def export_customers(
     spark: SparkSession,
     data_dir: str,
@@ -703,30 +718,22 @@ def export_customers(
 ) -> DataFrame:
     """Write the four dashboard snapshots under ``<output_root>/exports``, with
     ``csv_copies`` as CSV too, and return the customer export."""
-    t = load_sales(spark, data_dir)
-    metrics = materialize(cust.customer_metrics(t.customers, t.orders, params.as_of))
-    segments = materialize(rfm.rfm_segments(rfm.rfm_scores(metrics)))
-    snapshots = {
-        "cleaned_customers_export": exports.customer_export(metrics, segments),
-        "monthly_sales_export": sales.monthly_trends(t.orders),
-        "product_performance_export": prod.product_performance(t.products, t.order_items),
-        "rfm_analysis_export": rfm.rfm_summary(segments, metrics),
-    }
+    snapshots = _dashboard_tables(load_sales(spark, data_dir), params)
     written = exports.write_exports(snapshots, output_dir(spark, output_root, "exports", data_dir), csv_copies)
     return written["cleaned_customers_export"]
 
 
 def table_layout(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, buckets: int | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, buckets: int | None = None, table: str | None = None
 ) -> DataFrame:
-    """Write ``layout/orders`` (by order month) and the bucketed
-    ``layout/order_items`` table.  Returns the laid-out orders."""
+    """Write ``layout/orders`` (by order month) and the bucketed ``layout/order_items``,
+    known to the catalogue as ``table`` (by default a name of its own for each
+    folder).  Returns the laid-out orders."""
     t = load_sales(spark, data_dir)
-    exports.layout_order_items(
-        t.order_items, "order_items_by_order", output_dir(spark, output_root, "layout/order_items", data_dir), buckets
-    )
-    run = f"layout/orders/run-{uuid.uuid4().hex}"  # earlier copies stay readable
-    return exports.layout_orders(t.orders, output_dir(spark, output_root, run, data_dir))
+    items = output_dir(spark, output_root, "layout/order_items", data_dir)
+    table = table or f"order_items_by_order_{hashlib.sha1(items.encode()).hexdigest()[:12]}"
+    exports.layout_order_items(t.order_items, table, new_run(items), buckets)
+    return exports.layout_orders(t.orders, new_run(output_dir(spark, output_root, "layout/orders", data_dir)))
 
 
 def sql_query(
@@ -770,6 +777,44 @@ def generate_sales_tables(
     return written["orders"]
 
 
+def refresh_dashboards(
+    spark: SparkSession, data_dir: str, params: Params = _DEFAULT, output_root: str | None = None
+) -> DataFrame:
+    """The daily run: load the new deliveries, merge them into the tables, clean
+    the result and publish every dashboard export from that one state.  Returns
+    the monthly figures.
+
+    The exports and the cleaned tables switch together under
+    ``<output_root>/dashboards`` (``shopsight.session.current_tables`` reads them), so
+    a run that fails leaves all of the previous ones.  Without new deliveries a
+    rerun gives the same rows."""
+    t = load_sales(spark, data_dir)
+    drops = {kind.name: _ingest(spark, data_dir, kind, output_root) for kind in DROP_KINDS}
+    accounts = materialize(loading.merge_customer_drops(t.customers, drops["customers"]))
+    products = materialize(loading.merge_catalogue(t.products, drops["products"]))
+    orders = loading.merge_order_drops(t.orders, drops["orders"])
+    orders = materialize(cleaning.clean_orders(orders, accounts, params.as_of, params.min_date))
+    items = loading.merge_item_drops(t.order_items, drops["order_items"])
+    items = materialize(cleaning.clean_order_items(items, orders, products))
+    state = SalesTables(customers=accounts, products=products, orders=orders, order_items=items)
+    tables = _dashboard_tables(state, params) | {"monthly_figures": sales.kpi_trends(orders)} | vars(state)
+    return publish_together(tables, output_dir(spark, output_root, "dashboards", data_dir))["monthly_figures"]
+
+
+def csv_export_reload(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the four sales tables as headed CSV files under ``<output_root>/csv``,
+    load those files back into typed tables under ``<output_root>/from_csv``, beside
+    the number of rows in each, and return the customers."""
+    names = ("customers", "products", "shop_orders", "order_items")
+    files = output_dir(spark, output_root, "csv", data_dir)
+    with exclusive(files):
+        export_csv({name: read_table(spark, data_dir, name) for name in names}, files)
+        loaded = load_csv(spark, files, {name: TABLE_SCHEMAS[name] for name in names})
+        written = row_counts({name: read_table(spark, data_dir, name) for name in names})
+        tables = publish_together(loaded | {"rows_written": written}, output_dir(spark, output_root, "from_csv", data_dir))
+    return tables["customers"]
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -810,3 +855,35 @@ def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     rows."""
     t = load_sales(spark, data_dir)
     return prod.category_revenue_share(t.products, t.order_items, t.orders)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, buyers, units and revenue by month, country and category, with all totals."""
+    t = load_sales(spark, data_dir)
+    return cube.sales_cube(t.order_items, t.orders, t.customers, t.products)
+
+
+def customer_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Load the new customer deliveries, and publish and return every version of
+    every account with the time it was valid."""
+    drops = _ingest(spark, data_dir, CUSTOMER_DROPS, output_root)
+    versions = history.customer_history(read_table(spark, data_dir, "customers"), drops)
+    return publish(versions, output_dir(spark, output_root, "customer_history", data_dir))
+
+
+def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later loads changed each month's completed revenue."""
+    return history.revenue_revisions(load_sales(spark, data_dir).orders)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products on the same orders, with support, confidence and lift."""
+    t = load_sales(spark, data_dir)
+    return baskets.products_bought_together(t.order_items, t.products)
+
+
+def churn_prediction(spark: SparkSession, data_dir: str, params: Params = _DEFAULT, horizon: int = 90) -> DataFrame:
+    """Each buyer's probability, as of ``horizon`` days before the as-of date, of not
+    buying again within them, and whether they did."""
+    t = load_sales(spark, data_dir)
+    return churn.churn_prediction(t.orders, t.customers, params.as_of - dt.timedelta(days=horizon), horizon)

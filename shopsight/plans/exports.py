@@ -13,9 +13,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.plans.customers import CUSTOMER_METRICS_SQL
+from shopsight.plans.customers import AS_OF_SQL, CUSTOMER_METRICS_SQL
+from shopsight.plans.loading import MERGE_ORDER_DROPS_SQL
+from shopsight.plans.quality import MIN_DATE_SQL
 from shopsight.plans.rfm import RFM_SEGMENTS_SQL
+from shopsight.plans.sales import KPI_TRENDS_SQL
 from shopsight.session import publish
+from shopsight.sources.csv_drops import INGEST_CUSTOMER_DROPS_SQL
+from shopsight.sources.csv_files import export_csv
 
 # Order lines per bucket, about half a gigabyte as Parquet.
 BUCKET_ROWS = 32_000_000
@@ -52,27 +57,13 @@ FROM m LEFT JOIN s ON m.customer_id = s.customer_id
 """
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV part files, quoting fields that need it and
-    keeping leading and trailing spaces (Spark trims them by default)."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-
-
 def write_exports(snapshots: dict[str, DataFrame], root: str, csv_copies: bool = False) -> dict[str, DataFrame]:
     """Write each dashboard snapshot under ``root`` and return what was
     written.  With ``csv_copies`` each is also written as headed CSV, for
     desktop tools."""
     written = {name: publish(df, f"{root}/{name}") for name, df in snapshots.items()}
     if csv_copies:
-        for name, df in written.items():
-            write_csv(df, f"{root}/csv/{name}")
+        export_csv(written, f"{root}/csv")
     return written
 
 
@@ -86,8 +77,7 @@ def layout_orders(orders: DataFrame, path: str) -> DataFrame:
         orders.withColumn("order_month", F.date_format(F.trunc("order_date", "month"), "yyyy-MM"))
         .repartitionByRange(*by)
         .sortWithinPartitions(*by)
-        .write.mode("overwrite")
-        .partitionBy("order_month")
+        .write.partitionBy("order_month")
         .parquet(path)
     )
     return orders.sparkSession.read.parquet(path).select(*orders.columns)
@@ -112,3 +102,12 @@ def layout_order_items(items: DataFrame, table: str, path: str, buckets: int | N
 
 # Reading the laid-out orders gives back exactly the loaded rows.
 TABLE_LAYOUT_SQL = "SELECT * FROM shop_orders"
+
+# The monthly figures of the merged orders without those that cleaning removes.
+REFRESH_DASHBOARDS_SQL = f"""
+WITH merged AS ({MERGE_ORDER_DROPS_SQL}),
+accounts AS (SELECT customer_id FROM customers UNION SELECT customer_id FROM ({INGEST_CUSTOMER_DROPS_SQL})),
+cleaned AS (SELECT * FROM merged WHERE order_amount > 0 AND coalesce(order_date BETWEEN {MIN_DATE_SQL} AND {AS_OF_SQL}, TRUE)
+            AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM accounts)))
+SELECT * FROM ({KPI_TRENDS_SQL.replace("shop_orders", "cleaned")})
+"""

@@ -43,7 +43,7 @@ def work_dir(spark: SparkSession) -> str:
 
 
 # Version of the on-disk layout of job outputs, ledgers and stream state.
-OUTPUT_LAYOUT = "v4"
+OUTPUT_LAYOUT = "v5"
 
 
 def output_dir(spark: SparkSession, output_root: str | None, name: str, data_dir: str | None = None) -> str:
@@ -105,27 +105,42 @@ def current_version(spark: SparkSession, path: str, below: int | None = None) ->
     return spark.read.parquet(f"{path}/{newest['run']}") if newest else None
 
 
+def new_run(root: str) -> str:
+    """A folder name for one run's tables under ``root``."""
+    return f"{root.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
+def commit_run(spark: SparkSession, run: str, tables: list[str]) -> None:
+    """Make the written ``run`` the current one of its root, with one entry: readers
+    see the tables of one run or another, never a mix."""
+    root, _, name = run.rpartition("/")
+    entry = spark.range(1).select(F.lit(time.time_ns()).alias("version"), F.lit(name).alias("run"), F.lit(sorted(tables)).alias("tables"))
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/versions")
+
+
+def current_run(spark: SparkSession, root: str) -> tuple[str, list[str]] | None:
+    """The folder and the table names of the newest committed run, or None."""
+    versions = read_if_there(spark, f"{root.rstrip('/')}/versions")
+    newest = versions.orderBy(F.col("version").desc(), "run").first() if versions is not None else None
+    return (f"{root.rstrip('/')}/{newest['run']}", newest["tables"]) if newest else None
+
+
 def publish_together(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write several tables to a new folder under ``root`` and then switch all
-    of them with one entry, so readers see the tables of one run or another,
-    never a mix.  A run that stops before the entry changes nothing.  Returns
-    the written tables."""
+    """Write several tables and then switch all of them at once.  A run that stops
+    before that changes nothing, and earlier runs stay readable.  Returns the
+    written tables."""
     spark = next(iter(tables.values())).sparkSession
-    run = f"run-{uuid.uuid4().hex}"
+    run = new_run(root)
     for name, df in tables.items():
-        df.write.parquet(f"{root}/{run}/{name}")
-    entry = spark.range(1).select(F.lit(time.time_ns()).alias("version"), F.lit(run).alias("run"), F.lit(sorted(tables)).alias("tables"))
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/versions")
-    return {name: spark.read.schema(df.schema).parquet(f"{root}/{run}/{name}") for name, df in tables.items()}
+        df.write.parquet(f"{run}/{name}")
+    commit_run(spark, run, list(tables))
+    return {name: spark.read.schema(df.schema).parquet(f"{run}/{name}") for name, df in tables.items()}
 
 
 def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables of the newest complete run of ``publish_together`` (none yet: empty)."""
-    versions = read_if_there(spark, f"{root}/versions")
-    if versions is None:
-        return {}
-    newest = versions.orderBy(F.col("version").desc(), "run").first()
-    return {name: spark.read.parquet(f"{root}/{newest['run']}/{name}") for name in newest["tables"]}
+    found = current_run(spark, root)
+    return {name: spark.read.parquet(f"{found[0]}/{name}") for name in found[1]} if found else {}
 
 
 _LOCKS: dict[str, threading.Lock] = {}

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from shopsight import jobs
 from shopsight.plans import exports, generate, loading, sql
 from shopsight.plans.loading import reload_tables
-from shopsight.session import current_version
+from shopsight.session import current_tables, current_version
 from shopsight.sources.csv_drops import ORDER_DROPS, split_fields
+from shopsight.sources.csv_files import conform, export_csv, load_csv, read_csv, row_counts, write_csv
 from shopsight.sources.tables import load_sales, read_table
 from shopsight.streaming import orders_stream
 from tests.oracle import assert_same, duck_rows
@@ -148,8 +149,8 @@ def test_reload_rerun_replaces_tables(spark, sf, scratch):
     first = {tuple(r) for r in jobs.reload_tables(spark, sf, output_root=scratch).collect()}
     second = {tuple(r) for r in jobs.reload_tables(spark, sf, output_root=scratch).collect()}
     assert first == second
-    loaded = spark.read.parquet(f"{scratch}/reload/order_items").count()
-    assert loaded == dict(first)["order_items"]
+    tables = current_tables(spark, f"{scratch}/reload")
+    assert {name: df.count() for name, df in tables.items()} == dict(first)
 
 
 def test_clean_orders_rerun_replaces_output(spark, sf, scratch):
@@ -249,15 +250,16 @@ def test_date_types_in_outputs(spark, sf):
 
 def test_layout_copies_hold_the_same_rows(spark, sf, scratch):
     orders = read_table(spark, sf, "shop_orders")
-    copy = jobs.table_layout(spark, sf, output_root=scratch)
+    copy = jobs.table_layout(spark, sf, output_root=scratch, table="laid_out_lines")
     assert copy.exceptAll(orders).count() == 0 and orders.exceptAll(copy).count() == 0
-    items = spark.table("order_items_by_order")
+    items = spark.table("laid_out_lines")
     source = read_table(spark, sf, "order_items")
     assert items.select(*source.columns).exceptAll(source).count() == 0
     assert items.count() == source.count()
     jobs.table_layout(spark, sf, output_root=scratch)
     assert copy.count() == orders.count()
     runs = [p.path for p in os.scandir(f"{scratch}/layout/orders")]
+    assert len(runs) == 2
     months = {p.name for p in os.scandir(runs[0]) if p.is_dir()}
     assert any(m.startswith("order_month=") for m in months)
 
@@ -282,8 +284,9 @@ def test_exports_are_versions_and_csv_copies(spark, sf, scratch):
     jobs.export_customers(spark, sf, output_root=scratch)
     # The first run's rows stay readable; the newest version is the current one.
     assert first.count() == n == current_version(spark, f"{scratch}/exports/cleaned_customers_export").count()
-    folder = f"{scratch}/exports/csv/cleaned_customers_export"
-    assert spark.read.option("header", True).csv(folder).columns == first.columns
+    name = "cleaned_customers_export"
+    copy = load_csv(spark, f"{scratch}/exports/csv", {name: first.schema})[name]
+    assert copy.columns == first.columns and copy.count() == n
 
 
 def test_generate_job_writes_all_tables_at_the_given_sizes(spark, sf, scratch):
@@ -294,44 +297,37 @@ def test_generate_job_writes_all_tables_at_the_given_sizes(spark, sf, scratch):
     assert tables["order_items"].join(tables["products"], "product_id", "left_anti").count() == 0
 
 
-def test_csv_round_trip_keeps_text_and_money(spark, scratch):
-    from shopsight.sources.csv_files import conform, read_csv_table, row_counts, write_csv_table
+def test_csv_round_trip_keeps_every_value(spark, scratch):
+    # Rows made up for the test: text that CSV files often lose.
+    texts = ["O'Neil, Jr.", 'Bo "B"', '"', '""', '\\', '\\"', "a\nb", "a\r\nb", "\n", "\r", " x ", "\t", "NA", "null", "NULL", "Île 東京 😀", "00501", "#x", ",", "a,", "''", None]
+    rows = [(i, a, b, dt.date(2024, 2, 29), decimal.Decimal("-0.50"), dt.datetime(2025, 1, 2, 3, 4, 5, 6)) for i, (a, b) in enumerate(zip(texts, reversed(texts)))]
+    rows += [rows[3], (None, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "id long, a string, b string, day date, amount decimal(12,2), at timestamp_ntz")
+    export_csv({"t": df}, scratch, rows_per_file=4)
+    back = load_csv(spark, scratch, {"t": df.schema})["t"]
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    # Empty text, and only that, comes back as NULL.
+    export_csv({"t": spark.createDataFrame([(1, "")], "id long, a string")}, scratch)
+    assert [tuple(r) for r in load_csv(spark, scratch, {"t": "id long, a string"})["t"].collect()] == [(1, None)]
+    with pytest.raises(ValueError, match="no CSV files of u"):
+        load_csv(spark, scratch, {"t": df.schema, "u": df.schema})
 
-    # Rows made up for the test: leading-zero postal codes, commas, quotes,
-    # padded text and empty fields.
-    rows = [
-        (1, "Ann", "O'Neil, Jr.", " a@x.example ", None, "Canada", None, "Here", "00501", dt.date(2024, 2, 29)),
-        (2, 'Bo "B"', "Lee", None, "(555) 010-0001 x2", "France", "Île", "Paris", "02134", None),
-    ]
-    cols = "customer_id long, first_name string, last_name string, email string, phone string, country string, " \
-           "state_province string, city string, postal_code string, signup_date date"
-    df = spark.createDataFrame(rows, cols)
-    write_csv_table(df, f"{scratch}/customers_csv")
-    back = read_csv_table(spark, f"{scratch}/customers_csv", "customers")
-    assert sorted(map(tuple, back.collect())) == sorted(rows)
-    loaded = conform(back, "customers", dt.datetime(2025, 12, 31, 6, 0))
-    assert loaded.columns[-1] == "created_at" and loaded.where("created_at IS NULL").count() == 0
-    orders = spark.createDataFrame([(7, 1, dt.date(2024, 1, 2), decimal.Decimal("12.50"), None, "Completed")],
-                                   "order_id long, customer_id long, order_date date, order_amount decimal(12,2), "
-                                   "currency string, order_status string")
-    assert conform(orders, "shop_orders").first()["currency"] == "USD"
-    assert dict(map(tuple, row_counts({"customers": back, "orders": orders}).collect())) == {"customers": 2, "orders": 1}
+
+def test_conforming_fills_absent_columns_only(spark):
+    orders = spark.createDataFrame([(7, None, "x")], "order_id long, currency string, other string")
+    assert conform(orders, "shop_orders").first()["currency"] is None
+    loaded = conform(orders.drop("currency"), "shop_orders", dt.datetime(2025, 12, 31, 6, 0)).first()
+    assert loaded["currency"] == "USD" and loaded["created_at"] == dt.datetime(2025, 12, 31, 6, 0) and loaded["order_date"] is None
+    assert dict(map(tuple, row_counts({"a": orders, "b": orders.limit(0)}).collect())) == {"a": 1, "b": 0}
 
 
 def test_strict_csv_read_refuses_malformed_money(spark, scratch):
-    from shopsight.sources.csv_files import read_csv_table
-
-    path = f"{scratch}/bad_orders"
-    os.makedirs(path)
-    with open(f"{path}/orders.csv", "w") as out:
-        # A made-up file whose second row has a malformed amount.
-        out.write("order_id,customer_id,order_date,order_amount,currency,order_status\n")
-        out.write("1,2,2024-01-01,10.00,USD,Completed\n")
-        out.write("2,2,2024-01-01,$10.00,USD,Completed\n")
+    # A made-up file whose second row has a malformed amount.
+    rows = [("1", "10.00"), ("2", "$10.00")]
+    write_csv(spark.createDataFrame(rows, "order_id string, order_amount string"), f"{scratch}/orders")
+    schema = "order_id long, order_amount decimal(12,2)"
     with pytest.raises(Exception):
-        read_csv_table(spark, path, "shop_orders").collect()
-    lenient = read_csv_table(spark, path, "shop_orders", strict=False).collect()
-    assert [r["order_amount"] for r in lenient if r["_corrupt_record"] is not None] == [None]
+        read_csv(spark, f"{scratch}/orders", schema).collect()
 
 
 def test_a_load_stopped_before_its_ledger_entry_repeats_nothing(spark, scratch):
