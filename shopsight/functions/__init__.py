@@ -6,6 +6,7 @@ from shopsight.functions.money import (
     exact_mean,
     full_name,
     money,
+    money_mean,
     percent,
     ratio,
     round_half_up,
@@ -18,6 +19,7 @@ __all__ = [
     "exact_mean",
     "full_name",
     "money",
+    "money_mean",
     "month_start",
     "percent",
     "ratio",

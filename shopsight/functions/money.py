@@ -28,7 +28,8 @@ def round_half_up(c: Column | str, scale: int = 2) -> Column:
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-NULL values as an exact decimal quotient (NULL if none)."""
+    """Mean of the non-NULL values as a decimal quotient (NULL if none), for
+    results that aren't rounded to cents; for those that are, see ``money_mean``."""
     c = _col(c)
     return F.try_divide(F.sum(c), F.count(c).cast(T.DecimalType(20, 0)))
 
@@ -52,9 +53,19 @@ def percent(part: Column | str, whole: Column | str, dtype: T.DecimalType = PERC
 
 
 def ratio(num: Column | str, den: Column | str, dtype: T.DecimalType = MONEY) -> Column:
-    """``num / den`` for decimals, rounded half-up to 2 places; NULL when
-    ``den`` is 0 or NULL."""
-    return F.round(F.try_divide(_col(num), _col(den)), 2).cast(dtype)
+    """``num / den`` for operands of at most 2 places, rounded half-up to 2 places;
+    NULL when ``den`` is 0 or NULL.  Whole hundredths are divided as integers: a
+    decimal quotient keeps too few places of large sums, and would round twice."""
+    wide = T.DecimalType(34, 0)
+    a = (_col(num).cast(T.DecimalType(32, 2)) * 100).cast(wide)
+    b = F.nullif((_col(den).cast(T.DecimalType(32, 2)) * 100).cast(wide), F.lit(0).cast(wide))
+    hundredths = F.call_function("div", F.abs(a) * 200 + F.abs(b), F.abs(b) * 2)
+    return (F.when((a < 0) != (b < 0), -hundredths).otherwise(hundredths).cast(T.DecimalType(20, 0)) / F.lit(100)).cast(dtype)
+
+
+def money_mean(c: Column | str) -> Column:
+    """Mean of the non-NULL values rounded once, half-up, to cents (NULL if none)."""
+    return ratio(F.sum(_col(c)), F.count(_col(c)))
 
 
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:

@@ -766,6 +766,7 @@ def generate_sales_tables(
     t = load_sales(spark, data_dir)
     made = generate.generate_sales_tables(
         spark,
+        t,
         t.customers.count() if n_customers is None else n_customers,
         t.products.count() if n_products is None else n_products,
         t.orders.select("order_id").distinct().count() if n_orders is None else n_orders,

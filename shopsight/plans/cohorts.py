@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.functions import calendar_months, money
+from shopsight.functions import calendar_months, money, ratio
 from shopsight.plans._sql import div_half_up
 from shopsight.plans.customers import completed
 
@@ -140,10 +140,8 @@ def cohort_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
         "cohort_month",
         "customers_in_cohort",
         money("_sum").alias("total_revenue"),
-        money(F.try_divide(F.col("_sum"), F.col("_valued").cast(T.DecimalType(20, 0)))).alias("avg_order_value"),
-        money(F.try_divide(F.col("_sum"), F.col("customers_in_cohort").cast(T.DecimalType(20, 0)))).alias(
-            "revenue_per_customer"
-        ),
+        ratio("_sum", "_valued").alias("avg_order_value"),
+        ratio("_sum", "customers_in_cohort").alias("revenue_per_customer"),
     ).orderBy(F.desc_nulls_last("cohort_month"))
 
 

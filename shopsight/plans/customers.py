@@ -20,7 +20,9 @@ from shopsight.functions import (
     exact_mean,
     full_name,
     money,
+    money_mean,
     percent,
+    ratio,
     whole_years,
 )
 from shopsight.operators.components import component_labels, with_group_sizes
@@ -165,7 +167,7 @@ def top_customers_by_ltv(customers: DataFrame, orders: DataFrame, n: int = 20) -
         .agg(
             F.count(F.lit(1)).alias("order_count"),
             F.sum("order_amount").alias("_value"),
-            exact_mean("order_amount").alias("_mean"),
+            money_mean("order_amount").alias("_mean"),
             F.max("order_date").alias("last_purchase_date"),
         )
     )
@@ -176,7 +178,7 @@ def top_customers_by_ltv(customers: DataFrame, orders: DataFrame, n: int = 20) -
             full_name().alias("customer_name"),
             "order_count",
             money("_value").alias("lifetime_value"),
-            money("_mean").alias("avg_order_value"),
+            F.col("_mean").alias("avg_order_value"),
             "last_purchase_date",
         )
         .orderBy(F.desc_nulls_last("lifetime_value"), "customer_id")
@@ -223,9 +225,7 @@ def order_value_by_country(customers: DataFrame, orders: DataFrame) -> DataFrame
         .select(
             "country",
             F.col("order_count").cast("long").alias("order_count"),
-            money(F.try_divide(F.col("_value"), F.col("_valued").cast(T.DecimalType(20, 0)))).alias(
-                "avg_order_value"
-            ),
+            ratio("_value", "_valued").alias("avg_order_value"),
             money("_value").alias("total_revenue"),
         )
         .orderBy(F.desc_nulls_last("avg_order_value"))
@@ -257,7 +257,7 @@ def customer_ltv_detail(
             F.count_if(status == COMPLETED).alias("_completed"),
             F.count_if(status == "Cancelled").alias("_cancelled"),
             F.sum(F.when(status == COMPLETED, F.col("order_amount"))).alias("_value"),
-            exact_mean(F.when(status == COMPLETED, F.col("order_amount"))).alias("_mean"),
+            money_mean(F.when(status == COMPLETED, F.col("order_amount"))).alias("_mean"),
             F.max("order_date").alias("last_purchase"),
         )
     )
@@ -272,7 +272,7 @@ def customer_ltv_detail(
             F.coalesce(F.col("_completed"), F.lit(0)).cast("long").alias("completed_orders"),
             F.coalesce(F.col("_cancelled"), F.lit(0)).cast("long").alias("cancelled_orders"),
             money(F.coalesce(F.col("_value"), F.lit(0))).alias("ltv"),
-            money("_mean").alias("avg_order_value"),
+            F.col("_mean").alias("avg_order_value"),
             "last_purchase",
             days_between("last_purchase", as_of).alias("days_since_purchase"),
         )
@@ -368,7 +368,7 @@ def ltv_segments(metrics: DataFrame, bounds: tuple[int, ...] = (500, 1000, 2000,
         banded.groupBy("ltv_segment")
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            exact_mean(v).alias("_mean"),
+            money_mean(v).alias("_mean"),
             F.sum(v).alias("_sum"),
         )
         .crossJoin(F.broadcast(total))
@@ -376,7 +376,7 @@ def ltv_segments(metrics: DataFrame, bounds: tuple[int, ...] = (500, 1000, 2000,
             "ltv_segment",
             "customers",
             percent("customers", "_total").alias("percentage"),
-            money("_mean").alias("avg_ltv"),
+            F.col("_mean").alias("avg_ltv"),
             money("_sum").alias("total_revenue"),
         )
         .orderBy(F.desc("avg_ltv"))
@@ -405,8 +405,8 @@ def ltv_distribution(metrics: DataFrame, bounds: tuple[int, ...] = (500, 1000, 2
     return (
         metrics.select(_band(v, bounds, bucket_labels(bounds)).alias("ltv_bucket"), v)
         .groupBy("ltv_bucket")
-        .agg(F.count(F.lit(1)).alias("customer_count"), exact_mean(v).alias("_mean"))
-        .select("ltv_bucket", "customer_count", money("_mean").alias("avg_ltv"))
+        .agg(F.count(F.lit(1)).alias("customer_count"), money_mean(v).alias("_mean"))
+        .select("ltv_bucket", "customer_count", F.col("_mean").alias("avg_ltv"))
     )
 
 
@@ -501,12 +501,12 @@ def summary_metrics(
     m = metrics.agg(
         F.count_if(F.col("days_since_last_purchase") <= active_days).alias("active"),
         F.sum("customer_lifetime_value").alias("revenue"),
-        exact_mean("customer_lifetime_value").alias("avg_ltv"),
+        money_mean("customer_lifetime_value").alias("avg_ltv"),
     )
     c = customers.agg(F.count_distinct("customer_id").alias("total"))
     o = completed(orders).agg(
         F.count(F.lit(1)).alias("orders"),
-        exact_mean("order_amount").alias("aov"),
+        money_mean("order_amount").alias("aov"),
     )
 
     def text(col: str) -> F.Column:

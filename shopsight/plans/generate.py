@@ -5,10 +5,11 @@ Every random draw is a pure function of (seed, row id, column name) through
 executor computes a row: a lost task recomputes exactly the same rows.
 Rows come from ``spark.range``; nothing is built on the driver.
 
-The rules follow the shop's own generator: five equally likely countries,
-a blank state for about 30% of accounts, prices uniform in [10, 500) with
-cost 30-70% of price, orders uniform over 2022-2025 with 1-5 lines each,
-quantities 1-3 at list price, and 5% of orders cancelled.
+Countries, categories and subcategories are drawn from those of given tables.
+The rest follows fixed rules: all countries are equally likely, about 30% of
+accounts have no state, prices are uniform in [10, 500) with cost 30-70% of price,
+orders are uniform over 2022-2025 with 1-5 lines each, quantities are 1-3 at list
+price, and 5% of orders are cancelled.
 """
 
 from __future__ import annotations
@@ -21,23 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsight.operators.ranking import with_global_row_number
+from shopsight.sources.tables import SalesTables
 
-# Countries, categories and subcategories of the shop's catalogue.
-COUNTRIES = ["United States", "Canada", "United Kingdom", "Germany", "France"]
-CATEGORIES = {
-    "Electronics": ["Laptops", "Phones", "Tablets", "Headphones", "Cameras"],
-    "Apparel": ["Shirts", "Pants", "Shoes", "Jackets", "Accessories"],
-    "Home & Garden": ["Furniture", "Decor", "Kitchen", "Garden", "Bedding"],
-    "Sports": ["Fitness", "Outdoor", "Team Sports", "Water Sports", "Cycling"],
-    "Books": ["Fiction", "Non-Fiction", "Science", "History", "Children"],
-}
 # Syllables that compose invented names.
 SYLLABLES = ["an", "bel", "cor", "da", "el", "fen", "gar", "hal", "is", "jor", "ka", "lin", "mar", "nor", "os"]
 
-SIGNUP_START = dt.date(2021, 1, 1)
-SIGNUP_DAYS = (dt.date(2025, 12, 31) - SIGNUP_START).days + 1
-ORDER_START = dt.date(2022, 1, 1)
-ORDER_DAYS = (dt.date(2025, 12, 31) - ORDER_START).days + 1
+# Accounts, products and orders are from these days.
+FIRST_DAY = dt.date(2022, 1, 1)
+DAYS = (dt.date(2025, 12, 31) - FIRST_DAY).days + 1
+# Values that fewer of the rows have are taken for slips.
+LEAST_SHARE = 0.01
+
+
+def common_values(df: DataFrame, *columns: str) -> list[tuple[str, ...]]:
+    """What at least LEAST_SHARE of the rows hold in ``columns``, so 100 values at most."""
+    held = df.dropna(subset=list(columns)).groupBy(*columns).count()
+    return [tuple(r)[:-1] for r in held.where(F.col("count") >= LEAST_SHARE * df.count()).orderBy(*columns).collect()]
 
 
 def _u(seed: int, key: Column, name: str) -> Column:
@@ -46,7 +46,9 @@ def _u(seed: int, key: Column, name: str) -> Column:
     return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
 
 
-def _pick(seed: int, key: Column, name: str, values: list[str]) -> Column:
+def _pick(seed: int, key: Column, name: str, values: list) -> Column:
+    if not values:
+        return F.lit(None).cast("string")
     idx = F.floor(_u(seed, key, name) * len(values)).cast("int") + 1
     return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
 
@@ -56,6 +58,10 @@ def _name(seed: int, key: Column, name: str) -> Column:
     return F.initcap(F.concat(*parts))
 
 
+def _day(seed: int, key: Column, name: str) -> Column:
+    return F.date_add(F.lit(FIRST_DAY), F.floor(_u(seed, key, name) * DAYS).cast("int"))
+
+
 @dataclass(frozen=True)
 class GeneratedTables:
     customers: DataFrame
@@ -64,7 +70,7 @@ class GeneratedTables:
     order_items: DataFrame
 
 
-def generate_customers(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+def generate_customers(spark: SparkSession, n: int, countries: list[str], seed: int = 42) -> DataFrame:
     """``n`` accounts with ids 1..n."""
     ids = spark.range(1, n + 1).select(F.col("id").alias("customer_id"))
     k = F.col("customer_id")
@@ -77,24 +83,28 @@ def generate_customers(spark: SparkSession, n: int, seed: int = 42) -> DataFrame
         last.alias("last_name"),
         F.lower(F.concat(first, F.lit("."), last, F.lit("@example.com"))).alias("email"),
         F.substring(phone, 1, 15).alias("phone"),
-        _pick(seed, k, "country", COUNTRIES).alias("country"),
+        _pick(seed, k, "country", countries).alias("country"),
         F.when(_u(seed, k, "state") < 0.3, F.lit(None)).otherwise(_name(seed, k, "st")).alias("state_province"),
         _name(seed, k, "city").alias("city"),
         F.lpad(F.floor(_u(seed, k, "zip") * 100000).cast("string"), 5, "0").alias("postal_code"),
-        F.date_add(F.lit(SIGNUP_START), F.floor(_u(seed, k, "signup") * SIGNUP_DAYS).cast("int")).alias("signup_date"),
+        _day(seed, k, "signup").alias("signup_date"),
         F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
     )
 
 
-def generate_products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
-    """``n // 5`` products in each of the five categories (ids 1..)."""
-    per = max(1, n // len(CATEGORIES))
-    cats = list(CATEGORIES)
-    ids = spark.range(1, per * len(cats) + 1).select(F.col("id").alias("product_id"))
+def generate_products(spark: SparkSession, n: int, kinds: list[tuple[str, str]], seed: int = 42) -> DataFrame:
+    """Products with ids from 1, as many in each category of ``kinds`` (category,
+    subcategory), and ``n`` in all, less what doesn't divide."""
+    held: dict[str, list[str]] = {}
+    for category, subcategory in kinds:
+        held.setdefault(category, []).append(subcategory)
+    held = held or {None: []}
+    per = max(1, n // len(held))
     k = F.col("product_id")
-    cat = F.element_at(F.array(*[F.lit(c) for c in cats]), ((k - 1) / per).cast("int") + 1)
-    sub_table = F.create_map(*[x for c in cats for x in (F.lit(c), F.array(*[F.lit(s) for s in CATEGORIES[c]]))])
-    sub = F.element_at(F.element_at(sub_table, cat), F.floor(_u(seed, k, "sub") * 5).cast("int") + 1)
+    ids = spark.range(1, per * len(held) + 1).select(F.col("id").alias("product_id"))
+    place = F.floor((k - 1) / per).cast("int") + 1
+    cat = F.element_at(F.array(*[F.lit(c) for c in held]), place)
+    sub = F.element_at(F.array(*[_pick(seed, k, "sub", subs) for subs in held.values()]), place)
     price = (F.lit(10) + _u(seed, k, "price") * 490).cast(T.DecimalType(10, 2))
     cost = (price * (F.lit(0.3) + _u(seed, k, "cost") * 0.4)).cast(T.DecimalType(10, 2))
     return ids.select(
@@ -105,7 +115,7 @@ def generate_products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
         price.alias("price"),
         cost.alias("cost"),
         F.substring(F.concat(_name(seed, k, "sup"), F.lit(" Supply")), 1, 30).alias("supplier"),
-        F.date_add(F.lit(dt.date(2020, 1, 1)), F.floor(_u(seed, k, "launch") * 2190).cast("int")).alias("launch_date"),
+        _day(seed, k, "launch").alias("launch_date"),
         F.lit("Active").alias("status"),
         F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
     )
@@ -149,7 +159,7 @@ def generate_orders(
     heads = orders.select(
         "order_id",
         (F.floor(_u(seed, k, "customer") * n_customers).cast("long") + 1).alias("customer_id"),
-        F.date_add(F.lit(ORDER_START), F.floor(_u(seed, k, "date") * ORDER_DAYS).cast("int")).alias("order_date"),
+        _day(seed, k, "date").alias("order_date"),
         F.lit("USD").alias("currency"),
         F.when(_u(seed, k, "status") < 0.05, "Cancelled").otherwise("Completed").alias("order_status"),
         F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
@@ -161,10 +171,11 @@ def generate_orders(
 
 
 def generate_sales_tables(
-    spark: SparkSession, n_customers: int, n_products: int, n_orders: int, seed: int = 42
+    spark: SparkSession, like: SalesTables, n_customers: int, n_products: int, n_orders: int, seed: int = 42
 ) -> GeneratedTables:
-    """All four tables at the given sizes."""
-    customers = generate_customers(spark, n_customers, seed)
-    products = generate_products(spark, n_products, seed)
+    """All four tables at the given sizes, with the countries and categories of ``like``."""
+    countries = [country for (country,) in common_values(like.customers, "country")]
+    customers = generate_customers(spark, n_customers, countries, seed)
+    products = generate_products(spark, n_products, common_values(like.products, "category", "subcategory"), seed)
     orders, items = generate_orders(spark, products, n_orders, n_customers, seed)
     return GeneratedTables(customers, products, orders, items)

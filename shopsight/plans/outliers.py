@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.functions import exact_mean, money
+from shopsight.functions import money, money_mean
 from shopsight.operators.quantiles import exact_percentiles
 from shopsight.plans._sql import div_half_up
 from shopsight.plans.customers import completed
@@ -117,7 +117,7 @@ def order_value_stats(orders: DataFrame) -> DataFrame:
     return done.agg(
         F.min(amount).alias("min_order"),
         F.max(amount).alias("max_order"),
-        money(exact_mean(amount)).alias("avg_order"),
+        money_mean(amount).alias("avg_order"),
         F.lit(med).cast("double").alias("median_order"),
         F.lit(q1).cast("double").alias("q1_order"),
         F.lit(q3).cast("double").alias("q3_order"),

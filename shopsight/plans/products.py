@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.functions import COMPLETED, exact_mean, money
+from shopsight.functions import COMPLETED, exact_mean, money, money_mean
 from shopsight.plans._sql import div_half_up
 
 PERCENT_PRICE = T.DecimalType(9, 2)
@@ -29,6 +29,7 @@ def _per_product(items: DataFrame) -> DataFrame:
             F.count_distinct("order_id").alias("_orders"),
             F.sum("quantity").alias("_units"),
             exact_mean("unit_price").alias("_mean_price"),
+            money_mean("unit_price").alias("_avg_price"),
             F.sum("unit_price").alias("_price_sum"),
             F.count("unit_price").alias("_price_n"),
             F.sum("line_total").alias("_revenue"),
@@ -195,7 +196,7 @@ def category_sales(products: DataFrame, items: DataFrame) -> DataFrame:
             F.count_distinct("order_id").alias("orders"),
             F.sum("quantity").cast("long").alias("units_sold"),
             money(F.sum("line_total")).alias("revenue"),
-            money(exact_mean("unit_price")).alias("avg_price"),
+            money_mean("unit_price").alias("avg_price"),
         )
     )
     categories = catalogue.select("category").distinct()
@@ -231,7 +232,7 @@ def top_products_by_revenue(products: DataFrame, items: DataFrame, n: int = 20)
             "category",
             F.col("_orders").alias("orders"),
             F.col("_units").cast("long").alias("units_sold"),
-            money("_mean_price").alias("avg_price"),
+            F.col("_avg_price").alias("avg_price"),
             money("_revenue").alias("total_revenue"),
         )
         .orderBy(F.desc_nulls_last("total_revenue"), "product_id")
@@ -307,7 +308,7 @@ def products_by_category(products: DataFrame) -> DataFrame:
         products.groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("product_count"),
-            money(exact_mean("price")).alias("avg_price"),
+            money_mean("price").alias("avg_price"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
         )

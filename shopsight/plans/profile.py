@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.functions import COMPLETED, exact_mean, money, percent
+from shopsight.functions import COMPLETED, money, money_mean, percent, ratio
 from shopsight.operators.quantiles import exact_percentiles
 from shopsight.plans._sql import div_half_up, pct_half_up
 from shopsight.sources.tables import SalesTables
@@ -200,14 +200,14 @@ def profile_revenue(orders: DataFrame) -> DataFrame:
     done = F.when(status == COMPLETED, F.col("order_amount"))
     agg = orders.agg(
         F.sum(done).alias("_sum"),
-        exact_mean(done).alias("_mean"),
+        money_mean(done).alias("_mean"),
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(status == COMPLETED).alias("completed_orders"),
         F.count_if(status == "Cancelled").alias("cancelled_orders"),
     )
     return agg.select(
         money(F.coalesce(F.col("_sum"), F.lit(0))).alias("total_revenue"),
-        money("_mean").alias("avg_order_value"),
+        F.col("_mean").alias("avg_order_value"),
         "total_orders",
         "completed_orders",
         "cancelled_orders",
@@ -245,9 +245,7 @@ def profile_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
         "total_customers",
         "with_orders",
         (F.col("total_customers") - F.col("with_orders")).alias("without_orders"),
-        money(F.try_divide(F.col("_rows").cast(T.DecimalType(20, 0)), F.col("with_orders").cast(T.DecimalType(20, 0)))).alias(
-            "avg_orders"
-        ),
+        ratio("_rows", "with_orders").alias("avg_orders"),
         F.col("max_orders").cast("long").alias("max_orders"),
     )
 

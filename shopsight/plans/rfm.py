@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.functions import exact_mean, money, percent
+from shopsight.functions import money, money_mean, percent
 from shopsight.operators.ranking import SortKey, with_ntiles
 from shopsight.plans._sql import div_half_up, pct_half_up
 from shopsight.plans.customers import CUSTOMER_METRICS_SQL
@@ -114,13 +114,13 @@ def _segment_value(segments: DataFrame, metrics: DataFrame, distinct: bool) -> D
     total = segments.agg(F.count(F.lit(1)).alias("_total"))
     return (
         joined.groupBy("rfm_segment")
-        .agg(count.alias("customer_count"), exact_mean(v).alias("_mean"), F.max(v).alias("_max"), F.min(v).alias("_min"))
+        .agg(count.alias("customer_count"), money_mean(v).alias("_mean"), F.max(v).alias("_max"), F.min(v).alias("_min"))
         .crossJoin(F.broadcast(total))
         .select(
             "rfm_segment",
             "customer_count",
             percent("customer_count", "_total").alias("percentage"),
-            money("_mean").alias("avg_ltv"),
+            F.col("_mean").alias("avg_ltv"),
             money("_max").alias("max_ltv"),
             money("_min").alias("min_ltv"),
         )

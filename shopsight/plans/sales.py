@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.functions import COMPLETED, exact_mean, money, percent, ratio
+from shopsight.functions import COMPLETED, exact_mean, money, money_mean, percent, ratio
 from shopsight.plans._sql import div_half_up, pct_half_up
 from shopsight.plans.customers import completed
 
@@ -28,7 +28,7 @@ def order_status_distribution(orders: DataFrame) -> DataFrame:
         orders.groupBy("order_status")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
-            exact_mean("order_amount").alias("_mean"),
+            money_mean("order_amount").alias("_mean"),
             F.sum("order_amount").alias("_sum"),
         )
         .crossJoin(F.broadcast(total))
@@ -36,7 +36,7 @@ def order_status_distribution(orders: DataFrame) -> DataFrame:
             "order_status",
             "order_count",
             percent("order_count", "_total").alias("percentage"),
-            money("_mean").alias("avg_order_value"),
+            F.col("_mean").alias("avg_order_value"),
             money("_sum").alias("total_revenue"),
         )
         .orderBy(F.desc("order_count"))
@@ -60,12 +60,12 @@ def daily_order_volume(orders: DataFrame, n: int = 10) -> DataFrame:
         .groupBy("order_date")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            exact_mean("order_amount").alias("_mean"),
+            money_mean("order_amount").alias("_mean"),
             F.sum("order_amount").alias("_sum"),
         )
         .orderBy(F.desc_nulls_first("order_date"))
         .limit(n)
-        .select("order_date", "orders", money("_mean").alias("avg_amount"), money("_sum").alias("daily_revenue"))
+        .select("order_date", "orders", F.col("_mean").alias("avg_amount"), money("_sum").alias("daily_revenue"))
     )
 
 
@@ -128,7 +128,7 @@ def _monthly_exact(orders: DataFrame) -> DataFrame:
             F.count_distinct("customer_id").alias("active_customers"),
             F.count_distinct("order_id").alias("orders"),
             F.sum("order_amount").alias("_sum"),
-            exact_mean("order_amount").alias("_mean"),
+            money_mean("order_amount").alias("_mean"),
         )
     )
 
@@ -141,7 +141,7 @@ def monthly_trends(orders: DataFrame) -> DataFrame:
             "month",
             F.col("orders").alias("order_count"),
             money("_sum").alias("revenue"),
-            money("_mean").alias("avg_order_value"),
+            F.col("_mean").alias("avg_order_value"),
         )
         .orderBy("month")
     )
@@ -165,7 +165,7 @@ def kpi_trends(orders: DataFrame) -> DataFrame:
             "active_customers",
             "orders",
             money("_sum").alias("revenue"),
-            money("_mean").alias("avg_order_value"),
+            F.col("_mean").alias("avg_order_value"),
             ratio("_sum", "active_customers").alias("revenue_per_customer"),
         )
         .orderBy("month")
@@ -235,9 +235,9 @@ def year_month_sales(orders: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("orders"),
             F.sum("order_amount").alias("_sum"),
-            exact_mean("order_amount").alias("_mean"),
+            money_mean("order_amount").alias("_mean"),
         )
-        .select("year", "month", "orders", money("_sum").alias("revenue"), money("_mean").alias("avg_order_value"))
+        .select("year", "month", "orders", money("_sum").alias("revenue"), F.col("_mean").alias("avg_order_value"))
         .orderBy(F.desc("year"), "month")
     )
 
@@ -319,7 +319,7 @@ def executive_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     o = orders.agg(
         F.count_distinct(F.when(status == COMPLETED, F.col("customer_id"))).alias("customers_with_purchases"),
         F.sum(done_amount).alias("_sum"),
-        exact_mean(done_amount).alias("_mean"),
+        money_mean(done_amount).alias("_mean"),
         F.count_if(status == COMPLETED).alias("total_completed_orders"),
         F.count_if(status == "Cancelled").alias("total_cancelled_orders"),
         F.count(F.lit(1)).alias("_rows"),
@@ -329,7 +329,7 @@ def executive_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
         "total_customers",
         "customers_with_purchases",
         money("_sum").alias("total_revenue"),
-        money("_mean").alias("avg_order_value"),
+        F.col("_mean").alias("avg_order_value"),
         "total_completed_orders",
         "total_cancelled_orders",
         percent("total_cancelled_orders", "_rows").alias("cancellation_rate"),
@@ -381,7 +381,7 @@ def sales_by_country(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("order_id").alias("orders"),
         money(F.sum("_sum")).alias("revenue"),
-        money(F.try_divide(F.sum("_sum"), F.sum("_valued").cast(T.DecimalType(20, 0)))).alias("avg_order_value"),
+        ratio(F.sum("_sum"), F.sum("_valued")).alias("avg_order_value"),
     )
 
 

@@ -77,8 +77,9 @@ def test_profile_preview_against_rows(spark, sf):
     assert texts["created_at"] == stamp
 
 
-def test_generated_tables_are_consistent(spark):
-    tables = generate.generate_sales_tables(spark, n_customers=300, n_products=60, n_orders=500, seed=5)
+def test_generated_tables_are_consistent(spark, sf):
+    like = load_sales(spark, sf)
+    tables = generate.generate_sales_tables(spark, like, n_customers=300, n_products=60, n_orders=500, seed=5)
     orders, items = tables.orders, tables.order_items
     assert tables.customers.count() == 300 and tables.products.count() == 60 and orders.count() == 500
     assert items.select("order_item_id").distinct().count() == items.count()
@@ -90,7 +91,7 @@ def test_generated_tables_are_consistent(spark):
     assert per_order.where("count < 1 OR count > 5").count() == 0
     assert orders.where((F.col("order_date") < "2022-01-01") | (F.col("order_date") > "2025-12-31")).count() == 0
     # The same seed gives the same rows under a different partitioning.
-    again = generate.generate_sales_tables(spark, 300, 60, 500, seed=5).orders.repartition(7)
+    again = generate.generate_sales_tables(spark, like, 300, 60, 500, seed=5).orders.repartition(7)
     assert orders.drop("created_at").exceptAll(again.drop("created_at")).count() == 0
 
 

@@ -4,6 +4,7 @@ build (with ties, NULLs and one value that holds a third of the rows)."""
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import random
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shopsight.functions import ratio
 from shopsight.operators.components import component_labels, connected_components, with_group_sizes
 from shopsight.operators.quantiles import exact_percentiles
 from shopsight.operators.ranking import SortKey, with_global_row_number, with_ntiles
@@ -162,3 +164,10 @@ def test_load_time_order_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [(r["customer_id"], r["created_at"]) for r in changes] == [(1, stamps[1])]
+
+
+def test_means_of_millions_of_values_round_once(spark):
+    # 10000.00 / 2000001 is just under half a cent.
+    for total, n, mean in [("10000.00", 2_000_001, "0.00"), ("10000.00", 2_000_000, "0.01"), ("-10000.00", 2_000_000, "-0.01"), ("99999999999.99", 3, "33333333333.33"), ("1.00", 0, None)]:
+        row = spark.range(1).select(ratio(F.lit(total).cast("decimal(32,2)"), F.lit(n)).alias("mean")).first()
+        assert row["mean"] == (mean and decimal.Decimal(mean))
