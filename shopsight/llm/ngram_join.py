@@ -2,14 +2,15 @@
 
 Under any fixed order of all shingles, two sets with a Jaccard similarity of at
 least t share a shingle among the first n - ceil(t * n) + 1 of each.  Candidates
-are found under one order.  They must pass the same test under further orders, and
-bitmaps of the sets must leave it possible, before the sets are compared in full.
+are found under one order.  They must share one under each further order too, and
+bitmaps of the sets must leave it possible, before any text is fetched and the sets
+are compared in full.
 
 The first order puts common shingles last: passages that many documents share
 would otherwise pair them all.  Which shingles are common is counted over all
-documents in 2^32 hashed counters; only the fullest ones, up to a fixed number,
-are sent to every task.  Any such list gives right results, a fitting one gives
-short candidate lists.
+documents in 2^32 hashed counters, where a task passes on what it has met before;
+only the fullest ones, up to a fixed number, are sent to every task.  Any such list
+gives right results, a fitting one gives short candidate lists.
 
 Groups are what links join, so a document need not be compared with all others of
 its group: each candidate list is first compared with one of its members, and
@@ -33,7 +34,11 @@ from shopsight.session import materialize
 SIMILAR_PERCENT = 80
 MORE_ORDERS = (1, 2)
 COMMON_FROM = 32
+#: Characters of text whose shingles are held at once.
+RUN_CHARS = 1_000_000
 MOST_COMMON = 1_000_000
+#: Shingles that one group of rows holds, about.
+GROUP_SHINGLES = 2_000_000
 
 
 def prefix_length(n: int, percent: int = SIMILAR_PERCENT) -> int:
@@ -48,13 +53,27 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """The set as bits of a table with at least four places per shingle."""
-    size = 1 << max(6, int(4 * len(shingles) - 1).bit_length())
+    """The set as bits of a table with at least two places per shingle."""
+    size = 1 << max(6, int(2 * len(shingles) - 1).bit_length())
     bits = np.zeros(size, dtype=bool)
     bits[(mixed(shingles, 5) & np.uint64(size - 1)).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little")
 
 
+def first_parts(shingles: np.ndarray, percent: int = SIMILAR_PERCENT) -> np.ndarray:
+    """What must be searched of a set under each further order, a row per order,
+    with 16 bits of each shingle."""
+    n = prefix_length(len(shingles), percent)
+    ranks = (mixed(shingles, order) for order in MORE_ORDERS)
+    return np.stack([np.partition(r, n - 1)[:n].astype(np.uint16) for r in ranks])
+
+
+def share_first_parts(parts_a: bytes, parts_b: bytes) -> bool:
+    """False if under some further order two sets share nothing of what must be searched."""
+    a, b = (np.frombuffer(p, np.uint16).reshape(len(MORE_ORDERS), -1) for p in (parts_a, parts_b))
+    return all(np.isin(x, y).any() for x, y in zip(a, b))
+
+
 def may_be_similar(bits_a: bytes, n_a: int, bits_b: bytes, n_b: int, percent: int = SIMILAR_PERCENT) -> bool:
     """False if the bitmaps prove that the sets aren't similar: shared shingles
     share their places, and no more can hide in one place than the set has
@@ -68,20 +87,20 @@ def may_be_similar(bits_a: bytes, n_a: int, bits_b: bytes, n_b: int, percent: in
     return 100 * most >= percent * (n_a + n_b - most)
 
 
-def set_facts(text: Column) -> Column:
-    """(n_shingles, vertex, bits): the set's size, key and bitmap; an empty set
-    has neither key nor bitmap."""
+def set_facts(text: Column, percent: int = SIMILAR_PERCENT) -> Column:
+    """(n_shingles, vertex, bits, parts): the set's size, key, bitmap and first
+    parts; an empty set has its size only."""
 
-    @F.pandas_udf("n_shingles long, vertex long, bits binary")
+    @F.pandas_udf("n_shingles long, vertex long, bits binary, parts binary")
     def facts(texts: pd.Series) -> pd.DataFrame:
         rows = [
-            (len(s), set_key(s), bitmap(s).tobytes()) if len(s) else (0, None, None)
-            for run in slices(texts.tolist())
+            (len(s), set_key(s), bitmap(s).tobytes(), first_parts(s, percent).tobytes()) if len(s) else (0, None, None, None)
+            for run in slices(texts.tolist(), RUN_CHARS)
             for s in shingle_sets(run)
         ]
-        counts, keys, bits = zip(*rows) if rows else ((), (), ())
+        counts, keys, bits, parts = zip(*rows) if rows else ((), (), (), ())
         # Int64 from the start: a column of floats would round the keys.
-        return pd.DataFrame({"n_shingles": counts, "vertex": pd.array(keys, dtype="Int64"), "bits": bits})
+        return pd.DataFrame({"n_shingles": counts, "vertex": pd.array(keys, dtype="Int64"), "bits": bits, "parts": parts})
 
     return facts(text)
 
@@ -94,21 +113,29 @@ def dealt(values: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
     return [(b, slice(a, z)) for b, (a, z) in enumerate(zip(edges, edges[1:])) if a < z]
 
 
-def common_shingles(docs: DataFrame, buckets: int, percent: int) -> np.ndarray:
+def common_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
     """The sorted 32-bit hashes of the shingles in the most documents, in at least
     COMMON_FROM of them; MOST_COMMON hashes at most."""
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Most shingles occur once.  A task passes a hash on from its second document on; should
+        # two hashes share a place here, one more is passed on.
+        met = np.zeros(1 << 26, dtype=bool)
         for frame in frames:
-            for run in slices(frame["text"].tolist()):
+            for run in slices(frame["text"].tolist(), RUN_CHARS):
                 every = [s >> np.uint64(32) for s in shingle_sets(run) if len(s)]
                 if every:
                     codes, times = np.unique(np.concatenate(every).astype(np.uint32), return_counts=True)
+                    place = codes >> np.uint32(6)
+                    again = met[place] | (times > 1)
+                    met[place] = True
+                    codes, times = codes[again], times[again]
                     rows = [
                         (b, codes[at].tobytes(), times[at].astype("<u4").tobytes() if times[at].max() > 1 else b"")
                         for b, at in dealt(codes, buckets)
                     ]
-                    yield pd.DataFrame(rows, columns=["bucket", "codes", "times"])
+                    if rows:
+                        yield pd.DataFrame(rows, columns=["bucket", "codes", "times"])
 
     def totals(group: pd.DataFrame) -> pd.DataFrame:
         codes = np.concatenate([np.frombuffer(c, np.uint32) for c in group["codes"]])
@@ -136,7 +163,7 @@ def candidate_lists(docs: DataFrame, common: np.ndarray, buckets: int, percent:
     def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turn = 0
         for frame in frames:
-            for run in slices(frame["text"].tolist()):
+            for run in slices(frame["text"].tolist(), RUN_CHARS):
                 tokens, owners, often, places = [], [], [], []
                 for key, shingles in {set_key(s): s for s in shingle_sets(run) if len(s)}.items():
                     codes = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -179,28 +206,25 @@ def candidate_lists(docs: DataFrame, common: np.ndarray, buckets: int, percent:
 
 
 def are_similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILAR_PERCENT) -> bool:
-    """Whether 100 * intersection >= percent * union, after the cheaper tests
-    on sizes and on the searched parts under further orders."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    for order in MORE_ORDERS:
-        x, y = (np.sort(mixed(s, order))[: prefix_length(len(s), percent)] for s in (a, b))
-        if not len(np.intersect1d(x, y, assume_unique=True)):
-            return False
+    """Whether 100 * intersection >= percent * union."""
     both = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) that their bitmaps don't rule out, with the
-    keys of a text of each."""
+    """The ``pairs`` (a, b) that neither the further orders nor their bitmaps
+    rule out, with the keys of a text of each."""
 
     @F.pandas_udf("boolean")
-    def maybe(bits_a: pd.Series, n_a: pd.Series, bits_b: pd.Series, n_b: pd.Series) -> pd.Series:
-        return pd.Series([may_be_similar(*row, percent) for row in zip(bits_a, n_a, bits_b, n_b)], dtype=bool)
+    def maybe(bits_a: pd.Series, n_a: pd.Series, parts_a: pd.Series, bits_b: pd.Series, n_b: pd.Series, parts_b: pd.Series) -> pd.Series:
+        found = [
+            share_first_parts(pa, pb) and may_be_similar(xa, na, xb, nb, percent)
+            for xa, na, pa, xb, nb, pb in zip(bits_a, n_a, parts_a, bits_b, n_b, parts_b)
+        ]
+        return pd.Series(found, dtype=bool)
 
     a, b = (sets.select(*[F.col(c).alias(f"{c}_{x}") for c in sets.columns]).withColumnRenamed(f"vertex_{x}", x) for x in "ab")
-    left = pairs.join(a, "a").join(b, "b").where(maybe("bits_a", "n_a", "bits_b", "n_b"))
+    left = pairs.join(a, "a").join(b, "b").where(maybe("bits_a", "n_a", "parts_a", "bits_b", "n_b", "parts_b"))
     return left.select("a", "b", "text_key_a", "text_key_b")
 
 
@@ -228,16 +252,17 @@ def with_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(doc_id, text_key, n_shingles, component) for every row of ``docs``
     (doc_id, text).  Rows of one component are joined by links; documents without
     words have no component.  text_key is ``xxhash64(text)``."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     facts = materialize(
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), set_facts(F.col("text")).alias("f")).select(
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), set_facts(F.col("text"), percent).alias("f")).select(
             "doc_id", "text_key", "f.*"
         )
     )
-    one = F.min_by(F.struct("n_shingles", "bits", "text_key"), "text_key")
+    one = F.min_by(F.struct("n_shingles", "bits", "parts", "text_key"), "text_key")
     sets = facts.where("vertex is not null").groupBy("vertex").agg(one.alias("s"))
-    sets = materialize(sets.select("vertex", F.col("s.n_shingles").alias("n"), "s.bits", "s.text_key"))
-    common = common_shingles(docs, buckets, percent)
+    sets = materialize(sets.select("vertex", F.col("s.n_shingles").alias("n"), "s.bits", "s.parts", "s.text_key"))
+    shingles = facts.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-shingles // GROUP_SHINGLES))
+    common = common_shingles(docs, buckets)
     lists = materialize(candidate_lists(docs, common, buckets, percent))
 
     # First each list's sets against its hub: the one with the most company in

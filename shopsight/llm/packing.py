@@ -13,7 +13,9 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,17 @@ from shopsight.llm.columns import table
 from shopsight.llm.tokens import shared_word_encoder, vocabulary_path
 
 END_OF_TEXT = 1
-DOCS_PER_BATCH = 256
+#: Text encoded at once, in bytes; a longer text is a slice of its own.
+SLICE_BYTES = 1 << 22
+
+
+def byte_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices with about ``size`` bytes of text."""
+    held = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).cumsum(dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(held // size)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+        if start < end:
+            yield batch.slice(start, end - start)
 
 
 def binary_lengths(n: int, longest: int) -> list[int]:
@@ -46,22 +58,21 @@ def packed_sequences(
     columns = ["start", "length", "ids_crc32", "doc_tokens", *(["token_ids"] if with_ids else [])]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared_word_encoder(vocabulary)
-        end = end_id.to_bytes(4, "little")
+        encoder = shared_word_encoder(vocabulary, end_id)
         for batch in batches:
-            for at in range(0, len(batch), DOCS_PER_BATCH):
-                part = batch.slice(at, DOCS_PER_BATCH)
-                owners, rows = [], []
-                for i, text in enumerate(part["text"]):
-                    data = encode(text.as_py()) + end
-                    total, start = len(data) // 4, 0
+            for part in byte_slices(batch):
+                ids, ends = encoder.encode(part["text"])
+                data, begin, owners, rows = memoryview(ids.tobytes()), 0, [], []
+                for i, end in enumerate(ends.tolist()):
+                    total, start = end - begin, 0
                     for length in binary_lengths(total, longest):
-                        piece = data[4 * start : 4 * (start + length)]
+                        piece = data[4 * (begin + start) : 4 * (begin + start + length)]
                         owners.append(i)
-                        rows.append((start, length, zlib.crc32(piece), total, piece))
+                        rows.append((start, length, zlib.crc32(piece), total, *([bytes(piece)] if with_ids else [])))
                         start += length
+                    begin = end
                 values = [part["doc_id"].take(pa.array(owners)), *map(pa.array, zip(*rows))]
-                yield pa.RecordBatch.from_arrays(values[: 1 + len(columns)], ["doc_id", *columns])
+                yield pa.RecordBatch.from_arrays(values, ["doc_id", *columns])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, " + ", ".join(f"{c} {'binary' if c == 'token_ids' else 'long'}" for c in columns)

@@ -8,13 +8,15 @@ a boundary, so the parts' tokens are exactly the whole text's tokens.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,10 @@ from shopsight.llm.columns import table
 VOCABULARY = "byte_bpe_50k.json"
 BATCH_BYTES = 1 << 18
 SAFE_CUT = re.compile(r"(?<=[^\s\x1c-\x1f]) ")
-WORD_MEMORY = 250_000
+SAFE_CUT_KEPT = re.compile(r"(?<=[^\s\x1c-\x1f])(?= )")
+#: White space before a space, where text can't be cut.
+SPACE_AFTER_SPACE = "[\\t-\\r\\x1c-\\x20\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}] "
+WORD_MEMORY = 1_000_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -87,36 +92,68 @@ def token_count(text: Column, vocabulary: str, batch_bytes: int = BATCH_BYTES) -
     return counted(text)
 
 
-def word_encoder(tokenizer, memory: int = WORD_MEMORY) -> Callable[[str | None], bytes]:
-    """A function from a text to its token ids (little-endian, 32 bits each)
-    that encodes each distinct word once and remembers at most ``memory`` words.
-    Words end at safe boundaries, so their ids joined are the whole text's."""
-    known: dict[str, bytes] = {}
-    unsafe = re.compile(r"[\s\x1c-\x1f] ")
-
-    def encode(text: str | None) -> bytes:
-        text = text or ""
-        if unsafe.search(text):
-            cuts = [m.start() for m in SAFE_CUT.finditer(text)]
-            words = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + w for w in rest]]
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if len(known) + len(new) > memory:
-            known.clear()
-            new = list(dict.fromkeys(words))
-        for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(code.ids, dtype="<u4").tobytes()
-        return b"".join([known[w] for w in words])
+class WordEncoder:
+    """Token ids of whole texts, from words that are each encoded once.
+
+    Words end at safe boundaries, so their ids joined are the whole text's.  Arrow
+    splits a batch of texts into words and finds the distinct ones; only those are
+    looked up one by one, and NumPy puts all ids in place.  At most ``memory`` words
+    and those of one batch are remembered."""
+
+    def __init__(self, tokenizer, end_id: int, memory: int = WORD_MEMORY):
+        self.tokenizer, self.end_id, self.memory = tokenizer, end_id, memory
+        self.forget()
 
-    return encode
+    def forget(self) -> None:
+        """Keep only word 0, which stands for the end of a text."""
+        self.numbers: dict[str, int] = {}
+        self.ids, self.starts = np.array([self.end_id], dtype="<u4"), np.array([0, 1])
+
+    def lookup(self, words: list[str]) -> np.ndarray:
+        """The numbers of ``words``, which hold until the next call."""
+        new = [w for w in dict.fromkeys(words) if w not in self.numbers]
+        if len(self.numbers) + len(new) > self.memory:
+            self.forget()
+            new = list(dict.fromkeys(words))
+        codes = [c.ids for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self.numbers.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new))))
+        self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(c) for c in codes], dtype=np.int64)]
+        self.ids = np.r_[self.ids, np.fromiter(itertools.chain.from_iterable(codes), dtype="<u4")]
+        return np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, each with the end id behind it, in one array,
+        and where each text's ids end.  A NULL text counts as empty."""
+        texts = pc.fill_null(texts, "")
+        odd = np.flatnonzero(pc.match_substring_regex(texts, SPACE_AFTER_SPACE).to_numpy(zero_copy_only=False))
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        ends = split.value_lengths().to_numpy().cumsum()
+        first = np.r_[0, ends[:-1]]
+        # Texts with white space before a space are cut at their safe boundaries instead.
+        parts = [SAFE_CUT_KEPT.split(texts[i].as_py()) for i in odd.tolist()]
+        found = self.lookup([*(" " + w for w in distinct), *(distinct[w] for w in which[first]), *itertools.chain.from_iterable(parts)])
+        numbers = found[which]
+        numbers[first] = found[len(distinct) : len(distinct) + len(texts)]
+        held = np.split(numbers, ends[:-1]) if parts else []
+        at = len(distinct) + len(texts)
+        for i, cut in zip(odd.tolist(), parts):
+            held[i] = found[at : at + len(cut)]
+            at += len(cut)
+        if parts:
+            numbers, ends = np.concatenate(held), np.cumsum([len(h) for h in held])
+        numbers = np.insert(numbers, ends, 0)
+        ends = ends + np.arange(1, len(ends) + 1)
+        sizes = self.starts[numbers + 1] - self.starts[numbers]
+        until = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[numbers] - until + sizes, sizes) + np.arange(until[-1])], until[ends - 1]
 
 
 @lru_cache(maxsize=2)
-def shared_word_encoder(path: str) -> Callable[[str | None], bytes]:
+def shared_word_encoder(path: str, end_id: int) -> WordEncoder:
     """One word encoder per Python process, so tasks share its memory."""
-    return word_encoder(load_tokenizer(path))
+    return WordEncoder(load_tokenizer(path), end_id)
 
 
 def document_token_counts(
