@@ -117,12 +117,12 @@ def with_shares(
     without words are taken by whole passes only."""
     spark = docs.sparkSession
     sizes, n_docs = source_totals(docs, size)
-    share, group, bucket, order, place = (free_name(docs, c) for c in ("share", "group", "bucket", "order", "place"))
+    share, group, bucket, order, place, plan = (free_name(docs, c) for c in ("share", "group", "bucket", "order", "place", "plan"))
     if weights is None:
         weights = {s: 1 + i % 3 for i, s in enumerate(sizes)}
     targets = capped_targets(sizes, weights, max_repeats)
     quotas = shard_quotas(targets, block_words)
-    plan = []
+    rows = []
     for source, n in sizes.items():
         blocks = -(-n // block_words)
         quota = min(sum(q[source] for q in quotas), max_repeats * blocks)
@@ -130,9 +130,9 @@ def with_shares(
         digest = hashlib.sha256(f"{seed}:{source!r}".encode()).digest()
         first = int.from_bytes(digest[:8], "big") % blocks if blocks else 0
         run, wrapped = min(first + extra, blocks), max(0, first + extra - blocks)
-        plan.append((f"={source}" if source is not None else "", n, targets[source], passes, first * block_words, run * block_words, wrapped * block_words))
+        rows.append((f"={source}" if source is not None else "", n, targets[source], passes, first * block_words, run * block_words, wrapped * block_words))
     facts = spark.createDataFrame(
-        plan, f"{group} string, source_size long, target double, passes long, first long, until long, wrapped long"
+        rows, f"{group} string, source_size long, target double, passes long, first long, until long, wrapped long"
     )
 
     # Running totals in two steps, within buckets and over them, so that a
@@ -148,21 +148,24 @@ def with_shares(
     totals = placed.groupBy(*keys).agg(F.sum(size).alias("words"))
     outer = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(*keys, F.coalesce(F.sum("words").over(outer), F.lit(0)).alias("before"))
-    starts = starts.join(F.broadcast(facts), group)
+    # In one column, since the documents may have columns of these names.
+    starts = starts.join(F.broadcast(facts), group).select(*keys, F.struct("before", *facts.columns[1:]).alias(plan))
     inner = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn(place, F.coalesce(F.sum(size).over(inner), F.lit(0)))
-    begin = F.col("before") + F.col(place)
+    planned = F.col(plan)
+    begin = planned["before"] + F.col(place)
 
     def part(a: str | int, b: str) -> Column:
-        start = F.greatest((F.lit(a) if isinstance(a, int) else F.col(a)) - begin, F.lit(0))
-        end = F.least(F.col(b) - begin, F.col(size))
+        start = F.greatest((F.lit(a) if isinstance(a, int) else planned[a]) - begin, F.lit(0))
+        end = F.least(planned[b] - begin, F.col(size))
         return F.when(start < end, F.struct(start.alias("from"), end.alias("until")))
 
     joined = placed.join(starts, keys)
     return joined.select(
         *docs.columns,
         F.struct(
-            "source_size", "target", "passes", F.array_compact(F.array(part(0, "wrapped"), part("first", "until"))).alias("runs")
+            *[planned[c].alias(c) for c in ("source_size", "target", "passes")],
+            F.array_compact(F.array(part(0, "wrapped"), part("first", "until"))).alias("runs"),
         ).alias(share),
     )
 
@@ -193,7 +196,8 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, seed: int = 17) ->
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, repeats counted,
-    beside its own size and its source's size and target."""
+    beside its own size and its source's size and target.  NULL and empty texts have
+    size 0 and give no words; each repeated row is a document of its own."""
     docs = table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     share = F.col("share")

@@ -313,7 +313,8 @@ def with_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
 
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the size of its shingle set and the smallest doc_id
-    that links reach from it, itself included."""
+    that links reach from it, itself included.  NULL and empty texts link with
+    nothing; repeated rows are all returned."""
     found = materialize(with_groups(table(spark, data_dir, "documents")))
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(smallest.where(F.col("component").isNotNull()), "component", "left").select(

@@ -210,7 +210,7 @@ def labelled_field(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_D
     known = labels.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"), "quality")
     order = [F.xxhash64("id"), F.col("id"), F.col("quality")]
     chosen = [known.where(F.col("quality") == q).distinct().orderBy(*order).limit(per_label) for q in (0, 1)]
-    sampled = docs.join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("id"))
+    sampled = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("id"))
     rows = sampled.select("doc_id", "quality", features("text").alias("features"))
     rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "features").limit(2 * per_label).collect()
     return train_field([(np.frombuffer(r["features"]).reshape(-1, width), r["quality"]) for r in rows])
@@ -223,7 +223,8 @@ def verdicts(stats: Column) -> tuple[Column, Column]:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
+    """The documents that pass, with all their columns.  NULL and empty texts don't
+    pass; repeated rows share their verdict and all stay."""
     stats = free_name(docs, "stats")
     scored = docs.withColumn(stats, quality_stats(F.col("text"), labelled_field(docs, labels)))
     return scored.where(verdicts(F.col(stats))[1]).select(*docs.columns)
