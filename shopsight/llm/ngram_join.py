@@ -33,7 +33,9 @@ from shopsight.session import materialize
 
 SIMILAR_PERCENT = 80
 MORE_ORDERS = (1, 2)
-COMMON_FROM = 32
+#: Repeats within tasks that make a shingle common.  Of m documents with one, dealt over t tasks,
+#: about m * m / (2 * t) repeat one in their task, so this finds all but short candidate lists.
+COMMON_FROM = 4
 #: Characters of text whose shingles are held at once.
 RUN_CHARS = 1_000_000
 MOST_COMMON = 1_000_000
@@ -114,8 +116,8 @@ def dealt(values: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
 
 
 def common_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
-    """The sorted 32-bit hashes of the shingles in the most documents, in at least
-    COMMON_FROM of them; MOST_COMMON hashes at most."""
+    """The sorted 32-bit hashes of the shingles that recur most often within tasks,
+    COMMON_FROM times at least; MOST_COMMON hashes at most."""
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Most shingles occur once.  A task passes a hash on from its second document on; should
@@ -127,9 +129,10 @@ def common_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
                 if every:
                     codes, times = np.unique(np.concatenate(every).astype(np.uint32), return_counts=True)
                     place = codes >> np.uint32(6)
-                    again = met[place] | (times > 1)
+                    seen = met[place]
+                    again = seen | (times > 1)
                     met[place] = True
-                    codes, times = codes[again], times[again]
+                    codes, times = codes[again], times[again] - np.where(seen[again], 0, 1)
                     rows = [
                         (b, codes[at].tobytes(), times[at].astype("<u4").tobytes() if times[at].max() > 1 else b"")
                         for b, at in dealt(codes, buckets)
