@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from shopsight.functions import COMPLETED, month_start
 from shopsight.plans.quality import latest_rows
+from shopsight.session import tasks_for
 
 
 def _with_total(value: str, total: str) -> Column:
@@ -28,14 +29,20 @@ def sales_cube(items: DataFrame, orders: DataFrame, customers: DataFrame, produc
     folded to orders, orders to buyers and buyers to countries, and each step adds
     the totals of the dimension that its key does not fix.  Every order, then every
     buyer, is by then one row per cell, and counting rows counts them exactly: no
-    step needs a distinct count, and all of them combine before they shuffle."""
+    step needs a distinct count.
+
+    Lines and orders are dealt to as many tasks as their number asks for, since a
+    task holds several cells for each of its orders."""
+    tasks = tasks_for(items)
+    stated = orders.select("order_id", "customer_id", "order_date", "order_status", "created_at")
     sold = (
-        latest_rows(orders, "order_id")
+        latest_rows(stated.repartition(tasks, "order_id"), "order_id")
         .where(F.col("order_status") == COMPLETED)
         .select("order_id", "customer_id", month_start("order_date").alias("month"))
     )
-    lines = latest_rows(items.where(F.col("order_id").isNotNull()), "order_item_id")
-    lines = lines.select("order_id", "product_id", "quantity", "line_total").join(sold, "order_id")
+    lines = items.where(F.col("order_id").isNotNull()).select("order_item_id", "order_id", "product_id", "quantity", "line_total", "created_at")
+    lines = latest_rows(lines.repartition(tasks, "order_item_id"), "order_item_id")
+    lines = lines.select("order_id", "product_id", "quantity", "line_total").repartition(tasks, "order_id").join(sold, "order_id")
     lines = lines.join(products.select("product_id", "category"), "product_id", "left")
     category, month, country = ["category", "all_categories"], ["month", "all_months"], ["country", "all_countries"]
     per_order = (

@@ -403,14 +403,15 @@ def latest_rows(df: DataFrame, key: str, order: str = "created_at") -> DataFrame
 
     Implemented as a grouped ``max_by`` over a struct of the row, which Spark
     pre-aggregates on the map side: no window sorts a key's rows in one
-    task, however many copies one key has."""
+    task, however many copies one key has.  The rows stay dealt by ``key``, so a
+    join or grouping on it that follows needs no shuffle."""
     cols = df.columns
-    packed = F.struct(*[F.col(c) for c in cols])
+    packed = F.struct(*[F.col(c) for c in cols if c != key])
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.max_by(packed, F.col(order)).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+        .select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
     )
 
 

@@ -3,9 +3,13 @@ column selections at the Parquet scan."""
 
 from __future__ import annotations
 
+import math
+import re
+
 import pytest
 
-from shopsight import jobs
+from shopsight import jobs, session
+from shopsight.sources.tables import load_sales
 
 # Analyses whose plans are checked; jobs that write or stream are left out.
 BATCH_JOBS = [
@@ -58,3 +62,10 @@ def test_customer_grain_join(spark, data_root):
     plan = _plan(spark, jobs.customer_metrics(spark, f"{data_root}/sf0.001"))
     join_at = plan.find("Join")
     assert join_at >= 0 and "HashAggregate" in plan[join_at:]
+
+
+def test_lines_of_the_sales_cube_are_dealt_by_their_number(spark, data_root, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    sf = f"{data_root}/sf0.001"
+    tasks = math.ceil(load_sales(spark, sf).order_items.count() / 50)
+    assert tasks > 8 and re.search(rf"hashpartitioning\(order_id#\d+L, {tasks}\)", _plan(spark, jobs.sales_cube(spark, sf)))
