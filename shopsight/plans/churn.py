@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.functions import COMPLETED
-from shopsight.session import materialize
+from shopsight.session import materialize, tasks_for
 
 # Earlier days, each a horizon before the next, that the model learns from.
 TRAINING_DAYS = 4
@@ -30,13 +30,16 @@ def buyers_by_day(orders: DataFrame, days: list[dt.date], horizon: int) -> DataF
     outcome is read from the rows loaded by the day before in the list, and for
     the first day from all rows.
 
-    All days are answered by one pass that keeps an order's state at each."""
+    All days are answered by one pass that keeps an order's state at each.  The
+    states take several times the room of the rows, so rows are dealt out before
+    they become states, to as many tasks as their number asks for."""
     row = F.struct("customer_id", "order_date", "order_amount", "order_status")
     known = [F.max_by(row, "created_at").alias("s0")]
     for i, day in enumerate(days, 1):
         loaded = F.col("created_at") < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
         known.append(F.max_by(row, F.when(loaded, F.col("created_at"))).alias(f"s{i}"))
-    states = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*known)
+    rows = orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id", "order_date", "order_amount", "order_status", "created_at")
+    states = rows.repartition(tasks_for(orders), "order_id").groupBy("order_id").agg(*known)
 
     def event(day: dt.date, state: Column, start: Column | None, end: dt.date, later: bool) -> Column:
         fits = (state["order_status"] == COMPLETED) & (state["order_date"] <= F.lit(end))

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shopsight import jobs
+from shopsight import jobs, session
 from shopsight.plans import baskets, churn, history
 from shopsight.session import current_tables, publish_together
 from shopsight.sources.schemas import CUSTOMERS, ORDERS
@@ -110,3 +112,10 @@ def test_later_loads_change_no_churn_probability(spark, data_root):
     ]
     assert probabilities[0] == probabilities[1]
     assert churn.churn_prediction(t.orders.limit(0), t.customers, cutoff).isEmpty()
+
+
+def test_order_states_are_dealt_by_the_number_of_rows(spark, data_root, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    orders = load_sales(spark, f"{data_root}/sf0.001").orders
+    plan = churn.buyers_by_day(orders, [dt.date(2025, 10, 2)], 90)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(order_id#\d+L, {math.ceil(orders.count() / 50)}\)", plan)
