@@ -22,8 +22,8 @@ from shopsight.session import publish
 from shopsight.sources.csv_drops import INGEST_CUSTOMER_DROPS_SQL
 from shopsight.sources.csv_files import export_csv
 
-# Order lines per bucket, about half a gigabyte as Parquet.
-BUCKET_ROWS = 32_000_000
+# Order lines per bucket, about 64 megabytes as Parquet.  One task sorts a bucket.
+BUCKET_ROWS = 4_000_000
 
 EXPORT_COLUMNS = (
     "customer_id",

@@ -265,6 +265,13 @@ def test_layout_copies_hold_the_same_rows(spark, sf, scratch):
     assert any(m.startswith("order_month=") for m in months)
 
 
+def test_no_bucket_of_order_lines_outgrows_a_task(spark, scratch):
+    lines = spark.range(4_000_001).select(F.col("id").alias("order_id"))
+    exports.layout_order_items(lines, "many_lines", f"{scratch}/lines")
+    found = spark.sql("DESCRIBE EXTENDED many_lines").where("col_name = 'Num Buckets'").first()
+    assert found["data_type"] == "2" and spark.table("many_lines").count() == 4_000_001
+
+
 def test_a_busy_month_is_laid_out_by_several_tasks(spark, scratch):
     rows = spark.range(4000).select(
         F.col("id").alias("order_id"), F.lit(17).alias("customer_id"), F.lit(dt.date(2024, 5, 1)).alias("order_date")
