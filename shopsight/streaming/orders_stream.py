@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions import COMPLETED
-from shopsight.session import current_version, publish, read_if_there
+from shopsight.session import current_version, publish, read_if_there, tasks_for
 from shopsight.sources.schemas import ORDERS
 
 ROW = ("created_at", "customer_id", "order_date", "order_amount", "completed")
@@ -78,8 +78,9 @@ def days_after(days: DataFrame, changes: DataFrame) -> DataFrame:
 def buyers_after(buyers: DataFrame, changes: DataFrame, log: DataFrame) -> DataFrame:
     """The buyer table after ``changes``, which ``log`` already holds."""
     changed = changes.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    orders = log.where("completed").join(changed, "customer_id", "left_semi")
-    per_day = orders.distinct().groupBy("customer_id", "order_date").agg(*totals("value"))
+    orders = log.where("completed").repartition(tasks_for(log), "customer_id").join(changed, "customer_id", "left_semi")
+    logged = orders.select("order_id", "sign", "batch_id", "customer_id", "order_date", "order_amount").distinct()
+    per_day = logged.groupBy("customer_id", "order_date").agg(*totals("value"))
     fresh = (
         per_day.where("orders > 0")
         .groupBy("customer_id")
@@ -136,16 +137,23 @@ def customer_value(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([], BUYER_SCHEMA) if buyers is None else buyers
 
 
-def order_stream_source(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def order_stream_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Loaded order rows read as a stream with the declared schema: ``path``
-    is a folder (or a file glob) of Parquet files, each new file new input,
-    taken ``files_per_batch`` at a time in arrival order."""
+    is a folder (or a file glob) of Parquet files, each new file new input.
+
+    A batch takes all files that wait.  Each batch reads the change log and the
+    buyer table once, so a backlog of many files costs one reading of them, not
+    one a file.  ``files_per_batch`` takes fewer at a time, in arrival order, for
+    a feed that should show its progress during a long backlog."""
     if path.endswith(".parquet"):
         # A single table file is read through a one-name glob, which the
         # streaming file source accepts where a plain file path is refused.
         folder, name = path.rstrip("/").rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(ORDERS).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(ORDERS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 STREAM_DAILY_REVENUE_SQL = """

@@ -224,6 +224,18 @@ def test_stream_replays_retracts_and_keeps_large_ids(spark, scratch):
     assert run("s") == ([], [])
 
 
+def test_a_backlog_of_many_files_is_one_batch(spark, data_root, scratch):
+    source_dir = f"{data_root}/sf0.001"
+    read_table(spark, source_dir, "shop_orders").repartition(5).write.parquet(f"{scratch}/feed")
+    for name, files in (("all", None), ("two", 2)):
+        root = f"{scratch}/{name}"
+        orders_stream.run_order_stream(orders_stream.order_stream_source(spark, f"{scratch}/feed", *([files] if files else [])), root)
+        assert assert_same(orders_stream.daily_revenue(spark, root), source_dir, orders_stream.STREAM_DAILY_REVENUE_SQL) > 0
+        assert assert_same(orders_stream.customer_value(spark, root), source_dir, orders_stream.STREAM_CUSTOMER_VALUE_SQL) > 0
+        batches = spark.read.parquet(f"{root}/order_changes").select("batch_id").distinct().count()
+        assert batches == (3 if files else 1)
+
+
 def test_identity_groups_include_every_customer(spark, sf):
     groups = jobs.customer_identity_resolution(spark, sf)
     con = duckdb.connect()
