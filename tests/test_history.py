@@ -36,6 +36,14 @@ def test_refresh_publishes_one_state_and_reruns_alike(spark, data_root, scratch)
     assert rows(jobs.refresh_dashboards(spark, sf, output_root=scratch)) == rows(first)
 
 
+def test_refresh_writes_each_cleaned_table_once(spark, data_root, scratch, monkeypatch):
+    between = []
+    monkeypatch.setattr(jobs, "materialize", lambda df: between.append(df.columns) or session.materialize(df))
+    jobs.refresh_dashboards(spark, f"{data_root}/sf0.001", output_root=scratch)
+    tables = current_tables(spark, f"{scratch}/dashboards")
+    assert not [name for name in ("customers", "products", "orders", "order_items") if tables[name].columns in between]
+
+
 def test_a_stopped_publication_leaves_all_earlier_tables(spark, scratch):
     old = {"a": spark.range(3), "b": spark.range(4)}
     publish_together(old, scratch)
