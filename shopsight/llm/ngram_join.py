@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from shopsight.llm.columns import free_name, slices, table
 from shopsight.llm.shingles import mixed, shingle_sets
 from shopsight.operators.components import connected_components
+from shopsight.operators.membership import may_be_among
 from shopsight.session import materialize
 
 SIMILAR_PERCENT = 80
@@ -242,9 +243,12 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -
             found += [are_similar(x, y, percent) for x, y in zip(xs, ys)]
         return pd.Series(found, dtype=bool)
 
-    left = materialize(possible(pairs, sets, percent))
-    keys = left.select(F.col("text_key_a").alias("k")).union(left.select("text_key_b")).distinct()
-    wanted = docs.select(F.xxhash64("text").alias("k"), "text").join(keys, "k")
+    pairs = materialize(pairs)
+    paired = pairs.select("a").union(pairs.select("b")).distinct()
+    left = materialize(possible(pairs, sets.where(may_be_among(F.col("vertex"), paired)), percent))
+    keys = materialize(left.select(F.col("text_key_a").alias("k")).union(left.select("text_key_b")).distinct())
+    texts = docs.select(F.xxhash64("text").alias("k"), "text")
+    wanted = texts.where(may_be_among(F.col("k"), keys)).join(keys, "k")
     texts = materialize(wanted.groupBy("k").agg(F.first("text").alias("text")))
     a, b = (texts.select(F.col("k").alias(f"text_key_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
     both = left.join(a, "text_key_a").join(b, "text_key_b")

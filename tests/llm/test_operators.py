@@ -80,6 +80,23 @@ def test_common_passage_is_not_ranked_in_one_group(spark, tmp_path, monkeypatch)
     assert_repeats_match_brute_force(spark, texts, str(tmp_path))
 
 
+def test_only_sets_in_pairs_are_joined_to_them(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(500)]
+    texts.append(texts[0] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    possible, joined = ngram_join.possible, []
+
+    def possible_and_count(pairs, sets, percent):
+        joined.append(sets.count())
+        return possible(pairs, sets, percent)
+
+    monkeypatch.setattr(ngram_join, "possible", possible_and_count)
+    groups = ngram_join.with_groups(docs)
+    assert groups.select("component").distinct().count() == 500
+    assert max(joined) < 100
+
+
 def test_groups_match_brute_force(spark, texts, docs_dir):
     sets = []
     for t in texts:

@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopsight.functions import ratio
+from shopsight.operators import membership
 from shopsight.operators.components import component_labels, connected_components, with_group_sizes
 from shopsight.operators.quantiles import exact_percentiles
 from shopsight.operators.ranking import SortKey, with_global_row_number, with_ntiles
@@ -171,3 +172,14 @@ def test_means_of_millions_of_values_round_once(spark):
     for total, n, mean in [("10000.00", 2_000_001, "0.00"), ("10000.00", 2_000_000, "0.01"), ("-10000.00", 2_000_000, "-0.01"), ("99999999999.99", 3, "33333333333.33"), ("1.00", 0, None)]:
         row = spark.range(1).select(ratio(F.lit(total).cast("decimal(32,2)"), F.lit(n)).alias("mean")).first()
         assert row["mean"] == (mean and decimal.Decimal(mean))
+
+
+@pytest.mark.parametrize("most", [1 << 27, 128])
+def test_membership_loses_no_key(spark, most):
+    hashes = spark.range(2000).select("id", F.xxhash64("id").alias("key"))
+    marks = membership.marked_places(hashes.where("id < 100").select("key"), most)
+    found = membership.is_marked(marks, hashes.orderBy("id").toPandas()["key"].to_numpy())
+    assert found[:100].all()
+    assert most == 128 or found[100:].mean() < 0.1
+    nothing = hashes.where("id < 0").select("key")
+    assert hashes.where(membership.may_be_among(F.col("key"), nothing)).count() == 0
