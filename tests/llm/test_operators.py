@@ -80,6 +80,24 @@ def test_common_passage_is_not_ranked_in_one_group(spark, tmp_path, monkeypatch)
     assert_repeats_match_brute_force(spark, texts, str(tmp_path))
 
 
+def test_common_trigger_is_parsed_again_not_sent_by_window(spark, monkeypatch):
+    rng = random.Random(6)
+    passage = " ".join(rng.choices(WORDS, k=150))
+    texts = [" ".join([*rng.choices(WORDS, k=40), passage, *rng.choices(WORDS, k=40)]) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "text_key long, text string")
+    parse, sent = repeats.finer_phrases, []
+
+    def parse_and_count(dictionary, length, trigger):
+        found = parse(dictionary, length, trigger)
+        windows = dictionary.selectExpr(f"sum(length(data) - {length} + 1)").first()[0]
+        sent.append((found.count(), windows))
+        return found
+
+    monkeypatch.setattr(repeats, "finer_phrases", parse_and_count)
+    assert repeats.repeated_spans(docs).count() == len(texts)
+    assert sent and sum(rows for rows, _ in sent) < sent[0][1] / 3
+
+
 def test_only_sets_in_pairs_are_joined_to_them(spark, monkeypatch):
     rng = random.Random(7)
     texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(500)]
