@@ -29,6 +29,8 @@ SAFE_CUT_KEPT = re.compile(r"(?<=[^\s\x1c-\x1f])(?= )")
 #: White space before a space, where text can't be cut.
 SPACE_AFTER_SPACE = "[\\t-\\r\\x1c-\\x20\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}] "
 WORD_MEMORY = 1_000_000
+#: Words encoded at once.  The tokenizer's own results take far more room than the ids.
+ENCODED_WORDS = 8192
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -115,10 +117,15 @@ class WordEncoder:
         if len(self.numbers) + len(new) > self.memory:
             self.forget()
             new = list(dict.fromkeys(words))
-        codes = [c.ids for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         self.numbers.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new))))
-        self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(c) for c in codes], dtype=np.int64)]
-        self.ids = np.r_[self.ids, np.fromiter(itertools.chain.from_iterable(codes), dtype="<u4")]
+        ids, sizes = [self.ids], [np.zeros(0, dtype=np.int64)]
+        for at in range(0, len(new), ENCODED_WORDS):
+            part = self.tokenizer.encode_batch_fast(new[at : at + ENCODED_WORDS], add_special_tokens=False)
+            codes = [c.ids for c in part]
+            sizes.append(np.array([len(c) for c in codes], dtype=np.int64))
+            ids.append(np.fromiter(itertools.chain.from_iterable(codes), dtype="<u4"))
+        self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))]
+        self.ids = np.concatenate(ids)
         return np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

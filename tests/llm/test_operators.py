@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import GroupedData
 
@@ -115,6 +116,21 @@ def test_only_sets_in_pairs_are_joined_to_them(spark, monkeypatch):
     assert max(joined) < 100
 
 
+def test_words_are_encoded_in_small_parts():
+    tokenizer, sizes = tokens.load_tokenizer(tokens.vocabulary_path()), []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    text = " ".join(f"word{i}" for i in range(20000))
+    ids, ends = tokens.WordEncoder(Counting(), 1).encode(pa.array([text, None]))
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1, 1]
+    assert ends.tolist() == [len(ids) - 1, len(ids)]
+    assert max(sizes) <= 10000
+
+
 def test_groups_match_brute_force(spark, texts, docs_dir):
     sets = []
     for t in texts:
