@@ -24,7 +24,7 @@ from shopsight.llm.tokens import shared_word_encoder, vocabulary_path
 
 END_OF_TEXT = 1
 #: Text encoded at once, in bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 
 def byte_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -73,6 +73,9 @@ def packed_sequences(
                     begin = end
                 values = [part["doc_id"].take(pa.array(owners)), *map(pa.array, zip(*rows))]
                 yield pa.RecordBatch.from_arrays(values, ["doc_id", *columns])
+                # Executors share their memory with these processes, so nothing unused is kept.
+                del ids, data, rows, values
+                pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, " + ", ".join(f"{c} {'binary' if c == 'token_ids' else 'long'}" for c in columns)

@@ -30,7 +30,9 @@ SAFE_CUT_KEPT = re.compile(r"(?<=[^\s\x1c-\x1f])(?= )")
 SPACE_AFTER_SPACE = "[\\t-\\r\\x1c-\\x20\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}] "
 WORD_MEMORY = 1_000_000
 #: Words encoded at once.  The tokenizer's own results take far more room than the ids.
-ENCODED_WORDS = 8192
+ENCODED_WORDS = 1024
+#: Words whose ids are put in place at once.
+PLACED_WORDS = 1 << 14
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -98,9 +100,9 @@ class WordEncoder:
     """Token ids of whole texts, from words that are each encoded once.
 
     Words end at safe boundaries, so their ids joined are the whole text's.  Arrow
-    splits a batch of texts into words and finds the distinct ones; only those are
-    looked up one by one, and NumPy puts all ids in place.  At most ``memory`` words
-    and those of one batch are remembered."""
+    splits a batch of texts into words, finds the distinct ones and looks them up
+    among those remembered, which it holds without a Python object for each; NumPy puts
+    all ids in place.  At most ``memory`` words and those of one batch are remembered."""
 
     def __init__(self, tokenizer, end_id: int, memory: int = WORD_MEMORY):
         self.tokenizer, self.end_id, self.memory = tokenizer, end_id, memory
@@ -108,39 +110,49 @@ class WordEncoder:
 
     def forget(self) -> None:
         """Keep only word 0, which stands for the end of a text."""
-        self.numbers: dict[str, int] = {}
+        self.words = pa.chunked_array([pa.array([None], pa.large_string())])
         self.ids, self.starts = np.array([self.end_id], dtype="<u4"), np.array([0, 1])
 
-    def lookup(self, words: list[str]) -> np.ndarray:
-        """The numbers of ``words``, which hold until the next call."""
-        new = [w for w in dict.fromkeys(words) if w not in self.numbers]
-        if len(self.numbers) + len(new) > self.memory:
+    def lookup(self, words: pa.Array) -> np.ndarray:
+        """The numbers of ``words`` (none NULL), which hold until the next call."""
+        coded = words.dictionary_encode()
+        distinct, numbers = coded.dictionary, np.zeros(len(coded.dictionary), dtype=np.int64)
+        # The remembered words are searched for in the batch's, which are fewer.
+        place = pc.index_in(self.words, value_set=distinct)
+        numbers[place.drop_null().to_numpy()] = np.flatnonzero(place.is_valid().to_numpy())
+        if len(self.words) + np.count_nonzero(numbers == 0) > self.memory:
             self.forget()
-            new = list(dict.fromkeys(words))
-        self.numbers.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new))))
+            numbers[:] = 0
+        unknown = np.flatnonzero(numbers == 0)
+        numbers[unknown] = len(self.words) + np.arange(len(unknown))
+        new = distinct.take(pa.array(unknown))
+        self.words = pa.chunked_array([*self.words.chunks, new])
         ids, sizes = [self.ids], [np.zeros(0, dtype=np.int64)]
         for at in range(0, len(new), ENCODED_WORDS):
-            part = self.tokenizer.encode_batch_fast(new[at : at + ENCODED_WORDS], add_special_tokens=False)
+            part = self.tokenizer.encode_batch_fast(new[at : at + ENCODED_WORDS].to_pylist(), add_special_tokens=False)
             codes = [c.ids for c in part]
             sizes.append(np.array([len(c) for c in codes], dtype=np.int64))
             ids.append(np.fromiter(itertools.chain.from_iterable(codes), dtype="<u4"))
         self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))]
         self.ids = np.concatenate(ids)
-        return np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        return numbers[coded.indices.to_numpy()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each with the end id behind it, in one array,
         and where each text's ids end.  A NULL text counts as empty."""
-        texts = pc.fill_null(texts, "")
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
         odd = np.flatnonzero(pc.match_substring_regex(texts, SPACE_AFTER_SPACE).to_numpy(zero_copy_only=False))
         split = pc.split_pattern(texts, " ")
         words = split.flatten().dictionary_encode()
-        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        distinct, which = words.dictionary, words.indices.to_numpy()
         ends = split.value_lengths().to_numpy().cumsum()
         first = np.r_[0, ends[:-1]]
         # Texts with white space before a space are cut at their safe boundaries instead.
         parts = [SAFE_CUT_KEPT.split(texts[i].as_py()) for i in odd.tolist()]
-        found = self.lookup([*(" " + w for w in distinct), *(distinct[w] for w in which[first]), *itertools.chain.from_iterable(parts)])
+        space, nothing = (pa.scalar(t, pa.large_string()) for t in (" ", ""))
+        spaced = pc.binary_join_element_wise(space, distinct, nothing)
+        cut = pa.array(itertools.chain.from_iterable(parts), pa.large_string())
+        found = self.lookup(pa.concat_arrays([spaced, distinct.take(pa.array(which[first])), cut]))
         numbers = found[which]
         numbers[first] = found[len(distinct) : len(distinct) + len(texts)]
         held = np.split(numbers, ends[:-1]) if parts else []
@@ -154,7 +166,12 @@ class WordEncoder:
         ends = ends + np.arange(1, len(ends) + 1)
         sizes = self.starts[numbers + 1] - self.starts[numbers]
         until = np.cumsum(sizes)
-        return self.ids[np.repeat(self.starts[numbers] - until + sizes, sizes) + np.arange(until[-1])], until[ends - 1]
+        ids = np.empty(until[-1], dtype="<u4")
+        for at in range(0, len(numbers), PLACED_WORDS):
+            part = slice(at, at + PLACED_WORDS)
+            start, end = until[at] - sizes[at], until[part][-1]
+            ids[start:end] = self.ids[np.repeat(self.starts[numbers[part]] - until[part] + sizes[part], sizes[part]) + np.arange(start, end)]
+        return ids, until[ends - 1]
 
 
 @lru_cache(maxsize=2)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -131,6 +132,29 @@ def test_words_are_encoded_in_small_parts():
     assert max(sizes) <= 10000
 
 
+def test_remembered_words_take_little_memory():
+    tokenizer = tokens.load_tokenizer(tokens.vocabulary_path())
+    encoder, n = tokens.WordEncoder(tokenizer, 1), 50000
+    text = pa.array([" ".join(f"word{i}" for i in range(n))])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(text)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 100 * n
+
+
+@pytest.mark.parametrize("memory", [3, 40, 10**6])
+def test_remembered_words_give_the_same_ids(memory):
+    tokenizer = tokens.load_tokenizer(tokens.vocabulary_path())
+    encoder = tokens.WordEncoder(tokenizer, 1, memory)
+    batches = [["a b c a", None, ""], ["c  d\n e", "a é b"], [""], [" ".join(WORDS[:60]), "w1 w2 b"], ["b w59 w2 new", "a  b"]]
+    for texts in batches:
+        ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+        found, ends = encoder.encode(pa.array(texts, pa.string()))
+        assert found.tolist() == sum(ids, []) and ends.tolist() == np.cumsum([len(i) for i in ids]).tolist()
+
+
 def test_groups_match_brute_force(spark, texts, docs_dir):
     sets = []
     for t in texts:
