op9_token_counts: encode each distinct word once

Symptom: counting tokens took 873 CPU seconds per GB of documents, 862 of them in Python.
Evidence: the one stage encodes every word of every text in full, although only the number of tokens is used. In 19 MB of texts, 0.44 of 3.05 million words were distinct.
Fix: texts are split where the tokenizer never joins them, and each distinct word behind a space is encoded once per Arrow batch, many words in one call. Texts with white space before a space are encoded whole, as before.
Effect: at 0.6 GB of input CPU 758 -> 452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 63 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9491 -> 5677 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 226 -> 140 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 453 -> 338 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,7 +3,8 @@
 Texts are encoded in Arrow functions, in batches of about equal bytes.  A text
 longer than a batch is split at safe boundaries: before a space that follows a
 character that is not white space.  The tokenizer never joins text across such
-a boundary, so the parts' tokens are exactly the whole text's tokens.
+a boundary, so the parts' tokens are exactly the whole text's tokens.  Counting
+needs no more than that: a word that recurs is encoded once.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import itertools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,14 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.columns import table
+from shopsight.llm.columns import slices, table
 
 VOCABULARY = "byte_bpe_50k.json"
 BATCH_BYTES = 1 << 18
 SAFE_CUT = re.compile(r"(?<=[^\s\x1c-\x1f]) ")
 SAFE_CUT_KEPT = re.compile(r"(?<=[^\s\x1c-\x1f])(?= )")
-#: White space before a space, where text can't be cut.
-SPACE_AFTER_SPACE = "[\\t-\\r\\x1c-\\x20\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}] "
+#: White space, and white space before a space, where text can't be cut.
+WHITE_SPACE = "[\\t-\\r\\x1c-\\x20\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+SPACE_AFTER_SPACE = WHITE_SPACE + " "
+#: How the vocabulary writes a space.
+SPACE_TOKEN = "\u0120"
 WORD_MEMORY = 1_000_000
 #: Words encoded at once.  The tokenizer's own results take far more room than the ids.
 ENCODED_WORDS = 1024
@@ -62,28 +66,94 @@ def safe_parts(text: str, size: int) -> Iterator[str]:
     yield text[start:]
 
 
-def count_tokens(texts: list[str | None], tokenizer, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
-    """Tokens of each text; NULL and empty texts have none."""
-    counts = np.zeros(len(texts), dtype=np.int64)
-    batch: list[str] = []
-    owners: list[int] = []
-    held = 0
+def encoded_lengths(texts: list[str], tokenizer, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
+    """Tokens of each text, encoded one by one."""
+    runs = slices(texts, batch_bytes)
+    return np.array([len(e) for run in runs for e in tokenizer.encode_batch_fast(run, add_special_tokens=False)], dtype=np.int64)
+
 
-    def encode() -> None:
-        lengths = [len(e) for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-        np.add.at(counts, owners, lengths)
+@lru_cache(maxsize=2)
+def begins_with_space(tokenizer) -> np.ndarray:
+    """For each token id, whether its text begins with a space."""
+    vocabulary = tokenizer.get_vocab()
+    begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    begins[[i for token, i in vocabulary.items() if token.startswith(SPACE_TOKEN)]] = True
+    return begins
+
+
+def spaced_lengths(words: pa.Array, tokenizer, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
+    """Tokens of each of the ``words`` (without spaces) behind a space.  Many are encoded as
+    one text, where only a word's first token begins with a space."""
+    lengths = np.zeros(len(words), dtype=np.int64)
+    # Behind white space, the next word would not start at a safe boundary.
+    alone = pc.match_substring_regex(words, f"(^|{WHITE_SPACE})$").to_numpy(zero_copy_only=False)
+    lengths[alone] = encoded_lengths([f" {w}" for w in words.filter(pa.array(alone)).to_pylist()], tokenizer, batch_bytes)
+    opens = begins_with_space(tokenizer)
+    others, joined = words.filter(pa.array(~alone)), [np.zeros(0, dtype=np.int64)]
+    for at in range(0, len(others), ENCODED_WORDS):
+        for run in slices(others[at : at + ENCODED_WORDS].to_pylist(), batch_bytes):
+            (found,) = tokenizer.encode_batch_fast([" " + " ".join(run)], add_special_tokens=False)
+            joined.append(np.diff(np.flatnonzero(opens[np.fromiter(found.ids, np.int64)]), append=len(found)))
+    lengths[~alone] = np.concatenate(joined)
+    return lengths
+
+
+class TokenCounter:
+    """Tokens of texts, with each distinct word behind a space encoded once.  Words and
+    their lengths are remembered in arrays, which take no more room than the texts."""
+
+    def __init__(self, tokenizer, batch_bytes: int = BATCH_BYTES):
+        self.tokenizer, self.batch_bytes = tokenizer, batch_bytes
+        self.words, self.lengths = pa.chunked_array([], pa.large_string()), np.zeros(0, dtype=np.int32)
 
-    for i, text in enumerate(texts):
+    def lookup(self, words: pa.Array) -> np.ndarray:
+        """Tokens of each of the distinct ``words`` behind a space: one at least."""
+        lengths = np.zeros(len(words), dtype=np.int32)
+        # The remembered words are searched for in these, which are fewer.
+        place = pc.index_in(self.words, value_set=words)
+        lengths[place.drop_null().to_numpy()] = self.lengths[place.is_valid().to_numpy()]
+        unknown = lengths == 0
+        new = words.filter(pa.array(unknown))
+        lengths[unknown] = spaced_lengths(new, self.tokenizer, self.batch_bytes)
+        self.words, self.lengths = pa.chunked_array([*self.words.chunks, new]), np.r_[self.lengths, lengths[unknown]]
+        return lengths
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """Tokens of each text.  Those with white space before a space are encoded whole."""
+        found = np.zeros(len(texts), dtype=np.int64)
+        texts = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(texts, SPACE_AFTER_SPACE).to_numpy(zero_copy_only=False)
+        found[whole] = encoded_lengths(texts.filter(pa.array(whole)).to_pylist(), self.tokenizer, self.batch_bytes)
+        split = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
+        words, ends = split.flatten().dictionary_encode(), split.value_lengths().to_numpy().cumsum()
+        spaced, starts = self.lookup(words.dictionary)[words.indices.to_numpy()], np.r_[0, ends][:-1]
+        # A text's first word has no space before it.
+        firsts = encoded_lengths(pc.list_element(split, 0).to_pylist(), self.tokenizer, self.batch_bytes)
+        found[~whole] = np.add.reduceat(spaced, starts, dtype=np.int64) - spaced[starts] + firsts
+        # Executors share their memory with these processes, so nothing unused is kept.
+        del texts, split, words
+        pa.default_memory_pool().release_unused()
+        return found
+
+
+def count_tokens(texts: Iterable[str | None], tokenizer, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
+    """Tokens of each text; NULL and empty texts have none."""
+    counter, lengths = TokenCounter(tokenizer, batch_bytes), [np.zeros(0, dtype=np.int64)]
+    firsts: list[int] = []
+    parts: list[str] = []
+    n = held = 0
+    for text in texts:
+        firsts.append(n)
         for part in safe_parts(text or "", batch_bytes):
-            batch.append(part)
-            owners.append(i)
+            parts.append(part)
+            n += 1
             held += len(part)
             if held >= batch_bytes:
-                encode()
-                batch, owners, held = [], [], 0
-    if batch:
-        encode()
-    return counts
+                lengths.append(counter.count(parts))
+                parts, held = [], 0
+    if parts:
+        lengths.append(counter.count(parts))
+    return np.add.reduceat(np.concatenate(lengths), firsts) if firsts else lengths[0]
 
 
 def token_count(text: Column, vocabulary: str, batch_bytes: int = BATCH_BYTES) -> Column:
@@ -91,7 +161,7 @@ def token_count(text: Column, vocabulary: str, batch_bytes: int = BATCH_BYTES) -
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array(count_tokens(texts.to_pylist(), load_tokenizer(vocabulary), batch_bytes))
+        return pa.array(count_tokens((t.as_py() for t in texts), load_tokenizer(vocabulary), batch_bytes))
 
     return counted(text)
 

@@ -343,3 +343,29 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[r[0]]["n_links"] <= n for r, n in zip(good, near.sum(1)))
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(700, 705))
     assert embeddings.near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_each_word_is_encoded_once_to_count_it():
+    tokenizer, sent = tokens.load_tokenizer(tokens.vocabulary_path()), []
+
+    class Noting:
+        get_vocab = tokenizer.get_vocab
+
+        def encode_batch_fast(self, batch, **options):
+            sent.extend(batch)
+            return tokenizer.encode_batch_fast(batch, **options)
+
+    texts = [" ".join(WORDS[i:] + WORDS[:i]) for i in range(len(WORDS))]
+    assert tokens.count_tokens(texts, Noting()).tolist() == [len(tokenizer.encode(t).ids) for t in texts]
+    assert sum(map(len, sent)) < sum(map(len, texts)) / 10
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 7, 1 << 18])
+def test_odd_white_space_and_marks_keep_their_counts(batch_bytes):
+    tokenizer, rng = tokens.load_tokenizer(tokens.vocabulary_path()), random.Random(3)
+    pieces = ["a", "Bc", "é", "漢字", "'s", "12", ".", "\n", "\t", "\x1c", "\x85", " ", "　", "\0", "<|endoftext|>", "Ġ"]
+    # Made-up texts in which any of these stand beside spaces.
+    texts = [None, "", " ", "  ", "\n", " \n", "a ", " a", *("".join(rng.choice([*pieces, " ", " ", " ", " "]) for _ in range(12)) for _ in range(600))]
+    expected = [len(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in texts]
+    assert tokens.count_tokens(texts, tokenizer, batch_bytes).tolist() == expected
+    assert tokens.count_tokens([], tokenizer).tolist() == []
