op7_ngram_join: hash and sort shingles directly

Symptom: the join spends most of its CPU time in Python, where every text is made into shingles three times.
Evidence: of 1.95 CPU seconds to shingle 10 MB of texts in one process, 0.58 went into looking up words before hashing them and 0.49 into np.unique on each text's few hundred keys.
Fix: every word is hashed directly, and a text's keys are sorted and compared with their neighbours. The sets are the same, value for value.
Effect: at 0.6 GB of input CPU 1152 -> 1083 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.36 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 10034 -> 7159 s, shuffle 22.35 -> 22.35 GB, spill 0.00 -> 0.00 GB, read 44.31 -> 44.31 GB, longest task 55 -> 38 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 2039 -> 1820 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 100 -> 90 s, peak JVM execution memory of a task 374 -> 374 MB.

@@ -17,24 +17,31 @@ def mixed(keys: np.ndarray, order: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The sorted distinct ``keys``, one at least.  For a text's few hundred keys, sorting
+    takes a fraction of the time of ``np.unique``, which hashes them first."""
+    keys = np.sort(keys)
+    return keys[np.r_[True, keys[1:] != keys[:-1]]]
+
+
 def shingle_sets(texts: list[str | None], width: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """For each text, the sorted hashes of its distinct shingles of ``width``
     words, A-Z lower-cased; a text with fewer words is one shingle, and one
     without any has none.  Words are runs without ASCII white space."""
     words = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in texts]
     counts = np.array([len(w) for w in words], dtype=np.int64)
-    codes, distinct = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
-    hashes = pd.util.hash_array(np.asarray(distinct, dtype=object), categorize=False)[codes] if len(codes) else None
+    # Hashing a word takes less time than looking up whether it was met before.
+    hashes = pd.util.hash_array(np.array([w for ws in words for w in ws], dtype=object), categorize=False)
     ends = np.cumsum(counts)
     sets = []
-    if hashes is not None:
+    if len(hashes):
         padded = np.r_[hashes, np.zeros(width, dtype=np.uint64)]
         rolled = np.zeros(len(hashes), dtype=np.uint64)
         for i in range(width):
             rolled = mixed(rolled ^ padded[i : i + len(hashes)], i)
     for n, end in zip(counts.tolist(), ends.tolist()):
         if n >= width:
-            sets.append(np.unique(rolled[end - n : end - width + 1]))
+            sets.append(distinct(rolled[end - n : end - width + 1]))
         elif n:
             short = np.uint64(n)
             for i, h in enumerate(hashes[end - n : end]):

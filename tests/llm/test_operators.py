@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import GroupedData
 
 from shopsight.llm import chat, embeddings, mixing, ngram_join, packing, quality, repeats, secrets, tokens, urls
+from shopsight.llm.shingles import shingle_sets
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -369,3 +370,14 @@ def test_odd_white_space_and_marks_keep_their_counts(batch_bytes):
     expected = [len(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in texts]
     assert tokens.count_tokens(texts, tokenizer, batch_bytes).tolist() == expected
     assert tokens.count_tokens([], tokenizer).tolist() == []
+
+
+def test_shingle_sets_of_odd_texts():
+    texts = [None, "", " \n", "a", "a b c d", "A b c d E a b c d e", "é É \x1c x \0 y z", "a a a a a a a", "a b c d e"]
+    sets = shingle_sets(texts)
+    assert [len(s) for s in sets] == [0, 0, 0, 1, 1, 5, 3, 1, 1]
+    assert all((s[1:] > s[:-1]).all() and s.dtype == np.uint64 for s in sets)
+    assert sets[8][0] in sets[5] and sets[8][0] not in sets[7]
+    assert shingle_sets([]) == [] and [len(s) for s in shingle_sets([None])] == [0]
+    # One text gives the same set whatever stands beside it.
+    assert all(np.array_equal(s, shingle_sets([t])[0]) for s, t in zip(sets, texts))
